@@ -86,3 +86,92 @@ def age_histogram_job(spark: SparkSession, base_dir: str, gender: str = "male",
            GROUP BY 1, 2 ORDER BY bucket NULLS LAST""",
         args={"g": gender},
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, with
+# each table registered as a view under its own name.
+
+_PROFILES = """
+p AS (
+  SELECT json_extract_string(line, '$._id') AS _id,
+         CASE WHEN json_type(line, '$.age') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract(line, '$.age') AS BIGINT) END AS age,
+         json_extract_string(line, '$.gender') AS gender,
+         json_extract_string(line, '$.eyeColor') AS eyeColor,
+         coalesce(json_type(line, '$.isActive') = 'BOOLEAN' AND json_extract_string(line, '$.isActive') = 'true',
+                  false) AS is_active,
+         json_extract_string(line, '$.about') AS about
+  FROM profile_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'),
+b AS (SELECT *, CASE WHEN age >= 0 THEN least(CAST(trunc((age - 1) / 10) AS INTEGER), 10) END AS bucket FROM p)
+"""
+
+_LABEL = "['0-10', '11-20', '21-30', '31-40', '41-50', '51-60', '61-70', '71-80', '81-90', '91-100', '>100'][bucket + 1]"
+
+BUCKET_HISTOGRAM_SQL = f"""
+WITH {_PROFILES},
+h AS (SELECT bucket, count(*) AS total FROM b WHERE is_active GROUP BY bucket)
+SELECT bucket, {_LABEL} AS age_group, total,
+       CAST(row_number() OVER (ORDER BY bucket NULLS LAST) AS INTEGER) AS ord
+FROM h
+"""
+
+FILTERED_CATEGORY_COUNT_SQL = f"""
+WITH {_PROFILES}
+SELECT eyeColor, count(eyeColor) AS count FROM b WHERE gender = 'male' GROUP BY eyeColor
+"""
+
+BUCKETIZE_SQL = f"""
+WITH {_PROFILES}
+SELECT _id, age, bucket, {_LABEL} AS age_group FROM b
+"""
+
+CLEAN_TEXT_SQL = f"""
+WITH {_PROFILES}
+SELECT _id, about,
+       regexp_replace(
+         regexp_replace(
+           regexp_replace(
+             regexp_replace(
+               regexp_replace(about, 'https?://\\S*', '', 'g'),
+             '[^A-Za-z0-9]', ' ', 'g'),
+           '\\b[0-9]+\\b', '', 'g'),
+         '\\b[A-Za-z0-9]{{1,2}}\\b', '', 'g'),
+       '\\s+', ' ', 'g') AS about_cleaned
+FROM b
+"""
+
+AGE_HISTOGRAM_JOB_SQL = f"""
+WITH {_PROFILES}
+SELECT bucket, {_LABEL} AS age_group, count(*) AS total FROM b WHERE gender = 'male' GROUP BY bucket
+"""
+
+PROFILE_HISTOGRAM_STREAM_SQL = f"""
+WITH {_PROFILES}
+SELECT gender, bucket, {_LABEL} AS age_group, count(*) AS total FROM b GROUP BY gender, bucket
+"""
+
+SQL_FUNCTIONS_SQL = f"""
+WITH {_PROFILES}
+SELECT DISTINCT 'age_group' AS fn, CAST(age AS VARCHAR) AS arg, {_LABEL} AS result FROM b WHERE age IS NOT NULL
+UNION
+SELECT DISTINCT 'size_for_type' AS fn, Outlet_Type AS arg,
+       CASE Outlet_Type WHEN 'Supermarket Type1' THEN 'High' WHEN 'Supermarket Type2' THEN 'small'
+                        WHEN 'Supermarket Type3' THEN 'small' WHEN 'Grocery Store' THEN 'Mediaum' END AS result
+FROM retail_train
+"""
+
+JSON_LINES_SQL = """
+SELECT json_extract_string(line, '$._id') AS _id,
+       CASE WHEN json_type(line, '$.age') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract(line, '$.age') AS BIGINT) END AS age,
+       json_extract_string(line, '$.gender') AS gender,
+       json_extract_string(line, '$.eyeColor') AS eyeColor,
+       json_extract_string(line, '$.name.first') AS name_first,
+       json_extract_string(line, '$.name.last') AS name_last,
+       CASE WHEN json_type(line, '$.tags') = 'ARRAY' THEN json_extract_string(line, '$.tags[*]') END AS tags,
+       CAST(NULL AS VARCHAR) AS corrupt
+FROM profile_json WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+UNION ALL
+SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, line
+FROM profile_json WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+"""

@@ -227,3 +227,169 @@ def segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
         result, ["cluster"], 4, [F.col("Item_Identifier"), F.col("Outlet_Identifier")], result.columns
     ).write.mode("overwrite").parquet(f"{out_dir}/examples")
     return result
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, with
+# each table registered as a view under its own name.
+
+RETAIL_COLUMNS = [
+    "Item_Identifier", "Item_Weight", "Item_Fat_Content", "Item_Visibility", "Item_Type", "Item_MRP",
+    "Outlet_Identifier", "Outlet_Establishment_Year", "Outlet_Size", "Outlet_Location_Type", "Outlet_Type",
+    "Item_Outlet_Sales",
+]
+
+VARIANCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, var_samp({c}) AS variance FROM retail_train"
+    if c in NUMERIC
+    else f"SELECT '{c}' AS column_name, CAST(NULL AS DOUBLE) AS variance"
+    for c in RETAIL_COLUMNS
+)
+
+NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) - count({c}) AS BIGINT) AS null_count FROM retail_train"
+    for c in RETAIL_COLUMNS
+)
+
+VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM retail_train GROUP BY 2"
+    for c in FREQUENCY_COLUMNS
+)
+
+PAIR_CORRELATIONS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, count({a} + {b}) AS n,
+       CASE WHEN count({a} + {b}) >= 2 AND regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+            THEN regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})) END AS correlation
+FROM retail_train"""
+    for a, b in CORRELATION_PAIRS
+)
+
+DISTINCT_VALUES_SQL = """
+SELECT value, count(*) OVER () AS n_values
+FROM (SELECT DISTINCT CAST(Outlet_Size AS VARCHAR) AS value FROM retail_train)
+"""
+
+SORTED_COUNTS_SQL = """
+SELECT Item_Type, rows, CAST(rank() OVER (ORDER BY rows DESC) AS INTEGER) AS rank
+FROM (SELECT Item_Type, count(*) AS rows FROM retail_train GROUP BY Item_Type)
+"""
+
+PROJECT_SQL = """
+SELECT Item_Identifier AS item, Outlet_Identifier AS outlet, Item_MRP AS mrp, Item_Outlet_Sales AS sales,
+       'train' AS source
+FROM retail_train
+"""
+
+FILTER_NULL_SQL = """
+SELECT Item_Identifier, Outlet_Identifier, Outlet_Type FROM retail_train WHERE Item_Weight IS NULL
+"""
+
+COMPLETE_ROWS_SQL = (
+    "SELECT * FROM retail_train WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in RETAIL_COLUMNS)
+    + " AND "
+    + " AND ".join(f"NOT isnan({c})" for c in ["Item_Weight", "Item_Visibility", "Item_MRP", "Item_Outlet_Sales"])
+)
+
+SHAPE_SQL = "SELECT count(*) AS n_rows, CAST(12 AS INTEGER) AS n_columns FROM retail_train"
+
+NULL_AUDIT_SQL = f"""
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE NOT ({COMPLETE_ROWS_SQL.split(' WHERE ', 1)[1]})) AS rows_with_missing,
+       count(*) FILTER (WHERE {COMPLETE_ROWS_SQL.split(' WHERE ', 1)[1]}) AS complete_rows
+FROM retail_train
+"""
+
+SUMMARY_STATS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS stddev,
+       CAST(min({c}) AS DOUBLE) AS min,
+       CAST(quantile_disc({c}, 0.25) AS DOUBLE) AS q25, CAST(quantile_disc({c}, 0.5) AS DOUBLE) AS median,
+       CAST(quantile_disc({c}, 0.75) AS DOUBLE) AS q75, CAST(max({c}) AS DOUBLE) AS max
+FROM retail_train"""
+    for c in NUMERIC
+)
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count FROM retail_train" for c in RETAIL_COLUMNS
+)
+
+IMPUTE_MEAN_SQL = """
+SELECT Item_Identifier, Outlet_Identifier, Item_Weight,
+       coalesce(Item_Weight, (SELECT avg(Item_Weight) FROM retail_train)) AS Item_Weight_filled
+FROM retail_train
+"""
+
+IMPUTE_LOOKUP_SQL = """
+SELECT Outlet_Identifier, Outlet_Type, Outlet_Size,
+       coalesce(Outlet_Size, CASE Outlet_Type WHEN 'Supermarket Type1' THEN 'High'
+                                              WHEN 'Supermarket Type2' THEN 'small'
+                                              WHEN 'Supermarket Type3' THEN 'small'
+                                              WHEN 'Grocery Store' THEN 'Mediaum' END) AS Outlet_Size1
+FROM retail_train
+"""
+
+TOP_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY Item_Outlet_Sales DESC) AS INTEGER) AS pos,
+       Item_Identifier, Outlet_Identifier, Item_Outlet_Sales
+FROM retail_train ORDER BY Item_Outlet_Sales DESC LIMIT 20
+"""
+
+
+def _index_cte(col: str) -> str:
+    return f"""{col}_f AS (SELECT {col} AS v, count(*) AS c FROM retail_train WHERE {col} IS NOT NULL GROUP BY 1),
+{col}_i AS (SELECT v, row_number() OVER (ORDER BY c DESC, v) - 1 AS idx FROM {col}_f),
+{col}_k AS (SELECT count(*) AS k FROM {col}_f)"""
+
+
+def _index_of(col: str) -> str:
+    return f"coalesce({col}_i.idx, {col}_k.k)"
+
+
+def _index_joins(col: str, alias: str = "t") -> str:
+    return f" LEFT JOIN {col}_i ON {alias}.{col} = {col}_i.v CROSS JOIN {col}_k"
+
+
+def _one_hot_of(col: str) -> str:
+    return f"list_transform(range({col}_k.k + 1), lambda i: CASE WHEN i = {_index_of(col)} THEN 1.0 ELSE 0.0 END)"
+
+
+INDEX_CATEGORIES_SQL = (
+    "WITH "
+    + ",\n".join(_index_cte(c) for c in ["Item_Fat_Content", "Item_Type", "Outlet_Size"])
+    + "\nSELECT t.Item_Identifier, t.Outlet_Identifier, "
+    + ", ".join(f"CAST({_index_of(c)} AS DOUBLE) AS {c}_index" for c in ["Item_Fat_Content", "Item_Type", "Outlet_Size"])
+    + " FROM retail_test t"
+    + "".join(_index_joins(c) for c in ["Item_Fat_Content", "Item_Type", "Outlet_Size"])
+)
+
+ONE_HOT_SQL = (
+    "WITH "
+    + ",\n".join(_index_cte(c) for c in ["Item_Fat_Content", "Outlet_Size"])
+    + "\nSELECT t.Item_Identifier, t.Outlet_Identifier, "
+    + ", ".join(f"CAST({_one_hot_of(c)} AS DOUBLE[]) AS {c}_vec" for c in ["Item_Fat_Content", "Outlet_Size"])
+    + " FROM retail_test t"
+    + "".join(_index_joins(c) for c in ["Item_Fat_Content", "Outlet_Size"])
+)
+
+ASSEMBLE_FEATURES_SQL = (
+    "WITH "
+    + _index_cte("Outlet_Type")
+    + "\nSELECT t.Item_Identifier, t.Outlet_Identifier, "
+    + "CAST(list_concat([t.Item_Weight, t.Item_Visibility, t.Item_MRP], "
+    + _one_hot_of("Outlet_Type")
+    + ") AS DOUBLE[]) AS features FROM retail_train t"
+    + _index_joins("Outlet_Type")
+    + " WHERE t.Item_Weight IS NOT NULL AND t.Item_Visibility IS NOT NULL AND t.Item_MRP IS NOT NULL"
+)
+
+SLICE_AND_SCALE_SQL = """
+WITH kept AS (
+  SELECT * FROM retail_train
+  WHERE Item_Weight IS NOT NULL AND Item_Visibility IS NOT NULL AND Item_MRP IS NOT NULL
+    AND Item_Outlet_Sales IS NOT NULL),
+s AS (SELECT avg(Item_Visibility) AS mv, stddev_samp(Item_Visibility) AS sv,
+             avg(Item_MRP) AS mm, stddev_samp(Item_MRP) AS sm FROM kept)
+SELECT Item_Identifier, Outlet_Identifier,
+       [CASE WHEN sv > 0 THEN (Item_Visibility - mv) / sv ELSE 0.0 END,
+        CASE WHEN sm > 0 THEN (Item_MRP - mm) / sm ELSE 0.0 END] AS scaled
+FROM kept, s
+"""

@@ -120,3 +120,47 @@ def one_vs_rest_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     result = out.collect()
     train.unpersist()
     return spark.createDataFrame(result, "metric STRING, value DOUBLE")
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, with
+# each table registered as a view under its own name.
+
+_FIELDS = "SELECT line, string_split(line, ',') AS f FROM specimen_lines"
+
+
+def _num(i: int) -> str:
+    return f"CASE WHEN regexp_matches(f[{i}], '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN CAST(f[{i}] AS DOUBLE) END"
+
+
+_CODE = ("CASE lower(f[5]) WHEN 'iris-setosa' THEN 0 WHEN 'iris-versicolor' THEN 1 "
+         "WHEN 'iris-virginica' THEN 2 END")
+
+ENCODE_DICTIONARY_SQL = f"""
+SELECT line, CASE WHEN len(f) >= 5 THEN f[5] END AS species, CAST({_CODE} AS INTEGER) AS species_code
+FROM ({_FIELDS})
+"""
+
+SCATTER_SERIES_SQL = f"""
+SELECT x, y, class,
+       CASE class WHEN 0 THEN 'red' WHEN 1 THEN 'green' WHEN 2 THEN 'blue' END AS colour,
+       CASE class WHEN 0 THEN 'setosa' WHEN 1 THEN 'versicolor' WHEN 2 THEN 'virginica' END AS legend
+FROM (SELECT {_num(3)} AS x, {_num(4)} AS y, CAST({_CODE} AS INTEGER) AS class FROM ({_FIELDS}) WHERE len(f) = 5)
+"""
+
+AXIS_RANGES_SQL = f"""
+SELECT class, min(x) AS x_min, max(x) AS x_max, min(y) AS y_min, max(y) AS y_max
+FROM (SELECT {_num(3)} AS x, {_num(4)} AS y, CAST({_CODE} AS INTEGER) AS class FROM ({_FIELDS}) WHERE len(f) = 5)
+GROUP BY class
+"""
+
+SPECIMEN_ENCODING_SQL = f"""
+SELECT f[1] AS sepal_length, f[2] AS sepal_width, f[3] AS petal_length, f[4] AS petal_width,
+       CAST({_CODE} AS INTEGER) AS species_code
+FROM ({_FIELDS}) WHERE len(f) = 5 AND {_CODE} IS NOT NULL
+"""
+
+CSV_HEADERLESS_SQL = f"""
+SELECT {_num(1)} AS sepal_length, {_num(2)} AS sepal_width, {_num(3)} AS petal_length, {_num(4)} AS petal_width,
+       CASE WHEN len(f) >= 5 AND f[5] <> '' THEN f[5] END AS species
+FROM ({_FIELDS})
+"""

@@ -126,3 +126,28 @@ def classification_job(spark: SparkSession, base_dir: str, out_dir: str | None =
         ("test_roc_area", test_area),
     ]
     return spark.createDataFrame(rows, "metric STRING, value DOUBLE")
+
+
+# Reference SQL (DuckDB dialect) stating what the queries above return, with
+# each table registered as a view under its own name.
+
+_NAMES = TUMOUR_FEATURES + ["clas"]
+_PARSED = (
+    "SELECT "
+    + ", ".join(f"CAST(trim(f[{i + 2}]) AS DOUBLE) AS {n}" for i, n in enumerate(_NAMES))
+    + " FROM (SELECT string_split(line, ',') AS f FROM tumour_lines) WHERE len(f) = 11 AND f[7] <> '?' AND "
+    + " AND ".join(f"regexp_matches(trim(f[{i}]), '^[+-]?[0-9]+([.][0-9]+)?$')" for i in range(2, 12))
+)
+
+PARSE_RECORDS_SQL = _PARSED
+
+BINARIZE_LABEL_SQL = (
+    "SELECT " + ", ".join(TUMOUR_FEATURES) + ", CASE WHEN clas = 4 THEN 1.0 ELSE 0.0 END AS label FROM (" + _PARSED + ")"
+)
+
+INDEX_LABEL_SQL = f"""
+SELECT clas, count(*) AS records, CAST(row_number() OVER (ORDER BY count(*) DESC, clas) - 1 AS DOUBLE) AS label
+FROM ({_PARSED}) GROUP BY clas
+"""
+
+TEXT_LINES_SQL = "SELECT line AS value FROM tumour_lines"

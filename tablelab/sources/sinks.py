@@ -26,9 +26,14 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
 
 def read_csv_typed(spark, path: str, schema, header: bool = False, sep: str = ","):
-    """Read files written by :func:`write_csv` back with a known schema."""
+    """Read files written by :func:`write_csv` back with a known schema.
+
+    An unquoted empty field reads as null and a quoted empty field (``""``)
+    as empty text, so both survive the round trip.
+    """
     return (
         spark.read.schema(schema)
+        .option("nullValue", "\u0000")
         .option("header", header)
         .option("sep", sep)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)

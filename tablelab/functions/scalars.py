@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Patterns end in \z (end of text): in Java regular expressions '$' would
+# also accept a trailing line break.
 # A decimal number: optional sign, digits, optional '.' followed by digits.
-STRICT_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+STRICT_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A decimal number that may also be written as '12.' or '.5'.
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A whole number with an optional sign.
-WHOLE = r"^[+-]?[0-9]+$"
+WHOLE = r"^[+-]?[0-9]+\z"
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Labels of the eleven ten-year age groups, bucket 0 to bucket 10.
 AGE_GROUP_LABELS = [

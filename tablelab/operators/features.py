@@ -88,8 +88,13 @@ def as_array(vec: str) -> Column:
     return vector_to_array(_c(vec), "float64")
 
 
-def assemble(numeric: Sequence[str], output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=list(numeric), outputCol=output, handleInvalid="skip")
+def assemble(numeric: Sequence[str], output: str = "features", handle_invalid: str = "skip") -> VectorAssembler:
+    """Concatenate numeric columns into a vector.
+
+    ``skip`` drops rows with a null or NaN input. Inputs that are complete by
+    construction can use ``keep``, which adds no filter to the plan.
+    """
+    return VectorAssembler(inputCols=list(numeric), outputCol=output, handleInvalid=handle_invalid)
 
 
 def slice_and_scale(df: DataFrame, numeric: Sequence[str], indices: Sequence[int], output: str = "scaled") -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
+from pyspark.storagelevel import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,29 @@ def check_task(task: str) -> str:
     return task
 
 
+def training_frame(df: DataFrame) -> DataFrame:
+    """Persist a training table for an iterative fit, spreading it first if it is under-partitioned.
+
+    Iterative fits read their input once per iteration. Persisting (memory,
+    spilling to disk) avoids re-reading and re-parsing the source each time;
+    a table with fewer partitions than the cluster has cores is first spread
+    over all cores, so every iteration runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_persisted(estimator, train: DataFrame):
+    """Fit ``estimator`` on a persisted copy of ``train`` and release it afterwards."""
+    frame = training_frame(train)
+    try:
+        return estimator.fit(frame)
+    finally:
+        frame.unpersist()
+
+
 def logistic_regression(max_iter: int = 100, reg_param: float = 0.0, elastic_net: float = 0.0) -> LogisticRegression:
     """Unregularised by default (100 iterations)."""
     return LogisticRegression(maxIter=max_iter, regParam=reg_param, elasticNetParam=elastic_net)

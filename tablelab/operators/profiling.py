@@ -93,10 +93,22 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column (relative sd ``rsd``)."""
+    """HyperLogLog++ estimate of distinct non-null values per column (relative sd ``rsd``).
+
+    Cells are unpivoted to (column, text) pairs and estimated with one sketch
+    per column group: each task keeps one small sketch per column and only
+    the sketches are shuffled, which is much cheaper than a wide row of
+    sketches updated per input row.
+    """
     cols = list(columns or df.columns)
-    row = df.agg(*[F.approx_count_distinct(_c(c), rsd).alias(f"approx_distinct_{i}") for i, c in enumerate(cols)])
-    return _stack(row, cols, {"approx_distinct": "bigint"})
+    pairs = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), _c(c).cast("string").alias("v")) for c in cols]))
+    )
+    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name STRING")
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("approx_distinct"), F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 20_000) -> DataFrame:

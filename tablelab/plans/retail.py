@@ -171,7 +171,7 @@ def sales_clusters(spark: SparkSession, base_dir: str, k: int = 10, seed: int =
     df = train(spark, base_dir)
     assembler = feat.assemble(["Item_Visibility", "Item_MRP", "Item_Outlet_Sales"])
     data = assembler.transform(df)
-    model = models.kmeans(k=k, seed=seed).fit(data)
+    model = models.fit_persisted(models.kmeans(k=k, seed=seed), data)
     assigned = model.transform(data)
     centres = models.cluster_means(assigned)
     return assigned.join(F.broadcast(centres), "cluster").select(
@@ -184,7 +184,7 @@ def fit_cluster_scoring_model(train_df: DataFrame, k: int = 10, seed: int = 1) -
     numeric = ["Item_Visibility", "Item_MRP", "Outlet_Establishment_Year"]
     feat.check_cardinality(train_df, ENCODED)
     stages = feat.encoding_pipeline(ENCODED, numeric).getStages() + [models.kmeans(k=k, seed=seed)]
-    return Pipeline(stages=stages).fit(train_df)
+    return models.fit_persisted(Pipeline(stages=stages), train_df)
 
 
 def cluster_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -214,14 +214,16 @@ def segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     split_keys = [F.col(f"`{c}`") for c in raw.columns]
     tagged = cleaned.withColumn("_split", feat.split_column(split_keys, (0.7, 0.3), SEGMENT_SEED))
     training = tagged.where(F.col("_split") == "train").drop("_split")
+    training = models.training_frame(training)
     encoding = feat.fit_encoding(training, SEGMENT_CATEGORICAL, SEGMENT_NUMERIC)
     encoded = encoding.transform(training)
-    clusters = models.kmeans(k=k, seed=1).fit(encoded).transform(encoded)
+    clusters = models.fit_persisted(models.kmeans(k=k, seed=1), encoded).transform(encoded)
     assigned = clusters.select(
         "Item_Identifier", "Outlet_Identifier", "Item_Weight", "Outlet_Size1", "Item_Outlet_Sales",
         F.col("cluster").cast("int").alias("cluster"),
     )
     assigned.write.mode("overwrite").parquet(f"{out_dir}/assignments")
+    training.unpersist()
     result = spark.read.parquet(f"{out_dir}/assignments")
     selection.rows_per_group(
         result, ["cluster"], 4, [F.col("Item_Identifier"), F.col("Outlet_Identifier")], result.columns

@@ -39,7 +39,8 @@ def ranges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _split(spark: SparkSession, base_dir: str, data: DataFrame | None = None):
     data = data if data is not None else usable_specimens(lines(spark, base_dir), "line")
-    data = feat.assemble(SPECIMEN_MEASUREMENTS).transform(data)
+    # Usable specimens have all four measurements by construction.
+    data = feat.assemble(SPECIMEN_MEASUREMENTS, handle_invalid="keep").transform(data)
     return feat.train_test_split(data, ["line"], (0.7, 0.3), SPLIT_SEED)
 
 
@@ -49,13 +50,13 @@ def bayes(spark: SparkSession, base_dir: str) -> DataFrame:
     for m in SPECIMEN_MEASUREMENTS:
         nonneg = nonneg & (F.col(m) >= 0)
     train, test = _split(spark, base_dir, data.where(nonneg))
-    scored = models.naive_bayes().fit(train).transform(test)
+    scored = models.fit_persisted(models.naive_bayes(), train).transform(test)
     return scored.select("petal_length", "label", "prediction", models.probability_of_prediction().alias("probability"))
 
 
 def forest(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _split(spark, base_dir)
-    scored = models.random_forest(seed=SPLIT_SEED).fit(train).transform(test)
+    scored = models.fit_persisted(models.random_forest(seed=SPLIT_SEED), train).transform(test)
     return scored.select("petal_length", "petal_width", "label", "prediction",
                          models.probability_of_prediction().alias("probability"))
 
@@ -63,13 +64,13 @@ def forest(spark: SparkSession, base_dir: str) -> DataFrame:
 def network(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _split(spark, base_dir)
     est = models.perceptron(len(SPECIMEN_MEASUREMENTS), N_CLASSES)
-    scored = est.fit(train).transform(test)
+    scored = models.fit_persisted(est, train).transform(test)
     return scored.select("petal_length", "petal_width", "label", "prediction")
 
 
 def one_vs_rest(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = _split(spark, base_dir)
-    scored = models.one_vs_rest().fit(train).transform(test)
+    scored = models.fit_persisted(models.one_vs_rest(), train).transform(test)
     return scored.select("petal_length", "petal_width", "label", "prediction")
 
 
@@ -101,7 +102,7 @@ def one_vs_rest_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or scratch_path(spark, "specimen_ovr")
     train, test = _split(spark, base_dir)
-    train = train.persist()
+    train = models.training_frame(train)
     model = models.one_vs_rest().fit(train)
     scored = model.transform(test).select(F.lit("test").alias("split"), "label", "prediction")
     scored.write.mode("overwrite").parquet(f"{out_dir}/predictions")

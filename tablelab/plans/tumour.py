@@ -34,7 +34,8 @@ def labelled_records(raw_lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Records with the raw line (split key), the nine features, the 0/1 label and ``features``."""
     recs = tumour_records(raw_lines, line_col).where("is_record")
     recs = recs.select(line_col, *TUMOUR_FEATURES, binarize("clas").alias("label"))
-    return feat.assemble(TUMOUR_FEATURES).transform(recs)
+    # Records have all nine features by construction.
+    return feat.assemble(TUMOUR_FEATURES, handle_invalid="keep").transform(recs)
 
 
 def split(data: DataFrame, line_col: str = "line", seed: int = SPLIT_SEED):
@@ -43,7 +44,7 @@ def split(data: DataFrame, line_col: str = "line", seed: int = SPLIT_SEED):
 
 def _fit_and_score(spark: SparkSession, base_dir: str, estimator) -> DataFrame:
     train, test = split(labelled_records(lines(spark, base_dir)))
-    model = estimator.fit(train)
+    model = models.fit_persisted(estimator, train)
     return model.transform(test)
 
 
@@ -64,7 +65,7 @@ def boosted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _elastic_fit(spark: SparkSession, base_dir: str):
     train, test = split(labelled_records(lines(spark, base_dir)))
-    train = train.persist()
+    train = models.training_frame(train)
     return models.elastic_net_logistic().fit(train), train, test
 
 
@@ -93,7 +94,7 @@ def classification_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     tagged.where(~F.col("is_record")).select("line").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     data = labelled_records(raw)
     train, test = split(data)
-    train = train.persist()
+    train = models.training_frame(train)
     model = models.elastic_net_logistic().fit(train)
     spark.createDataFrame(models.objective_history(model), "iteration INT, loss DOUBLE").write.mode(
         "overwrite"

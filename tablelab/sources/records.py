@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.scalars import (
     DECIMAL,
-    STRICT_DECIMAL,
     encode_dictionary,
     parse_currency,
     parse_us_date,
@@ -33,24 +32,32 @@ def _fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
+# A tumour record line: an id without commas, then ten comma-separated
+# decimal numbers, each with optional surrounding spaces.
+TUMOUR_RECORD = r"^[^,]*(, *[+-]?[0-9]+(\.[0-9]+)? *){10}\z"
+
+
 def tumour_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Tag each tumour line as a record or not and parse the numeric fields.
 
     A record splits on commas into exactly 11 fields, field 6 is not ``?``,
     and fields 1..10, with surrounding spaces trimmed, are each an optional
-    sign, digits and an optional decimal fraction. Adds the nine features and
-    ``clas`` as doubles (null when the line is not a record) and ``is_record``.
+    sign, digits and an optional decimal fraction. The whole test is one
+    anchored regular expression, so a filter on it stays cheap wherever the
+    optimiser places it. Adds the nine features and ``clas`` as doubles
+    (null when the line is not a record) and ``is_record``.
     """
-    f = _fields(F.col(line_col))
-    trimmed = [F.trim(F.try_element_at(f, F.lit(i + 1))) for i in range(TUMOUR_FIELD_COUNT)]
-    ok = (F.size(f) == TUMOUR_FIELD_COUNT) & (F.try_element_at(f, F.lit(TUMOUR_MISSING_FIELD + 1)) != "?")
-    for t in trimmed[1:]:
-        ok = ok & F.coalesce(t.rlike(STRICT_DECIMAL), F.lit(False))
     names = TUMOUR_FEATURES + [TUMOUR_CLASS]
+    line = F.col(line_col)
+    ok = F.coalesce(line.rlike(TUMOUR_RECORD), F.lit(False))
+    f = _fields(line)
     return lines.select(
         "*",
-        *[F.when(ok, trimmed[i + 1].try_cast("double")).alias(n) for i, n in enumerate(names)],
-        F.coalesce(ok, F.lit(False)).alias("is_record"),
+        *[
+            F.when(ok, F.trim(F.try_element_at(f, F.lit(i + 2))).try_cast("double")).alias(n)
+            for i, n in enumerate(names)
+        ],
+        ok.alias("is_record"),
     )
 
 

@@ -13,12 +13,15 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overw
 
     ``mode="overwrite"`` replaces whatever the target folder held, so writing
     twice leaves one copy. Nulls are written as empty fields and empty text
-    as ``""``, so both survive a read with :func:`read_csv_typed`.
+    as ``""``, so both survive a read with :func:`read_csv_typed`; spaces
+    around text are kept.
     """
     (
         df.write.mode(mode)
         .option("header", header)
         .option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)

@@ -81,6 +81,8 @@ def test_sql_functions_have_no_python_step(spark):
     ("1000025,5,1,1,1,2,,3,1,1,2", False),
     ("1000025,5,1,1,1,2", False),
     ("", False),
+    ("1000025,5,1,1,1,2,1,3,1,1,2\r", False),
+    ("1000025,-5,+1,1.5,1,2,1,3,1,1,4", True),
 ])
 def test_tumour_record_rule(spark, line, ok):
     from tablelab.sources.records import tumour_records

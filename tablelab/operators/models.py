@@ -100,8 +100,13 @@ def one_vs_rest(reg_param: float = 0.01) -> OneVsRest:
     return OneVsRest(classifier=LogisticRegression(regParam=reg_param))
 
 
-def kmeans(k: int = 10, seed: int = 1, max_iter: int = 100, tol: float = 0.0) -> KMeans:
-    """k-means with squared Euclidean distance, iterated until assignments settle."""
+def kmeans(k: int = 10, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
+    """k-means with squared Euclidean distance (Spark's default stopping rule).
+
+    ``tol=0`` with a larger ``max_iter`` iterates until the centres stop
+    moving, so every centre is the mean of its rows and every row sits at
+    its nearest centre.
+    """
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, predictionCol="cluster")
 
 

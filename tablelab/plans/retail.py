@@ -171,7 +171,7 @@ def sales_clusters(spark: SparkSession, base_dir: str, k: int = 10, seed: int =
     df = train(spark, base_dir)
     assembler = feat.assemble(["Item_Visibility", "Item_MRP", "Item_Outlet_Sales"])
     data = assembler.transform(df)
-    model = models.fit_persisted(models.kmeans(k=k, seed=seed), data)
+    model = models.fit_persisted(models.kmeans(k=k, seed=seed, max_iter=200, tol=0.0), data)
     assigned = model.transform(data)
     centres = models.cluster_means(assigned)
     return assigned.join(F.broadcast(centres), "cluster").select(

@@ -1,9 +1,10 @@
 """Keyed upsert of quote rows into a curated Parquet table.
 
-The curated table is partitioned by a hash bucket of the ticker. A merge
-rewrites only the buckets the incoming rows touch (dynamic partition
-overwrite), and keeps for each (stock, date) the version with the latest
-``received_at``. Taking a maximum is order-free and idempotent, so merging
+The curated table is partitioned by the month of the quote date. Quotes
+arrive roughly in date order, so a batch touches the current month and the
+few months its late rows belong to; a merge rewrites only those months
+(dynamic partition overwrite) and keeps for each (stock, date) the version
+with the latest ``received_at``. Taking a maximum is order-free and idempotent, so merging
 batches in any order, or the same batch twice, gives the same table.
 """
 
@@ -18,7 +19,6 @@ from tablelab.sources.records import parse_quotes
 
 CURATED_COLUMNS = ["stock", "date", "open", "high", "low", "close", "volume", "received_at"]
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
-DEFAULT_BUCKETS = 16
 
 
 def curate(raw: DataFrame) -> DataFrame:
@@ -45,12 +45,11 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(n_buckets: int):
-    return F.pmod(F.xxhash64("stock"), F.lit(n_buckets)).cast("int")
+def _month():
+    return F.date_format("date", "yyyy-MM")
 
 
-def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id: int,
-               n_buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id: int) -> None:
     """Upsert one batch of curated rows into ``table_dir/table``.
 
     Rows with a null date are written to ``table_dir/quarantine/batch_id=N``
@@ -61,22 +60,22 @@ def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id
     bad.select("stock", "received_at", *[c for c in curated.columns if c.startswith("raw_")]).write.mode(
         "overwrite"
     ).parquet(f"{table_dir}/quarantine/batch_id={int(batch_id)}")
-    incoming = latest_per_key(curated.where(F.col("date").isNotNull())).withColumn("bucket", _bucket(n_buckets))
+    incoming = latest_per_key(curated.where(F.col("date").isNotNull())).withColumn("month", _month())
     incoming = cut_lineage(incoming)
     try:
         current = spark.read.parquet(table)
     except AnalysisException:
         current = None
     if current is not None:
-        # Bucket ids are at most n_buckets small integers.
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        existing = current.where(F.col("bucket").isin(touched)).select(*CURATED_COLUMNS, "bucket")
-        merged = latest_per_key(existing.unionByName(incoming.select(*CURATED_COLUMNS, "bucket")).drop("bucket"))
-        incoming = cut_lineage(merged.withColumn("bucket", _bucket(n_buckets)))
+        # The months a batch touches are bounded by the span of its dates.
+        touched = [r[0] for r in incoming.select("month").distinct().collect()]
+        existing = current.where(F.col("month").isin(touched)).select(*CURATED_COLUMNS)
+        merged = latest_per_key(existing.unionByName(incoming.select(*CURATED_COLUMNS)))
+        incoming = cut_lineage(merged.withColumn("month", _month()))
     (
-        incoming.select(*CURATED_COLUMNS, "bucket")
+        incoming.select(*CURATED_COLUMNS, "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("month")
         .parquet(table)
     )

@@ -38,6 +38,12 @@ def _table(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.threshold_table(_binary(spark, base_dir), RUN)
 
 
+def score_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per binary run and distinct score: rows at the score and at or above it, by class."""
+    t = _table(spark, base_dir)
+    return t.select("run_id", "threshold", "pos", "neg", "cum_pos", "cum_neg", F.col("idx").alias("rank"))
+
+
 def roc_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.roc_area_from_table(_table(spark, base_dir), RUN)
 
@@ -165,6 +171,12 @@ c AS (SELECT run_id, score, pos, neg,
       FROM t WINDOW w AS (PARTITION BY run_id ORDER BY score DESC ROWS UNBOUNDED PRECEDING))
 """
 
+SCORE_THRESHOLDS_SQL = _CUMULATIVE + """
+SELECT run_id, score AS threshold, pos, neg, CAST(tp AS BIGINT) AS cum_pos, CAST(fp AS BIGINT) AS cum_neg,
+       CAST(idx AS INTEGER) AS rank
+FROM c
+"""
+
 AREA_UNDER_ROC_SQL = _CUMULATIVE + """
 SELECT run_id, CASE WHEN max(P) > 0 AND max(N) > 0
                     THEN sum(neg * ((tp - pos) + pos / 2.0)) / (max(P) * max(N)) END AS area

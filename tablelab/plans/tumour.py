@@ -22,6 +22,11 @@ def parsed(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_tumour_lines(lines(spark, base_dir), "line")
 
 
+def quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that are not records (wrong field count, '?' or a malformed number), unchanged."""
+    return tumour_records(lines(spark, base_dir), "line").where(~F.col("is_record")).select("line")
+
+
 def labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed(spark, base_dir).select(*TUMOUR_FEATURES, binarize("clas").alias("label"))
 
@@ -152,3 +157,8 @@ FROM ({_PARSED}) GROUP BY clas
 """
 
 TEXT_LINES_SQL = "SELECT line AS value FROM tumour_lines"
+
+QUARANTINE_SQL = (
+    "SELECT line FROM tumour_lines WHERE NOT coalesce(regexp_matches(line, "
+    "'^[^,]*(, *[+-]?[0-9]+([.][0-9]+)? *){10}$'), false)"
+)

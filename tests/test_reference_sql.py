@@ -68,6 +68,8 @@ CASES = [
     (readings.panels, readings.PAIRED_PANELS_SQL),
     (readings.trends, readings.TREND_LINES_SQL),
     (readings.profile, readings.PROFILE_TABLE_SQL),
+    (scored.score_thresholds, scored.SCORE_THRESHOLDS_SQL),
+    (tumour.quarantine, tumour.QUARANTINE_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablelab.context import cut_lineage
 from tablelab.operators.ordering import running_totals
 
 SCORE_RANGES = 1024
@@ -69,20 +70,27 @@ def binary_cells(df: DataFrame, keys: Sequence[str], label: str = "label", predi
 
 
 def threshold_table(
-    df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", ranges: int = SCORE_RANGES
+    df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", ranges: int = SCORE_RANGES,
+    materialize: bool = True,
 ) -> DataFrame:
     """Per (keys, distinct score), in order of falling score.
 
     Columns: keys, ``threshold``, ``pos``/``neg`` (rows at this score),
     ``cum_pos``/``cum_neg`` (rows with score >= threshold), ``idx`` (1 for the
     highest score), and the key totals ``P``/``N``. Rows with null label or
-    score are excluded; label 1 is positive and label 0 negative.
+    score are excluded; label 1 is positive and label 0 negative. With
+    ``materialize`` (the default) the per-score counts are checkpointed,
+    which runs one job when the table is defined.
     """
     y, s = _c(label), _c(score)
     base = df.where(y.isNotNull() & s.isNotNull())
     per_score = base.groupBy(*[_c(k) for k in keys], s.alias("threshold")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
     )
+    if materialize:
+        # The per-score table feeds three branches; writing it once to the
+        # checkpoint folder keeps the scored rows from being scanned again.
+        per_score = cut_lineage(per_score)
     totals = per_score.groupBy(*[_c(k) for k in keys]).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     coarse = F.floor(-F.col("threshold") * F.lit(ranges))
     running = running_totals(

@@ -155,17 +155,30 @@ PROFILE_ROWS = ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max", "c
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Eleven-row profile with a ``summary`` label and one DOUBLE column per input column.
 
-    Rows: summary statistics (exact quartiles), distinct counts, variances and
-    null counts. Built from three aggregates over the input and transposed on
-    their small results.
+    Rows: count, mean, stddev, min, exact quartiles, max, distinct count,
+    variance and null count. One aggregate gives the moments, extremes and
+    null counts; distinct counts and the two quantile passes are the other
+    scans. The transposition works on the small per-column results.
     """
     cols = list(columns or df.columns)
-    stats = summary_stats(df, cols, exact=True)
-    long = (
-        stats.join(distinct_counts(df, cols), "column_name")
-        .join(variances(df, cols), "column_name")
-        .join(null_counts(df, cols), "column_name")
+    aggs = []
+    for i, c in enumerate(cols):
+        x = _c(c).cast("double")
+        aggs += [
+            F.count(x).alias(f"count_{i}"),
+            F.avg(x).alias(f"mean_{i}"),
+            F.stddev_samp(x).alias(f"stddev_{i}"),
+            F.min(x).alias(f"min_{i}"),
+            F.max(x).alias(f"max_{i}"),
+            F.var_samp(x).alias(f"variance_{i}"),
+            F.count_if(_c(c).isNull()).alias(f"null_count_{i}"),
+        ]
+    fields = {f: "double" for f in ("count", "mean", "stddev", "min", "max", "variance", "null_count")}
+    basic = _stack(df.agg(*aggs), cols, fields)
+    q = exact_quantiles(df, cols).select(
+        "column_name", F.col("`p0.25`").alias("q25"), F.col("`p0.5`").alias("median"), F.col("`p0.75`").alias("q75")
     )
+    long = basic.join(q, "column_name", "left").join(distinct_counts(df, cols), "column_name")
     sources = ["count", "mean", "stddev", "min", "q25", "median", "q75", "max", "distinct_count", "variance", "null_count"]
     cells = long.select(
         "column_name",

@@ -90,7 +90,10 @@ def threshold_table(
     if materialize:
         # The per-score table feeds three branches; writing it once to the
         # checkpoint folder keeps the scored rows from being scanned again.
-        per_score = cut_lineage(per_score)
+        # A checkpoint is not coalesced adaptively, so cap its partitions at
+        # the cluster's parallelism (no shuffle).
+        cores = per_score.sparkSession.sparkContext.defaultParallelism
+        per_score = cut_lineage(per_score.coalesce(cores))
     totals = per_score.groupBy(*[_c(k) for k in keys]).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     coarse = F.floor(-F.col("threshold") * F.lit(ranges))
     running = running_totals(

@@ -79,3 +79,20 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert [r.blobs for r in per_cluster.collect()] == [1, 1, 1]
     means = {r.cluster: r.centre for r in models.cluster_means(assigned).collect()}
     assert len(means) == 3 and all(len(c) == 2 for c in means.values())
+
+
+def test_converged_kmeans_centres_are_means_and_nearest(spark):
+    import numpy as np
+    from pyspark.ml.functions import vector_to_array
+    rnd = random.Random(21)
+    rows = [(rnd.uniform(0, 1), rnd.uniform(0, 100), rnd.expovariate(0.01)) for _ in range(400)]
+    df = features.assemble(["a", "b", "c"]).transform(spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE"))
+    model = models.kmeans(k=5, seed=1, max_iter=200, tol=0.0).fit(df)
+    assigned = model.transform(df)
+    means = {r.cluster: np.array(r.centre) for r in models.cluster_means(assigned).collect()}
+    points = [(np.array(r.x), r.cluster) for r in assigned.select(vector_to_array("features").alias("x"), "cluster").collect()]
+    centres = np.array([means[k] for k in sorted(means)])
+    keys = sorted(means)
+    for x, k in points:
+        d = ((centres - x) ** 2).sum(axis=1)
+        assert d[keys.index(k)] <= d.min() + 1e-6 * (1 + d.min())

@@ -90,11 +90,11 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def split_words(column: pa.Array, seed: int = 0, fold_case: bool = False) -> Words:
-    """The words of every text; `fold_case` hashes A-Z like a-z."""
+def split_words(column: pa.Array, seed: int = 0, fold_case: bool = False, breaks: bytes = WHITE_SPACE) -> Words:
+    """The words of every text, cut at the `breaks`; `fold_case` hashes A-Z like a-z."""
     data, offsets = text_buffer(column)
     table = np.ones(256, bool)
-    table[list(WHITE_SPACE)] = False
+    table[list(breaks)] = False
     solid = table[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True

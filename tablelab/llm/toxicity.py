@@ -23,9 +23,10 @@ from tablelab.context import read_table
 from tablelab.llm.held_out import held_out
 from tablelab.llm.words import pieces, span_hashes, split_words
 
-EXAMPLES_PER_LABEL = 3000
+TOXIC_EXAMPLES = 3000
+CLEAN_EXAMPLES = 15000
 MAX_TERMS = 512
-MIN_LIFT = 3.0
+MIN_LIFT = 10.0
 MIN_EVIDENCE = 30.0
 NEIGHBOURS = 15
 BLOCK_ENTRIES = 32
@@ -137,21 +138,26 @@ def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> list[str]:
     counts = found.where("term <> ''").groupBy("term").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
     expected = (F.col("yes") + F.col("no")) * (toxic / (toxic + clean))
     evidence = 2 * F.col("yes") * F.log(F.col("yes") / expected)
-    lift = (F.col("yes") / toxic) / ((F.col("no") + 0.5) / clean)
+    lift = (F.col("yes") / toxic) / ((F.col("no") + 1) / clean)
     telling = counts.where("yes > 0").where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
     return [row["term"] for row in telling.collect()]
 
 
-def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_PER_LABEL) -> ExampleIndex:
-    """Build the index from at most `per_label` toxic and as many other examples of `labels` (doc_id, toxic 0 or 1).
+def fit_examples(
+    docs: DataFrame, labels: DataFrame, toxic_examples: int = TOXIC_EXAMPLES, clean_examples: int = CLEAN_EXAMPLES
+) -> ExampleIndex:
+    """Build the index from at most `toxic_examples` and `clean_examples` rows of `labels` (doc_id, toxic 1 or 0).
 
     Examples are chosen by a hash of `doc_id`, and votes are weighted back to the labels' true shares. Term weights come
     from all of `docs`. Rows with a null label or text are left out; without any, every score is 0.
     """
     usable = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for label in (0, 1)]
+    ticket = [F.xxhash64("doc_id"), F.col("doc_id")]
+    clean, toxic = (
+        usable.where(F.col("toxic") == label).orderBy(*ticket).limit(size) for label, size in enumerate((clean_examples, toxic_examples))
+    )
     sizes = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").persist()
+    examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(clean.union(toxic)), "doc_id").persist()
     try:
         held = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
         words = sorted(_telling_terms(examples, max(held.get(1, 0), 1), max(held.get(0, 0), 1)))
@@ -166,10 +172,17 @@ def fit_examples(docs: DataFrame, labels: DataFrame, per_label: int = EXAMPLES_P
 
         def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in pieces(batches, "text"):
-                rows = pa.array(unit_vectors(terms, batch.column(2)).round(6).tolist(), pa.list_(pa.float32()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), rows], names=["doc_id", "toxic", "vector"])
-
-        sample = examples.select("doc_id", "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, vector array<float>").toPandas()
+                rows = unit_vectors(terms, batch.column(2)).round(6)
+                some = [np.flatnonzero(row) for row in rows]
+                values = [row[at] for row, at in zip(rows, some, strict=True)]
+                columns = [pa.array(some, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float32()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["doc_id", "toxic", "terms", "values"])
+
+        sample = (
+            examples.select(F.col("doc_id").cast("long"), "toxic", F.col("text").cast("string"))
+            .mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, values array<float>")
+            .toPandas()
+        )
     finally:
         examples.unpersist()
     return _indexed(terms, sample, {label: sizes[label] / max(held.get(label, 0), 1) for label in sizes})
@@ -179,10 +192,12 @@ def _indexed(terms: Terms, sample: pd.DataFrame, weights: dict[int, float]) -> E
     sample = sample.sort_values("doc_id")
     votes = sample["toxic"].map(weights).to_numpy(float)
     toxic = votes * sample["toxic"].to_numpy(float)
-    vectors = np.array(sample["vector"].tolist(), np.float32).reshape(len(sample), len(terms.hashes))
-    some = vectors.any(axis=1)
+    some = sample["terms"].map(len).to_numpy() > 0
+    vectors = np.zeros((some.sum(), len(terms.hashes)), np.float32)
+    for vector, at, values in zip(vectors, sample["terms"][some], sample["values"][some], strict=True):
+        vector[at] = values
     share = toxic[~some].sum() / max(votes[~some].sum(), 1e-9)
-    distinct, first, which = np.unique(vectors[some], axis=0, return_index=True, return_inverse=True)
+    distinct, first, which = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
     which = which.ravel()
     # Entries with the same heaviest term share blocks, which keeps a block's bound close to its best cosine.
     order = np.lexsort((distinct.max(axis=1), distinct.argmax(axis=1))) if len(distinct) else np.zeros(0, np.int64)

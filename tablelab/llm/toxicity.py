@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablelab.context import read_table
 from tablelab.llm.held_out import held_out
-from tablelab.llm.words import pieces, span_hashes, split_words
+from tablelab.llm.words import SpanHasher, pieces, split_words
 
 TOXIC_EXAMPLES = 3000
 CLEAN_EXAMPLES = 15000
@@ -163,7 +163,7 @@ def fit_examples(
         words = sorted(_telling_terms(examples, max(held.get(1, 0), 1), max(held.get(0, 0), 1)))
         joined = np.frombuffer("".join(words).encode(), np.uint8)
         ends = np.cumsum([len(word.encode()) for word in words], dtype=np.int64)
-        hashes = np.sort(span_hashes(joined, np.append(0, ends[:-1]) if len(ends) else ends, ends))
+        hashes = np.sort(SpanHasher(joined)(np.append(0, ends[:-1]) if len(ends) else ends, ends))
         found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_frequencies(hashes), "term long, documents long")
         frequency = np.ones(len(hashes))
         for row in found.groupBy("term").agg(F.sum("documents").alias("documents")).collect():

@@ -82,12 +82,16 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int = 0, fold_case: bool = False) -> np.ndarray:
-    """64-bit hash of each byte span, from one running sum over the bytes."""
-    up, down = _powers(max(16, int(len(data) + 1).bit_length()))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(seed, fold_case)[data] * up[: len(data)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+class SpanHasher:
+    """64-bit hashes of any byte spans of `data`, from one running sum over the bytes."""
+
+    def __init__(self, data: np.ndarray, seed: int = 0, fold_case: bool = False):
+        up, self._down = _powers(max(16, int(len(data) + 1).bit_length()))
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_byte_values(seed, fold_case)[data] * up[: len(data)], out=self._total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[start]) * self._down[start] + (end - start).astype(np.uint64))
 
 
 def split_words(column: pa.Array, seed: int = 0, fold_case: bool = False, breaks: bytes = WHITE_SPACE) -> Words:
@@ -104,7 +108,7 @@ def split_words(column: pa.Array, seed: int = 0, fold_case: bool = False, breaks
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     first = np.searchsorted(start, offsets)
     row = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(first))
-    return Words(data, row, start, end, span_hashes(data, start, end, seed, fold_case), first)
+    return Words(data, row, start, end, SpanHasher(data, seed, fold_case)(start, end), first)
 
 
 def gram_hashes(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:

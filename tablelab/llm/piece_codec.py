@@ -27,16 +27,20 @@ from tablelab.llm.words import SpanHasher, mix, pieces, text_buffer
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 8
+VARIANTS = 4
 BATCH_BYTES = 8 << 20
 LONG = 64
 NEVER = np.int64(1 << 62)
+CELL_SHIFT = np.uint64(44)
 
 
 class PieceModel(NamedTuple):
-    """Piece hashes in order with their ids and merge ranks, the ids of single bytes, and each id's bytes."""
+    """Piece hashes in order with their ids and merge ranks, where hashes with the same leading bits begin and how many
+    there are at most, the ids of single bytes, and each id's bytes."""
 
     hashes: np.ndarray
+    cells: np.ndarray
+    depth: int
     ids: np.ndarray
     ranks: np.ndarray
     byte_ids: np.ndarray
@@ -67,13 +71,19 @@ def load_pieces(path: str) -> PieceModel:
     ranks = np.unique([-model.get_score(at) for at in known], return_inverse=True)[1]
     hashes = SpanHasher(data)(offsets[ids], offsets[ids + 1])
     order = np.argsort(hashes)
-    return PieceModel(hashes[order], ids[order].astype(np.int32), ranks[order], byte_ids, data, offsets)
+    cells = np.searchsorted(hashes[order] >> CELL_SHIFT, np.arange(1 << 20, dtype=np.uint64)).astype(np.int32)
+    depth = int(np.bincount((hashes >> CELL_SHIFT).astype(np.int64)).max())
+    last = np.full(depth, 2**64 - 1, np.uint64)
+    return PieceModel(np.append(hashes[order], last), cells, depth, ids[order].astype(np.int32), ranks[order], byte_ids, data, offsets)
 
 
 def _find(model: PieceModel, hashes: np.ndarray) -> np.ndarray:
     """Where each hash stands among the pieces, or -1."""
-    at = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
-    return np.where(model.hashes[at] == hashes, at, -1)
+    at = model.cells[hashes >> CELL_SHIFT]
+    found = np.where(model.hashes[at] == hashes, at, -1)
+    for step in range(1, model.depth):
+        found = np.where(model.hashes[at + step] == hashes, at + step, found)
+    return found
 
 
 def merge_ranks(
@@ -165,7 +175,9 @@ def cut_stretches(
         changed = moved[left]
         start, owner, ranks = start[live], owner[live], ranks[live]
         if len(start):
-            near = np.unique(np.concatenate([changed, changed[changed > 0] - 1]))
+            near = np.zeros(len(start) + 1, bool)
+            near[changed] = near[changed - 1] = True
+            near = np.flatnonzero(near[:-1])
             ranks[near] = ranked(near)
     cuts, owners = (np.concatenate(parts) if done else np.zeros(0, np.int64) for parts in (list(zip(*done, strict=True)) or [(), ()]))
     order = np.lexsort((cuts, owners))

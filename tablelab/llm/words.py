@@ -47,12 +47,18 @@ def _byte_values(seed: int, fold_case: bool) -> np.ndarray:
     return mix(codes + np.uint64(0x632BE59BD9B4E019) * np.uint64(seed + 1))
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << bits
-    up, down = np.full(size, _BASE), np.full(size, _INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+class _Powers:
+    """Powers of the hash base and of its inverse, grown to the longest batch seen."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def upto(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) < size:
+            up, down = np.full(size, _BASE), np.full(size, _INVERSE)
+            up[0] = down[0] = 1
+            cls.up, cls.down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+        return cls.up, cls.down
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -86,7 +92,7 @@ class SpanHasher:
     """64-bit hashes of any byte spans of `data`, from one running sum over the bytes."""
 
     def __init__(self, data: np.ndarray, seed: int = 0, fold_case: bool = False):
-        up, self._down = _powers(max(16, int(len(data) + 1).bit_length()))
+        up, self._down = _Powers.upto(len(data) + (1 << 16))
         self._total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_byte_values(seed, fold_case)[data] * up[: len(data)], out=self._total[1:])
 

@@ -2,9 +2,10 @@
 
 Only suffixes at content-selected places are kept: every run of `length` words has one, where its smallest five-word
 hash stands, so equal passages keep equal suffixes. Suffixes whose first words no other document has are dropped. The
-rest are sorted by their words, and each is compared with its neighbours from other documents: the match is
+rest are sorted by their words, and each is compared with its nearest neighbours from other documents: the match is
 extended right along the suffix and left through the words before it. Long repeats are found at
-several places, and their matches join into one passage.
+several places, and their matches join into one passage. Only where three or more different passages cross at the same
+words can a match with a more distant neighbour be longer than those compared.
 
 Sorting splits ties by document, so a passage that stands in a third of all documents spreads over many tasks.
 """
@@ -23,6 +24,7 @@ from tablelab.llm.repeated_passages import gram_hashes_at, run_seeds
 from tablelab.llm.words import pieces, split_words
 
 LENGTH = 50
+NEIGHBOURS = 3
 
 _FOUND = pa.schema([("doc", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("other", pa.int64()), ("suffix", pa.binary())])
 _FOUND_DDL = "doc long, begin int, end int, other long, suffix binary"
@@ -73,7 +75,7 @@ def _compare(length: int):
     def matches(keys: np.ndarray, doc: np.ndarray, at: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, ...]:
         right = _common(keys[one, :length], keys[two, :length])
         left = _common(keys[one, length:], keys[two, length:])
-        long = right + left >= length
+        long = (right + left >= length) & (doc[one] != doc[two])
         one, two, right, left = one[long], two[long], right[long], left[long]
         return doc[one], at[one] - left, at[one] + right, doc[two]
 
@@ -92,17 +94,18 @@ def _compare(length: int):
             change = np.flatnonzero(doc[1:] != doc[:-1]) + 1
             bounds = np.concatenate([[0], change, [len(doc)]])
             group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            here = np.arange(len(doc))
-            after, before = bounds[group + 1], bounds[group] - 1
-            known = here[after < len(doc)]
-            fresh = here[(before >= 0)]
-            found = [matches(keys, doc, at, known, after[known]), matches(keys, doc, at, fresh, before[fresh])]
+            found = []
+            for step in range(1, NEIGHBOURS + 1):
+                after = np.flatnonzero(group + step < len(bounds) - 1)
+                before = np.flatnonzero(group >= step)
+                found.append(matches(keys, doc, at, after, bounds[group[after] + step]))
+                found.append(matches(keys, doc, at, before, bounds[group[before] - step + 1] - 1))
             columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0]), *(pa.array(x.astype(np.int32)) for x in columns[1:3]), pa.array(columns[3]), pa.nulls(len(columns[0]), pa.binary())],
                 schema=_FOUND,
             )
-            held = rows.slice(max(int(bounds[-2]) - 1, 0))
+            held = rows.slice(int(bounds[max(len(bounds) - 1 - NEIGHBOURS, 0)]))
         for edge in (first, last):
             if edge is not None:
                 at = edge.column(2)

@@ -123,14 +123,10 @@ def shared_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     count. Rows that repeat an id are one document with the smallest of their texts; rows without an id are left out. An empty
     table gives an empty result.
     """
-    texts = (
-        docs.where("doc_id IS NOT NULL")
-        .select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
-        .groupBy("doc")
-        .agg(F.min("text").alias("text"))
-    )
-    places = texts.mapInArrow(_suffix_places(length), "start long, doc long, at int")
-    starts = cut_lineage(places.groupBy("start").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("start"))
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    texts = rows.groupBy("doc").agg(F.min("text").alias("text"))
+    every, places = (table.mapInArrow(_suffix_places(length), "start long, doc long, at int") for table in (rows, texts))
+    starts = cut_lineage(every.groupBy("start").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("start"))
     listed = places.join(starts, "start").groupBy("doc").agg(F.collect_list("at").alias("places"))
     suffixes = texts.join(listed, "doc").select("doc", "text", "places").mapInArrow(_suffixes(length), "suffix binary, doc long, at int")
     order = ["suffix", "doc", "at"]

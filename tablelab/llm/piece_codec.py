@@ -28,8 +28,9 @@ from tablelab.llm.words import SpanHasher, mix, pieces, text_buffer
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 VARIANTS = 4
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 LONG = 64
+GROUP = 50_000
 NEVER = np.int64(1 << 62)
 CELL_SHIFT = np.uint64(44)
 
@@ -210,7 +211,12 @@ def encode_texts(model: PieceModel, texts: pa.Array, variants: np.ndarray, seed:
     codes, keys = pd.factorize(spans(begins, ends) ^ variant)
     first = np.empty(len(keys), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
-    cuts, owners = cut_stretches(model, data, spans, keys, begins[first], ends[first], dropout)
+    groups = [
+        cut_stretches(model, data, spans, keys[at : at + GROUP], begins[first[at : at + GROUP]], ends[first[at : at + GROUP]], dropout)
+        for at in range(0, len(keys), GROUP)
+    ]
+    cuts = np.concatenate([own for own, _ in groups])
+    owners = np.concatenate([own + at * GROUP for at, (_, own) in enumerate(groups)])
     last = np.append(owners[1:] != owners[:-1], True)
     ids, counts = _spell(model, data, spans, cuts, np.where(last, ends[first][owners], np.append(cuts[1:], 0)))
     sizes = np.bincount(owners, counts, len(keys)).astype(np.int64)
@@ -233,45 +239,63 @@ def decode_pieces(model: PieceModel, ids: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string(), mask=ids.is_null().to_numpy(zero_copy_only=False))
 
 
+def _encoder(model: PieceModel, text: int, seed: int, dropout: float):
+    """Append pieces to batches whose column at `text` is the text and whose last column is the variant, which is dropped."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", BATCH_BYTES):
+            column = batch.column(text)
+            spaced = pa.array([" " + value if value else "" for value in column.to_pylist()], pa.string())
+            found = encode_texts(model, spaced, batch.column(batch.num_columns - 1).to_numpy(), seed, dropout)
+            if column.null_count:
+                found = pa.ListArray.from_arrays(found.offsets, found.values, mask=column.is_null())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], found], names=[*batch.schema.names[:-1], "pieces"])
+
+    return run
+
+
+def _decoder(model: PieceModel, at: int, column: str):
+    """Append the texts that the pieces in the column at `at` spell."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 1000):
+                part = batch.slice(begin, 1000)
+                yield pa.RecordBatch.from_arrays([*part.columns, decode_pieces(model, part.column(at))], names=[*part.schema.names, column])
+
+    return run
+
+
+def _with_variants(docs: DataFrame) -> DataFrame:
+    """All columns but `pieces`, with `text` and each document's variant last."""
+    others = [name for name in docs.columns if name not in ("pieces", "text")]
+    return docs.select(*others, F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("__variant"))
+
+
 def encode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
     """Add `pieces`, the ids that spell `text`, to every row; a column of that name is replaced and all others stay.
 
     `doc_id` and `seed` choose one of a few variants of each word's pieces; `dropout` is the share of merges skipped, and 0 gives
     the model's own encoding. A null text has null pieces, an empty one none. An empty table gives an empty result.
     """
-    others = [name for name in docs.columns if name not in ("pieces", "text")]
-    texts = F.col("text").cast("string")
-    rows = docs.select(
-        *others,
-        texts.alias("text"),
-        F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("__variant"),
-    )
+    rows = _with_variants(docs)
     schema = rows.drop("__variant").withColumn("pieces", F.array().cast("array<int>")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text", BATCH_BYTES):
-            text = batch.column(len(others))
-            spaced = pa.array([" " + value if value else "" for value in text.to_pylist()], pa.string())
-            found = encode_texts(model, spaced, batch.column(len(others) + 1).to_numpy(), seed, dropout)
-            if text.null_count:
-                found = pa.array([None if value is None else own for value, own in zip(text.to_pylist(), found.to_pylist(), strict=True)], found.type)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(others) + 1], found], names=[*others, "text", "pieces"])
-
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(_encoder(model, len(rows.columns) - 2, seed, dropout), schema)
 
 
 def decode(docs: DataFrame, model: PieceModel, column: str = "decoded") -> DataFrame:
     """Add the text that `pieces` spell as `column`; null for null pieces."""
-    names = [name for name in docs.columns if name != column]
-    at = names.index("pieces")
+    rows = docs.drop(column)
+    return rows.mapInArrow(_decoder(model, rows.columns.index("pieces"), column), rows.withColumn(column, F.lit("").cast("string")).schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 1000):
-                part = batch.slice(begin, 1000)
-                yield pa.RecordBatch.from_arrays([*part.columns, decode_pieces(model, part.column(at))], names=[*names, column])
 
-    return docs.select(*names).mapInArrow(run, docs.select(*names).withColumn(column, F.lit("").cast("string")).schema)
+def encode_and_decode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+    """`encode`, then `decode` into `decoded`, in one pass over the texts."""
+    rows = _with_variants(docs.drop("decoded"))
+    text = len(rows.columns) - 2
+    encoder, decoder = _encoder(model, text, seed, dropout), _decoder(model, text + 1, "decoded")
+    schema = rows.drop("__variant").withColumns({"pieces": F.array().cast("array<int>"), "decoded": F.lit("").cast("string")}).schema
+    return rows.mapInArrow(lambda batches: decoder(encoder(batches)), schema)
 
 
 def default_model() -> PieceModel:
@@ -283,5 +307,5 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pieces of every text of `documents` with merge-dropout, and whether decoding them returns the text."""
     model = default_model()
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, model), model)
+    decoded = encode_and_decode(docs, model)
     return decoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))

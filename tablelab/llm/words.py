@@ -47,18 +47,21 @@ def _byte_values(seed: int, fold_case: bool) -> np.ndarray:
     return mix(codes + np.uint64(0x632BE59BD9B4E019) * np.uint64(seed + 1))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown to the longest batch seen."""
+_LOW, _BLOCK = 12, 1 << 18
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def upto(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < size:
-            up, down = np.full(size, _BASE), np.full(size, _INVERSE)
-            up[0] = down[0] = 1
-            cls.up, cls.down = np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
-        return cls.up, cls.down
+@lru_cache(maxsize=8)
+def _steps(base: int, step: int, count: int) -> np.ndarray:
+    """base ** (step * i) for i below `count`, modulo 2^64."""
+    powers = np.full(count, pow(int(base), step, 1 << 64), np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers, dtype=np.uint64)
+
+
+def _power(base: np.uint64, exponent: np.ndarray, highest: int) -> np.ndarray:
+    """Powers of `base` from two short tables."""
+    high = _steps(base, 1 << _LOW, 1 << (highest >> _LOW).bit_length())
+    return high[exponent >> _LOW] * _steps(base, 1, 1 << _LOW)[exponent & ((1 << _LOW) - 1)]
 
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -92,12 +95,18 @@ class SpanHasher:
     """64-bit hashes of any byte spans of `data`, from one running sum over the bytes."""
 
     def __init__(self, data: np.ndarray, seed: int = 0, fold_case: bool = False):
-        up, self._down = _Powers.upto(len(data) + (1 << 16))
+        values = _byte_values(seed, fold_case)
         self._total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_byte_values(seed, fold_case)[data] * up[: len(data)], out=self._total[1:])
+        within = _power(_BASE, np.arange(min(_BLOCK, len(data))), _BLOCK)
+        for begin in range(0, len(data), _BLOCK):
+            part = values[data[begin : begin + _BLOCK]] * within[: len(data) - begin]
+            part *= np.uint64(pow(int(_BASE), begin, 1 << 64))
+            part[:1] += self._total[begin : begin + 1]
+            np.cumsum(part, out=self._total[begin + 1 : begin + 1 + len(part)])
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self._total[end] - self._total[start]) * self._down[start] + (end - start).astype(np.uint64))
+        shift = _power(_INVERSE, start, len(self._total))
+        return mix((self._total[end] - self._total[start]) * shift + (end - start).astype(np.uint64))
 
 
 def split_words(column: pa.Array, seed: int = 0, fold_case: bool = False, breaks: bytes = WHITE_SPACE) -> Words:

@@ -134,8 +134,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     )
     key = ["size", "set_a", "set_b"]
     classes = signed.where("size > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min("id").alias("first"), F.first("bands").alias("bands"))
-    buckets = cut_lineage(classes.select(F.col("first").alias("id"), "size", F.explode("bands").alias("bucket")))
-    pivots = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    buckets = classes.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
+    pivots = cut_lineage(
+        buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").drop("last")
+    )
     pairs = cut_lineage(buckets.join(pivots, "bucket").where("id <> pivot").select("pivot", "id").distinct())
 
     wanted = pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
@@ -154,9 +156,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = cut_lineage(
         pairs.join(found, F.col("id") == F.col("node"), "left").select("pivot", "id", F.coalesce("component", "id").alias("component"))
     )
-    groups = apart.groupBy("pivot").agg(
-        F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high")
+    counted = apart.groupBy("pivot").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = cut_lineage(counted.where("low < high").select("pivot", "members"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     members = (
         apart.join(groups, "pivot")

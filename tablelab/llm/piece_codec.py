@@ -279,14 +279,14 @@ def encode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout: float = D
     the model's own encoding. A null text has null pieces, an empty one none. An empty table gives an empty result.
     """
     rows = _with_variants(docs)
-    schema = rows.drop("__variant").withColumn("pieces", F.array().cast("array<int>")).schema
+    schema = rows.drop("__variant").withColumn("pieces", F.lit(None).cast("array<int>")).schema
     return rows.mapInArrow(_encoder(model, len(rows.columns) - 2, seed, dropout), schema)
 
 
 def decode(docs: DataFrame, model: PieceModel, column: str = "decoded") -> DataFrame:
     """Add the text that `pieces` spell as `column`; null for null pieces."""
     rows = docs.drop(column)
-    return rows.mapInArrow(_decoder(model, rows.columns.index("pieces"), column), rows.withColumn(column, F.lit("").cast("string")).schema)
+    return rows.mapInArrow(_decoder(model, rows.columns.index("pieces"), column), rows.withColumn(column, F.lit(None).cast("string")).schema)
 
 
 def encode_and_decode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
@@ -294,7 +294,7 @@ def encode_and_decode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout
     rows = _with_variants(docs.drop("decoded"))
     text = len(rows.columns) - 2
     encoder, decoder = _encoder(model, text, seed, dropout), _decoder(model, text + 1, "decoded")
-    schema = rows.drop("__variant").withColumns({"pieces": F.array().cast("array<int>"), "decoded": F.lit("").cast("string")}).schema
+    schema = rows.drop("__variant").withColumns({"pieces": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("string")}).schema
     return rows.mapInArrow(lambda batches: decoder(encoder(batches)), schema)
 
 

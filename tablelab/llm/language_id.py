@@ -190,7 +190,8 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModels([], np.zeros(1, np.uint64), np.zeros((1, 0), np.float32), np.zeros((2, 0), np.float32), *np.zeros((3, 0)))
+        none = np.zeros((2, 1), np.float32)
+        return LanguageModels([UNKNOWN], np.zeros(1, np.uint64), none[:1], none, none[0], none[0] - np.inf, none[0])
     share = F.element_at(F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, sample_texts / size))), F.col("lang"))
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.withColumn("part", ticket / share).where("part < 1").persist()

@@ -61,7 +61,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.expr(f"filter(runs, (run, i) -> coalesce({same.format('+ 1')}, false) OR (i > 0 AND {same.format('- 1')}))"),
     ).withColumn("runs", F.sort_array(F.expr("transform(runs, run -> run & places)")))
     covered = "aggregate(transform(runs, (at, i) -> least(3L, coalesce(get(runs, i + 1), at + 3) - at)), 0L, (sum, x) -> sum + x)"
-    return repeated.withColumn("n_repeat_words", F.expr(covered)).drop("runs", "places")
+    counted = repeated.withColumn("n_repeat_words", F.expr(covered)).drop("runs", "places")
+    # A filter on a measure would be moved below these steps and repeat all of them for each use; a generated row stops it.
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return counted.select(*(name for name in counted.columns if name not in measures), F.inline(F.array(F.struct(*measures))))
 
 
 def host_line_losses(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:

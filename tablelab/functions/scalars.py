@@ -85,7 +85,7 @@ def parse_currency(c: ColumnOrName) -> Column:
 def age_bucket(age: ColumnOrName) -> Column:
     """Ten-year bucket index: ``min(trunc((age - 1) / 10), 10)``; null for null or negative age."""
     age = _col(age)
-    idx = F.least(((age - F.lit(1)) / F.lit(10)).cast("int"), F.lit(10))
+    idx = F.least((age - F.lit(1)) / F.lit(10), F.lit(10.0)).cast("int")
     return F.when(age >= 0, idx).cast("int")
 
 

@@ -24,7 +24,7 @@ def register_age_group(spark: SparkSession, name: str = "age_group", labels: Seq
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(age BIGINT) RETURNS STRING
         RETURN CASE WHEN age IS NULL OR age < 0 THEN NULL
-                    ELSE try_element_at(array({arr}), least(CAST((age - 1) / 10 AS INT), 10) + 1) END"""
+                    ELSE try_element_at(array({arr}), CAST(least((age - 1) / 10, 10) AS INT) + 1) END"""
     )
     return name
 

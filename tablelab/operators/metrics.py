@@ -45,10 +45,9 @@ def binary_cells(df: DataFrame, keys: Sequence[str], label: str = "label", predi
     """Per key: total, correct, wrong, tp, fp, tn, fn and the correct and wrong ratios."""
     y, p = _c(label), _c(prediction)
     cells = (
-        df.where(y.isNotNull())
-        .groupBy(*[_c(k) for k in keys])
+        df.groupBy(*[_c(k) for k in keys])
         .agg(
-            F.count(F.lit(1)).alias("total"),
+            F.count(y).alias("total"),
             F.count_if((y == 1) & (p == 1)).alias("tp"),
             F.count_if((y == 0) & (p == 1)).alias("fp"),
             F.count_if((y == 0) & (p == 0)).alias("tn"),
@@ -116,7 +115,7 @@ def roc_area_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     above = F.col("cum_pos") - F.col("pos")
     return table.groupBy(*keys).agg(
         F.sum(F.col("neg") * (above + F.col("pos") / 2.0)).alias("_u"), F.first("P").alias("P"), F.first("N").alias("N")
-    ).select(*keys, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / (F.col("P") * F.col("N"))).alias("area"))
+    ).select(*keys, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_u") / F.col("P") / F.col("N")).alias("area"))
 
 
 def pr_area_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -127,11 +126,11 @@ def pr_area_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
-    recall = tp / F.col("P")
-    prev_recall = prev_tp / F.col("P")
-    precision = tp / (tp + fp)
+    recall = F.try_divide(tp, F.col("P"))
+    prev_recall = F.try_divide(prev_tp, F.col("P"))
+    precision = F.try_divide(tp, tp + fp)
     prev_precision = F.when(prev_tp + prev_fp > 0, prev_tp / (prev_tp + prev_fp)).otherwise(precision)
-    return table.where(F.col("P") > 0).groupBy(*keys).agg(
+    return table.groupBy(*keys).agg(
         F.sum((recall - prev_recall) * (precision + prev_precision) / 2.0).alias("area")
     )
 

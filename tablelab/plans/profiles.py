@@ -80,7 +80,7 @@ def age_histogram_job(spark: SparkSession, base_dir: str, gender: str = "male",
         args={"g": gender},
     ).write.mode("overwrite").parquet(f"{out_dir}/eye_colours")
     return spark.sql(
-        """SELECT CASE WHEN age >= 0 THEN least(CAST((age - 1) / 10 AS INT), 10) END AS bucket,
+        """SELECT CASE WHEN age >= 0 THEN CAST(least((age - 1) / 10, 10) AS INT) END AS bucket,
                   age_group(age) AS age_group, count(1) AS total
            FROM profiles WHERE gender = :g
            GROUP BY 1, 2 ORDER BY bucket NULLS LAST""",

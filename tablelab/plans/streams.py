@@ -10,13 +10,12 @@ from tablelab.streaming.upsert import CURATED_COLUMNS
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``<base_dir>/<name>.parquet`` (and any later files with that name)."""
+    """A file stream over ``<base_dir>/<name>.parquet`` (one file or a folder of part files)."""
     schema = spark.read.parquet(table_path(base_dir, name)).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(base_dir)
+        .parquet(f"{base_dir}/{name}.parque[t]")
     )
 
 

@@ -66,7 +66,7 @@ def read_csv_headerless(
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line, in column ``value``, without the line break."""
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -77,7 +77,7 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     the rest of the record is still read. A line that is not one JSON object
     gives nulls everywhere and its text in ``corrupt``.
     """
-    parsed = parse_json_objects(spark.read.text(path), "value")
+    parsed = parse_json_objects(read_text_lines(spark, path), "value")
     valid = F.col("_valid")
     v = F.col("_v")
     return parsed.select(

@@ -120,13 +120,14 @@ def parse_json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     Also adds ``_age``: the ``age`` field as BIGINT when it is a JSON number
     without a fraction, else null.
     """
-    line = F.col(line_col)
-    v = F.try_parse_json(line)
-    with_v = lines.withColumn("_v", v)
+    # Inside a list that ends in a mark, text or a second object after the first one shifts the mark or fails to parse.
+    marked = lines.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end"]'))))
+    alone = (F.try_variant_get("_list", "$[1]", "string") == "end") & F.try_variant_get("_list", "$[2]", "variant").isNull()
+    with_v = marked.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
     age_v = F.try_variant_get(F.col("_v"), "$.age", "variant")
     return with_v.select(
         "*",
-        (F.col("_v").isNotNull() & line.rlike(r"^\s*\{")).alias("_valid"),
+        (F.col("_v").isNotNull() & F.col(line_col).rlike(r"^\s*\{")).alias("_valid"),
         F.when(F.schema_of_variant(age_v) == "BIGINT", F.try_variant_get(F.col("_v"), "$.age", "bigint")).alias("_age"),
     )
 

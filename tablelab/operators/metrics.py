@@ -203,7 +203,7 @@ def binned_roc_area(
         F.sum(F.col("neg") * (F.col("above") + F.col("pos") / 2.0)).alias("_u"),
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
-    ).where((F.col("P") > 0) & (F.col("N") > 0)).select(*keys, (F.col("_u") / (F.col("P") * F.col("N"))).alias("area"))
+    ).where((F.col("P") > 0) & (F.col("N") > 0)).select(*keys, (F.col("_u") / F.col("P") / F.col("N")).alias("area"))
 
 
 def per_class_metrics(counts: DataFrame, keys: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:

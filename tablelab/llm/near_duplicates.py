@@ -30,6 +30,7 @@ SHINGLE_WORDS = 5
 BAND_ROWS = 5
 MISS_RATE = 1e-5
 BLOCK = 256
+FILTER_SLOTS = 1 << 25
 
 
 def bands_needed(percent: int, rows: int = BAND_ROWS, miss: float = MISS_RATE) -> int:
@@ -118,6 +119,21 @@ def _block_links(percent: int):
     return run
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose `id` may be in `wanted`: all that are, and few others while `wanted` is far below FILTER_SLOTS.
+
+    The ids are marked in bitmaps of 4 MB in all, whatever their number, so that they can be broadcast.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_SLOTS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("marks")
+    )
+    at = F.bitmap_bit_position(slot).cast("int")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, at % 8) == 1
+    return rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("part")).where(marked).select(*rows.columns)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by `percent` or more of their union, directly or through others.
 
@@ -142,7 +158,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
     sets = cut_lineage(
-        texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>")
+        _likely(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>")
     )
     left = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))

@@ -16,25 +16,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of distinct values a column may have to be one-hot encoded;
-# category labels are held by the driver and vectors grow with them.
-MAX_CATEGORIES = 1_000_000
-
+from tablelab.context import cut_lineage
+from tablelab.operators.ordering import running_totals
+from tablelab.operators.profiling import value_frequencies
 
 def _c(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
-def check_cardinality(df: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES) -> None:
-    """Fail clearly when a column has too many distinct values to encode (HLL estimate)."""
-    if not columns:
-        return
-    row = df.agg(*[F.approx_count_distinct(_c(c), 0.05).alias(f"d{i}") for i, c in enumerate(columns)]).first()
-    over = [(c, row[f"d{i}"]) for i, c in enumerate(columns) if row[f"d{i}"] > limit]
-    if over:
-        raise ValueError(f"too many categories to encode (limit {limit}): {over}")
-
-
 def category_indexer(columns: Sequence[str], suffix: str = "_index") -> StringIndexer:
     """One multi-column indexer: frequency order, ties by text, null/unseen -> k."""
     return StringIndexer(
@@ -55,11 +44,39 @@ def one_hot_encoder(columns: Sequence[str], index_suffix: str = "_index", suffix
     )
 
 
-def fit_category_indexer(train: DataFrame, columns: Sequence[str], limit: int = MAX_CATEGORIES):
-    check_cardinality(train, columns, limit)
+def fit_category_indexer(train: DataFrame, columns: Sequence[str]):
     return category_indexer(columns).fit(train)
 
 
+def index_categories(rows: DataFrame, train: DataFrame, columns: Sequence[str], suffix: str = "_index") -> DataFrame:
+    """Number categories as :func:`category_indexer` does, for columns whose values grow with the data.
+
+    The values and their numbers stay in a distributed table that is joined to ``rows``; the driver learns
+    only how many there are.
+    """
+    counts = value_frequencies(train, columns).where(F.col("value").isNotNull())
+    codes = cut_lineage(
+        running_totals(
+            counts,
+            ["column_name"],
+            order=[F.col("rows").desc(), F.col("value")],
+            coarse=F.struct(-F.col("rows"), F.substring("value", 1, 4)),
+            row_number="place",
+        )
+    )
+    sizes = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    for c in columns:
+        size = sizes.get(c, 0)
+        own = codes.where(F.col("column_name") == c).select(F.col("value").alias("_value"), (F.col("place") - 1.0).alias("_code"))
+        known = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        rows = (
+            rows.join(own, _c(c).cast("string") == F.col("_value"), "left")
+            .withColumn(f"{c}{suffix}", F.coalesce("_code", F.lit(float(size))).alias(f"{c}{suffix}", metadata=known))
+            .drop("_value", "_code")
+        )
+    return rows
+
+
 def encoding_pipeline(categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> Pipeline:
     """Index and one-hot the categorical columns, then assemble numeric columns followed by the vectors.
 
@@ -76,13 +93,18 @@ def encoding_pipeline(categorical: Sequence[str], numeric: Sequence[str], output
     return Pipeline(stages=stages)
 
 
-def fit_encoding(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], output: str = "features",
-                 limit: int = MAX_CATEGORIES) -> PipelineModel:
+def fit_encoding(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> PipelineModel:
     """Fit :func:`encoding_pipeline` on training rows only."""
-    check_cardinality(train, categorical, limit)
     return encoding_pipeline(categorical, numeric, output).fit(train)
 
 
+def one_hot_features(indexed: DataFrame, categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> DataFrame:
+    """Numeric columns followed by the one-hot vectors of columns that :func:`index_categories` numbered."""
+    inputs = list(numeric) + [f"{c}_vec" for c in categorical]
+    assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="skip")
+    return Pipeline(stages=[one_hot_encoder(categorical), assembler]).fit(indexed).transform(indexed)
+
+
 def as_array(vec: str) -> Column:
     """A vector column as ARRAY<DOUBLE>."""
     return vector_to_array(_c(vec), "float64")

@@ -37,8 +37,25 @@ def confusion_counts(df: DataFrame, keys: Sequence[str], label: str = "label", p
 
 
 def confusion_matrix(counts: DataFrame, keys: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Labels down, predictions across, from confusion counts (few classes assumed)."""
-    return counts.groupBy(*keys, label).pivot(prediction).agg(F.sum("rows")).na.fill(0)
+    """Labels down, predictions across, from confusion counts: one row per key and class.
+
+    ``predictions`` lists the key's classes in ascending order (NaN last), which are all values seen as a
+    label or as a prediction; ``rows`` has the count for each of them.
+    """
+    keys = list(keys)
+    seen = counts.select(*keys, F.explode(F.array(_c(label), _c(prediction))).alias("class"))
+    classes = seen.groupBy(*keys).agg(F.array_sort(F.collect_set("class")).alias("predictions"))
+    lines = classes.select(*keys, "predictions", F.explode("predictions").alias(label))
+    cells = lines.select(*keys, "predictions", label, F.posexplode("predictions").alias("_place", prediction))
+    return (
+        cells.join(counts, [*keys, label, prediction], "left")
+        .groupBy(*keys, label)
+        .agg(
+            F.first("predictions").alias("predictions"),
+            F.array_sort(F.collect_list(F.struct("_place", F.coalesce("rows", F.lit(0)).alias("rows")))).alias("_cells"),
+        )
+        .select(*keys, label, "predictions", F.col("_cells.rows").alias("rows"))
+    )
 
 
 def binary_cells(df: DataFrame, keys: Sequence[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -77,33 +94,31 @@ def threshold_table(
     Columns: keys, ``threshold``, ``pos``/``neg`` (rows at this score),
     ``cum_pos``/``cum_neg`` (rows with score >= threshold), ``idx`` (1 for the
     highest score), and the key totals ``P``/``N``. Rows with null label or
-    score are excluded; label 1 is positive and label 0 negative. With
+    score are excluded; a key with no other rows has one row with a null
+    threshold. Label 1 is positive and label 0 negative. With
     ``materialize`` (the default) the per-score counts are checkpointed,
     which runs one job when the table is defined.
     """
     y, s = _c(label), _c(score)
-    base = df.where(y.isNotNull() & s.isNotNull())
-    per_score = base.groupBy(*[_c(k) for k in keys], s.alias("threshold")).agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")
+    usable = y.isNotNull() & s.isNotNull()
+    per_score = df.groupBy(*[_c(k) for k in keys], F.when(usable, s).alias("threshold")).agg(
+        F.count_if(usable & (y == 1)).alias("pos"), F.count_if(usable & (y == 0)).alias("neg")
     )
     if materialize:
         # The per-score table feeds three branches; writing it once to the
         # checkpoint folder keeps the scored rows from being scanned again.
-        # A checkpoint is not coalesced adaptively, so cap its partitions at
-        # the cluster's parallelism (no shuffle).
-        cores = per_score.sparkSession.sparkContext.defaultParallelism
-        per_score = cut_lineage(per_score.coalesce(cores))
+        per_score = cut_lineage(per_score)
     totals = per_score.groupBy(*[_c(k) for k in keys]).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     coarse = F.floor(-F.col("threshold") * F.lit(ranges))
     running = running_totals(
-        per_score,
+        per_score.where(F.col("threshold").isNotNull()),
         keys,
         order=[F.col("threshold").desc()],
         coarse=coarse,
         sums={"cum_pos": F.col("pos"), "cum_neg": F.col("neg")},
         row_number="idx",
     )
-    return running.join(totals, list(keys))
+    return totals.join(running, list(keys), "left")
 
 
 def roc_area_from_table(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -141,7 +156,9 @@ def f1_by_threshold(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     fn = F.col("P") - tp
     denom = 2 * tp + fp + fn
     f1 = F.when(denom > 0, (2 * tp).cast("double") / denom).otherwise(F.lit(0.0))
-    return table.select(*keys, "threshold", f1.alias("f1"), "cum_pos", "cum_neg", "P", "N")
+    return table.where(F.col("threshold").isNotNull()).select(
+        *keys, "threshold", f1.alias("f1"), "cum_pos", "cum_neg", "P", "N"
+    )
 
 
 def best_threshold(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -184,18 +201,20 @@ def roc_curve(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def binned_roc_area(
     df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", bins: int = 1000
 ) -> DataFrame:
-    """ROC area per key with scores grouped into at most ``bins`` equal-width bins of [0, 1].
+    """ROC area per key with scores grouped into at most ``bins`` equal-width bins of the key's own score range.
 
     One aggregation shrinks any run to at most ``bins`` rows per key; the
     ordering then touches only that small table. Scores in one bin count as
     ties, so the error is bounded by the mass that shares a bin.
     """
     y, s = _c(label), _c(score)
-    b = F.least(F.greatest(F.floor(s * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    usable = df.where(y.isNotNull() & s.isNotNull()).select(*[_c(k) for k in keys], s.alias("s"), y.alias("y"))
+    spans = usable.groupBy(*keys).agg(F.min("s").alias("low"), F.max("s").alias("high"))
+    place = F.coalesce(F.try_divide(F.col("s") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
     per_bin = (
-        df.where(y.isNotNull() & s.isNotNull())
-        .groupBy(*[_c(k) for k in keys], b.alias("bin"))
-        .agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+        usable.join(spans, list(keys))
+        .groupBy(*keys, F.least(F.floor(place * bins), F.lit(bins - 1)).cast("int").alias("bin"))
+        .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
     )
     w = Window.partitionBy(*keys).orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = per_bin.withColumn("above", F.coalesce(F.sum("pos").over(w), F.lit(0)))
@@ -215,17 +234,20 @@ def per_class_metrics(counts: DataFrame, keys: Sequence[str], label: str = "labe
     has that label.
     """
     keys = list(keys)
-    as_true = counts.groupBy(*keys, F.col(label).alias("class")).agg(F.sum("rows").alias("n_true"))
-    as_pred = counts.groupBy(*keys, F.col(prediction).alias("class")).agg(F.sum("rows").alias("n_pred"))
-    hits = counts.where(F.col(label) == F.col(prediction)).groupBy(*keys, F.col(label).alias("class")).agg(
-        F.sum("rows").alias("tp")
+    true, predicted, rows = F.col(label), F.col(prediction), F.col("rows")
+    hit = F.when(true == predicted, rows).otherwise(0)
+    none = F.lit(0).cast("bigint")
+    sides = counts.select(
+        *keys,
+        F.inline(
+            F.array(
+                F.struct(true.alias("class"), rows.alias("n_true"), none.alias("n_pred"), hit.cast("bigint").alias("tp")),
+                F.struct(predicted.alias("class"), none.alias("n_true"), rows.alias("n_pred"), none.alias("tp")),
+            )
+        ),
     )
-    totals = counts.groupBy(*keys).agg(F.sum("rows").alias("_N"))
-    classes = as_true.join(as_pred, keys + ["class"], "full").join(hits, keys + ["class"], "left").join(totals, keys)
-    n_true = F.coalesce(F.col("n_true"), F.lit(0)).cast("bigint")
-    n_pred = F.coalesce(F.col("n_pred"), F.lit(0)).cast("bigint")
-    tp = F.coalesce(F.col("tp"), F.lit(0)).cast("bigint")
-    t = classes.select(*keys, "class", n_true.alias("n_true"), n_pred.alias("n_pred"), tp.alias("tp"), "_N")
+    classes = sides.groupBy(*keys, "class").agg(*[F.sum(c).alias(c) for c in ("n_true", "n_pred", "tp")])
+    t = classes.withColumn("_N", F.sum("n_true").over(Window.partitionBy(*keys)))
     precision = F.when(F.col("n_pred") > 0, F.col("tp") / F.col("n_pred")).otherwise(F.lit(0.0))
     recall = F.when(F.col("n_true") > 0, F.col("tp") / F.col("n_true"))
     t = t.withColumn("precision", precision).withColumn("recall", recall)

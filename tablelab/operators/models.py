@@ -1,8 +1,7 @@
 """Classifiers and clustering with ``pyspark.ml``.
 
 Each ``fit_*`` function trains on a DataFrame with ``features`` (vector) and
-``label`` (double) columns and returns the fitted model; ``score`` adds the
-prediction and the class probabilities. The defaults are the settings of the
+``label`` (double) columns and returns the fitted model. The defaults are the settings of the
 original programs; settings they left alone keep Spark's defaults. Seeds are
 always passed, so the same data and partitioning give the same model.
 """
@@ -26,27 +25,23 @@ from pyspark.storagelevel import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TASKS = ("binary", "multiclass")
-
-
-def check_task(task: str) -> str:
-    if task not in TASKS:
-        raise ValueError(f"task must be one of {TASKS}, got {task!r}")
-    return task
+LEAST_PARTITIONS = 8
+PARTITION_ROWS = 250_000
+UNTIL_STILL = 2**31 - 1
 
 
 def training_frame(df: DataFrame) -> DataFrame:
-    """Persist a training table for an iterative fit, spreading it first if it is under-partitioned.
+    """Persist a training table for an iterative fit, in an order that the rows alone decide.
 
     Iterative fits read their input once per iteration. Persisting (memory,
-    spilling to disk) avoids re-reading and re-parsing the source each time;
-    a table with fewer partitions than the cluster has cores is first spread
-    over all cores, so every iteration runs in parallel.
+    spilling to disk) avoids re-reading and re-parsing the source each time.
+    Seeded fits sample by partition and position, so rows are dealt out and
+    sorted by their hash, into a number of partitions that follows from the
+    number of rows: the same rows give the same model on any cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    partitions = LEAST_PARTITIONS + df.count() // PARTITION_ROWS
+    return df.repartition(partitions, row).sortWithinPartitions(row).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_persisted(estimator, train: DataFrame):
@@ -103,9 +98,9 @@ def one_vs_rest(reg_param: float = 0.01) -> OneVsRest:
 def kmeans(k: int = 10, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
     """k-means with squared Euclidean distance (Spark's default stopping rule).
 
-    ``tol=0`` with a larger ``max_iter`` iterates until the centres stop
-    moving, so every centre is the mean of its rows and every row sits at
-    its nearest centre.
+    ``max_iter=UNTIL_STILL`` with a tiny ``tol`` iterates until the centres
+    stop moving, so every centre is the mean of its rows and every row sits
+    at its nearest centre.
     """
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, predictionCol="cluster")
 

@@ -153,46 +153,51 @@ PROFILE_ROWS = ["count", "mean", "stddev", "min", "25%", "50%", "75%", "max", "c
 
 
 def profile_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Eleven-row profile with a ``summary`` label and one DOUBLE column per input column.
+    """Eleven-row profile with a ``summary`` label and one column per input column.
 
     Rows: count, mean, stddev, min, exact quartiles, max, distinct count,
-    variance and null count. One aggregate gives the moments, extremes and
-    null counts; distinct counts and the two quantile passes are the other
-    scans. The transposition works on the small per-column results.
+    variance and null count. Numeric columns hold doubles. Text columns hold
+    text: the counts as digits, min and max in code-point order, and null for
+    the rest. One aggregate gives the moments, extremes and null counts;
+    distinct counts and the two quantile passes are the other scans. The
+    transposition works on the small per-column results.
     """
     cols = list(columns or df.columns)
+    numeric = [c for c in numeric_columns(df) if c in cols]
     aggs = []
     for i, c in enumerate(cols):
-        x = _c(c).cast("double")
+        x = _c(c).cast("double") if c in numeric else _c(c)
+        moments = {"mean": F.avg, "stddev": F.stddev_samp, "variance": F.var_samp}
         aggs += [
             F.count(x).alias(f"count_{i}"),
-            F.avg(x).alias(f"mean_{i}"),
-            F.stddev_samp(x).alias(f"stddev_{i}"),
             F.min(x).alias(f"min_{i}"),
             F.max(x).alias(f"max_{i}"),
-            F.var_samp(x).alias(f"variance_{i}"),
             F.count_if(_c(c).isNull()).alias(f"null_count_{i}"),
+            *[(f(x) if c in numeric else F.lit(None)).alias(f"{name}_{i}") for name, f in moments.items()],
         ]
-    fields = {f: "double" for f in ("count", "mean", "stddev", "min", "max", "variance", "null_count")}
-    basic = _stack(df.agg(*aggs), cols, fields)
-    q = exact_quantiles(df, cols).select(
-        "column_name", F.col("`p0.25`").alias("q25"), F.col("`p0.5`").alias("median"), F.col("`p0.75`").alias("q75")
-    )
-    long = basic.join(q, "column_name", "left").join(distinct_counts(df, cols), "column_name")
+    # Values of both kinds travel as text, which keeps every digit of a double.
+    fields = {f: "string" for f in ("count", "mean", "stddev", "min", "max", "variance", "null_count")}
+    long = _stack(df.agg(*aggs), cols, fields).join(distinct_counts(df, cols), "column_name")
+    quartiles = {"q25": "p0.25", "median": "p0.5", "q75": "p0.75"}
+    if numeric:
+        q = exact_quantiles(df, numeric).select("column_name", *[_c(p).alias(name) for name, p in quartiles.items()])
+        long = long.join(q, "column_name", "left")
+    else:
+        long = long.select("*", *[F.lit(None).alias(name) for name in quartiles])
     sources = ["count", "mean", "stddev", "min", "q25", "median", "q75", "max", "distinct_count", "variance", "null_count"]
     cells = long.select(
         "column_name",
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(label).alias("summary"), F.lit(pos).alias("pos"), F.col(src).cast("double").alias("value"))
-                    for pos, (label, src) in enumerate(zip(PROFILE_ROWS, sources))
+                    F.struct(F.lit(label).alias("summary"), F.lit(pos).alias("pos"), F.col(src).cast("string").alias("value"))
+                    for pos, (label, src) in enumerate(zip(PROFILE_ROWS, sources, strict=True))
                 ]
             )
         ),
     )
     wide = cells.groupBy("summary", "pos").pivot("column_name", cols).agg(F.first("value"))
-    return wide.orderBy("pos").select("summary", *[_c(c) for c in cols])
+    return wide.orderBy("pos").select("summary", *[(_c(c).cast("double") if c in numeric else _c(c)).alias(c) for c in cols])
 
 
 def group_count(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.context import read_table, scratch_path
-from tablelab.functions.scalars import age_bucket, age_group_label, clean_text
+from tablelab.functions.scalars import age_bucket, age_group_label, clean_text, parse_currency
 from tablelab.functions.sql import register_age_group, register_size_for_type
-from tablelab.operators.ordering import running_totals
-from tablelab.sources.records import parse_profiles
+from tablelab.sources.records import json_object_fields, parse_profiles
 from tablelab.sources.views import register_view
 
 TABLE = "profile_json"
+FEED = "profile_feed"
 
 
 def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,11 +27,9 @@ def _histogram(rows: DataFrame) -> DataFrame:
 def active_age_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active profiles per ten-year age bucket, with ``ord`` by bucket, null bucket last."""
     h = _histogram(profiles(spark, base_dir).where("is_active"))
-    ordered = running_totals(
-        h, [], order=[F.col("bucket").asc_nulls_last()], coarse=F.coalesce(F.col("bucket"), F.lit(1 << 30)),
-        row_number="ord",
-    )
-    return ordered.select("bucket", "age_group", "total", "ord")
+    # At most twelve buckets are numbered here.
+    place = F.row_number().over(Window.orderBy(F.col("bucket").asc_nulls_last()))
+    return h.select("bucket", "age_group", "total", place.alias("ord"))
 
 
 def eye_colour_counts(spark: SparkSession, base_dir: str, gender: str = "male") -> DataFrame:
@@ -45,6 +43,49 @@ def cleaned_about(spark: SparkSession, base_dir: str) -> DataFrame:
     return p.select("_id", "about", clean_text("about").alias("about_cleaned"))
 
 
+def unreadable_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered lines that are not one JSON object, unchanged, with their line number."""
+    feed = read_table(spark, base_dir, FEED)
+    return feed.where(json_object_fields("line").isNull()).select("line_number", "line")
+
+
+def curation_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest version of each delivered profile, typed and cleaned, written to ``out_dir/profiles`` and read back.
+
+    A profile is taken wholly from its usable line with the highest number, so
+    the result does not depend on the order of the lines. Unusable lines (not
+    one JSON object, or without a text ``_id``) go to ``out_dir/quarantine``.
+    """
+    out_dir = out_dir or scratch_path(spark, "profile_curation")
+    names = ["_id", "age", "gender", "balance", "about"]
+    fields = read_table(spark, base_dir, FEED).select("line_number", "line", json_object_fields("line", names).alias("fields"))
+
+    def text(name: str) -> Column:
+        value = F.col("fields")[name]
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    age = F.col("fields.age")
+    typed = fields.select(
+        "line_number",
+        "line",
+        text("_id").alias("_id"),
+        F.struct(
+            "line_number",
+            F.when(F.schema_of_variant(age) == "BIGINT", F.try_variant_get(age, "$", "bigint")).alias("age"),
+            text("gender").alias("gender"),
+            text("balance").alias("balance"),
+            text("about").alias("about"),
+        ).alias("version"),
+    )
+    typed.where("_id IS NULL").select("line_number", "line").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    latest = typed.where("_id IS NOT NULL").groupBy("_id").agg(F.max_by("version", "line_number").alias("v"))
+    latest.select(
+        "_id", "v.line_number", "v.age", "v.gender", parse_currency(F.col("v.balance")).alias("balance"),
+        clean_text(F.col("v.about")).alias("about_cleaned"),
+    ).write.mode("overwrite").parquet(f"{out_dir}/profiles")
+    return spark.read.parquet(f"{out_dir}/profiles")
+
+
 def age_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
     p = profiles(spark, base_dir)
     b = age_bucket("age")

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.context import read_table, scratch_path
 from tablelab.functions.scalars import epoch_millis, relative_weekday, weekday_index
 from tablelab.operators import chart_data, profiling
-from tablelab.operators.ordering import running_totals
 from tablelab.sources.records import parse_quotes
 from tablelab.sources.views import register_view, select_where_equal
-from tablelab.streaming.upsert import CURATED_COLUMNS, curate, merge_into
+from tablelab.streaming.upsert import curate, curated_table, merge_into
 
 TABLE = "stock_quotes"
 
@@ -92,8 +91,9 @@ def series_job(spark: SparkSession, base_dir: str, tickers: Sequence[str] | None
     latest = q.groupBy("stock", F.col("parsed_date").alias("date")).agg(
         F.max(F.struct("received_at", "close_value")).alias("m")
     ).select("stock", "date", F.col("m.close_value").alias("close"))
-    numbered = running_totals(latest, ["stock"], order=[F.col("date")], coarse=F.trunc("date", "month"), row_number="seq")
-    return numbered.select("stock", "date", epoch_millis("date").alias("epoch_ms"), "close", "seq")
+    # A ticker has one row per date here, so its whole series is small enough for one window.
+    seq = F.row_number().over(Window.partitionBy("stock").orderBy("date"))
+    return latest.select("stock", "date", epoch_millis("date").alias("epoch_ms"), "close", seq.alias("seq"))
 
 
 def curated_quotes(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def curated_quotes(spark: SparkSession, base_dir: str, table_dir: str | None = N
     """
     table_dir = table_dir or scratch_path(spark, "curated_quotes")
     merge_into(spark, curate(quotes(spark, base_dir)), table_dir, batch_id=0)
-    return spark.read.parquet(f"{table_dir}/table").select(*CURATED_COLUMNS)
+    return curated_table(spark, table_dir)
 
 
 # Reference SQL (DuckDB dialect) stating what the queries above return, with

@@ -130,6 +130,11 @@ def outlet_size_fill(spark: SparkSession, base_dir: str, mapping=OUTLET_SIZE_BY_
     return df.select("Outlet_Identifier", "Outlet_Type", "Outlet_Size", "Outlet_Size1")
 
 
+def whole_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eleven-row profile of the training extract, text columns included."""
+    return profiling.profile_table(train(spark, base_dir))
+
+
 def category_indices(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["Item_Fat_Content", "Item_Type", "Outlet_Size"]
     model = feat.fit_category_indexer(train(spark, base_dir), cols)
@@ -171,9 +176,9 @@ def sales_clusters(spark: SparkSession, base_dir: str, k: int = 10, seed: int =
     df = train(spark, base_dir)
     assembler = feat.assemble(["Item_Visibility", "Item_MRP", "Item_Outlet_Sales"])
     data = assembler.transform(df)
-    model = models.fit_persisted(models.kmeans(k=k, seed=seed, max_iter=200, tol=0.0), data)
+    model = models.fit_persisted(models.kmeans(k=k, seed=seed, max_iter=models.UNTIL_STILL, tol=1e-6), data)
     assigned = model.transform(data)
-    centres = models.cluster_means(assigned)
+    centres = models.cluster_centres(model, spark)
     return assigned.join(F.broadcast(centres), "cluster").select(
         "Item_Identifier", "Outlet_Identifier", F.col("cluster").cast("int").alias("cluster"), "centre"
     )
@@ -182,9 +187,9 @@ def sales_clusters(spark: SparkSession, base_dir: str, k: int = 10, seed: int =
 def fit_cluster_scoring_model(train_df: DataFrame, k: int = 10, seed: int = 1) -> PipelineModel:
     """Encoding plus k-means, fitted on training rows only."""
     numeric = ["Item_Visibility", "Item_MRP", "Outlet_Establishment_Year"]
-    feat.check_cardinality(train_df, ENCODED)
-    stages = feat.encoding_pipeline(ENCODED, numeric).getStages() + [models.kmeans(k=k, seed=seed)]
-    return models.fit_persisted(Pipeline(stages=stages), train_df)
+    encoding = feat.fit_encoding(train_df, ENCODED, numeric)
+    clusters = models.fit_persisted(models.kmeans(k=k, seed=seed), encoding.transform(train_df).select("features"))
+    return PipelineModel(stages=[*encoding.stages, clusters])
 
 
 def cluster_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,24 +211,26 @@ def segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out_dir = out_dir or scratch_path(spark, "retail_segmentation")
     raw = train(spark, base_dir)
     profiling.shape(raw).write.mode("overwrite").parquet(f"{out_dir}/shape")
-    profiling.profile_table(raw, NUMERIC).write.mode("overwrite").parquet(f"{out_dir}/profile")
-    filled, report = imputation.fill_mean(raw, "Item_Weight", "_weight")
+    profiling.profile_table(raw).write.mode("overwrite").parquet(f"{out_dir}/profile")
+    # The split reads the raw columns, so that no other row can move a row to the other side.
+    split = feat.split_column([F.col(f"`{c}`") for c in raw.columns], (0.7, 0.3), SEGMENT_SEED)
+    filled, report = imputation.fill_mean(raw.withColumn("_split", split), "Item_Weight", "_weight")
     report.write.mode("overwrite").parquet(f"{out_dir}/fill_report")
     cleaned = filled.withColumn("Item_Weight", F.col("_weight")).drop("_weight")
     cleaned = imputation.fill_from_lookup(cleaned, "Outlet_Size", "Outlet_Type", OUTLET_SIZE_BY_TYPE, "Outlet_Size1")
-    split_keys = [F.col(f"`{c}`") for c in raw.columns]
-    tagged = cleaned.withColumn("_split", feat.split_column(split_keys, (0.7, 0.3), SEGMENT_SEED))
-    training = tagged.where(F.col("_split") == "train").drop("_split")
-    training = models.training_frame(training)
-    encoding = feat.fit_encoding(training, SEGMENT_CATEGORICAL, SEGMENT_NUMERIC)
-    encoded = encoding.transform(training)
-    clusters = models.fit_persisted(models.kmeans(k=k, seed=1), encoded).transform(encoded)
+    training = cleaned.where(F.col("_split") == "train").drop("_split")
+    indexed = feat.index_categories(training, training, SEGMENT_CATEGORICAL)
+    encoded = feat.one_hot_features(indexed, SEGMENT_CATEGORICAL, SEGMENT_NUMERIC)
+    encoded = models.training_frame(encoded.select(
+        "Item_Identifier", "Outlet_Identifier", "Item_Weight", "Outlet_Size1", "Item_Outlet_Sales", "features"
+    ))
+    clusters = models.kmeans(k=k, seed=1).fit(encoded).transform(encoded)
     assigned = clusters.select(
         "Item_Identifier", "Outlet_Identifier", "Item_Weight", "Outlet_Size1", "Item_Outlet_Sales",
         F.col("cluster").cast("int").alias("cluster"),
     )
     assigned.write.mode("overwrite").parquet(f"{out_dir}/assignments")
-    training.unpersist()
+    encoded.unpersist()
     result = spark.read.parquet(f"{out_dir}/assignments")
     selection.rows_per_group(
         result, ["cluster"], 4, [F.col("Item_Identifier"), F.col("Outlet_Identifier")], result.columns

@@ -30,6 +30,11 @@ def confusion(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.confusion_counts(scored(spark, base_dir), RUN)
 
 
+def confusion_matrices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The confusion matrix of every run, one row per true class."""
+    return metrics.confusion_matrix(confusion(spark, base_dir), RUN)
+
+
 def binary_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.binary_cells(_binary(spark, base_dir), RUN)
 
@@ -40,7 +45,7 @@ def _table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per binary run and distinct score: rows at the score and at or above it, by class."""
-    t = _table(spark, base_dir)
+    t = _table(spark, base_dir).where(F.col("threshold").isNotNull())
     return t.select("run_id", "threshold", "pos", "neg", "cum_pos", "cum_neg", F.col("idx").alias("rank"))
 
 
@@ -179,17 +184,17 @@ FROM c
 
 AREA_UNDER_ROC_SQL = _CUMULATIVE + """
 SELECT run_id, CASE WHEN max(P) > 0 AND max(N) > 0
-                    THEN sum(neg * ((tp - pos) + pos / 2.0)) / (max(P) * max(N)) END AS area
-FROM c GROUP BY run_id
+                    THEN sum(neg * ((tp - pos) + pos / 2.0)) / max(P) / max(N) END AS area
+FROM (SELECT DISTINCT run_id FROM scored_rows WHERE task = 'binary') LEFT JOIN c USING (run_id) GROUP BY run_id
 """
 
 AREA_UNDER_PR_SQL = _CUMULATIVE + """
 SELECT run_id,
-       sum((tp / P - (tp - pos) / P)
+       sum(CASE WHEN P > 0 THEN (tp / P - (tp - pos) / P)
            * (tp / (tp + fp)
               + CASE WHEN (tp - pos) + (fp - neg) > 0 THEN (tp - pos) / ((tp - pos) + (fp - neg))
-                     ELSE tp / (tp + fp) END) / 2) AS area
-FROM c WHERE P > 0 GROUP BY run_id
+                     ELSE tp / (tp + fp) END) / 2 END) AS area
+FROM (SELECT DISTINCT run_id FROM scored_rows WHERE task = 'binary') LEFT JOIN c USING (run_id) GROUP BY run_id
 """
 
 ROC_CURVE_SQL = _CUMULATIVE + """

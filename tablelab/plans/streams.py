@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.context import scratch_path, table_path
 from tablelab.streaming import jobs
-from tablelab.streaming.upsert import CURATED_COLUMNS
+from tablelab.streaming.upsert import curated_table
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -30,7 +30,7 @@ def quote_ingest(spark: SparkSession, base_dir: str, work_dir: str | None = None
     work_dir = work_dir or scratch_path(spark, "quote_stream")
     q = jobs.quote_ingest(table_stream(spark, base_dir, "stock_quotes"), f"{work_dir}/curated", f"{work_dir}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{work_dir}/curated/table").select(*CURATED_COLUMNS)
+    return curated_table(spark, f"{work_dir}/curated")
 
 
 def hourly_confusion(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ large input is not scanned twice (once to infer, once to read).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,17 @@ def read_csv_headerless(
     numeric: Sequence[str] = SPECIMEN_COLUMNS[:4],
     sep: str = ",",
 ) -> DataFrame:
-    """Headerless CSV read by position into named columns.
+    """Headerless lines cut at each ``sep`` and read by position into named columns; quotes are plain text.
 
     Columns in ``numeric`` become doubles when the field is a decimal number and
     null otherwise (empty, ``NA``, ``?``), without affecting the rest of the row.
-    Missing trailing fields are null; text is kept exactly as written.
+    Empty and missing trailing fields are null; other text is kept exactly as
+    written. An empty line gives a row of nulls.
     """
-    ddl = ", ".join(f"`{c}` STRING" for c in columns)
-    raw = spark.read.schema(ddl).option("sep", sep).csv(path)
-    return raw.select(
-        *[
-            (to_decimal(F.col(f"`{c}`"), DECIMAL) if c in numeric else F.col(f"`{c}`")).alias(c)
-            for c in columns
-        ]
+    parts = F.split("value", re.escape(sep), -1)
+    fields = {c: F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit("")) for i, c in enumerate(columns)}
+    return read_text_lines(spark, path).select(
+        *[(to_decimal(x, DECIMAL) if c in numeric else x).alias(c) for c, x in fields.items()]
     )
 
 

@@ -7,6 +7,8 @@ an exception.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +134,30 @@ def parse_json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowUnquotedControlChars": "false",
+    "mode": "PERMISSIVE",
+}
+
+
+def json_object_fields(line: Column | str, fields: Sequence[str] = ()) -> Column:
+    """The named fields of a line that is exactly one standard JSON object, as a struct of VARIANT values.
+
+    Null for any other line. An object may repeat a key; its last value
+    counts. The line is read as the first item of a list whose second item
+    holds a mark that no line can guess, so text after the object cannot pass.
+    """
+    line = F.col(line) if isinstance(line, str) else line
+    mark = F.md5(line)
+    schema = ", ".join(f"`{name}`: variant" for name in [*fields, "_mark"])
+    marked = F.concat(F.lit("["), line, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    items = F.from_json(marked, f"array<struct<{schema}>>", STRICT_JSON)
+    alone = (F.size(items) == 2) & (F.try_variant_get(F.try_element_at(items, F.lit(2))["_mark"], "$", "string") == mark)
+    return F.when(alone, F.try_element_at(items, F.lit(1)))
+
+
 def parse_profiles(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid profile JSON lines as typed rows; invalid lines are dropped.
 

@@ -1,15 +1,23 @@
 """Keyed upsert of quote rows into a curated Parquet table.
 
-The curated table is partitioned by the month of the quote date. Quotes
-arrive roughly in date order, so a batch touches the current month and the
-few months its late rows belong to; a merge rewrites only those months
-(dynamic partition overwrite) and keeps for each (stock, date) the version
-with the latest ``received_at``. Taking a maximum is order-free and idempotent, so merging
-batches in any order, or the same batch twice, gives the same table.
+The curated table is kept by month of the quote date. Quotes arrive roughly
+in date order, so a batch touches the current month and the few months its
+late rows belong to. A merge writes new copies of those months in a folder of
+its own and then adds one small file that names every month's current folder.
+That file is the switch: a merge stopped before it leaves the table as it was,
+and running the batch again finishes the work. Nothing is overwritten, so
+readers keep a whole table, and older copies stay until they are cleared away.
+
+For each (stock, date) the version with the latest ``received_at`` is kept.
+Taking a maximum is order-free and idempotent, so merging batches in any
+order, or the same batch twice, gives the same table. One writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +26,10 @@ from tablelab.context import cut_lineage
 from tablelab.sources.records import parse_quotes
 
 CURATED_COLUMNS = ["stock", "date", "open", "high", "low", "close", "volume", "received_at"]
+CURATED_DDL = (
+    "stock STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, received_at TIMESTAMP_NTZ"
+)
+FILES_PER_MONTH = 4
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
@@ -49,33 +61,51 @@ def _month():
     return F.date_format("date", "yyyy-MM")
 
 
+def _months(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
+    """Number of the latest finished merge and the folder of each month after it; (0, {}) for a new table."""
+    try:
+        switches = spark.read.schema("version BIGINT, month STRING, folder STRING").parquet(f"{table_dir}/months")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0, {}
+    rows = switches.groupBy("month").agg(F.max(F.struct("version", "folder")).alias("last")).collect()
+    return max((r["last"]["version"] for r in rows), default=0), {r["month"]: r["last"]["folder"] for r in rows}
+
+
+def _read_months(spark: SparkSession, table_dir: str, folders: Iterable[str]) -> DataFrame:
+    paths = [f"{table_dir}/table/{folder}" for folder in folders]
+    return spark.read.schema(CURATED_DDL).parquet(*paths) if paths else spark.createDataFrame([], CURATED_DDL)
+
+
+def curated_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The curated rows as the latest finished merge left them; no rows before the first one."""
+    return _read_months(spark, table_dir, _months(spark, table_dir)[1].values())
+
+
 def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Upsert one batch of curated rows into ``table_dir/table``.
+    """Upsert one batch of curated rows into the table under ``table_dir``.
 
     Rows with a null date are written to ``table_dir/quarantine/batch_id=N``
     (replaced if the batch is replayed).
     """
-    table = f"{table_dir}/table"
     bad = curated.where(F.col("date").isNull())
     bad.select("stock", "received_at", *[c for c in curated.columns if c.startswith("raw_")]).write.mode(
         "overwrite"
     ).parquet(f"{table_dir}/quarantine/batch_id={int(batch_id)}")
-    incoming = latest_per_key(curated.where(F.col("date").isNotNull())).withColumn("month", _month())
-    incoming = cut_lineage(incoming)
-    try:
-        current = spark.read.parquet(table)
-    except AnalysisException:
-        current = None
-    if current is not None:
-        # The months a batch touches are bounded by the span of its dates.
-        touched = [r[0] for r in incoming.select("month").distinct().collect()]
-        existing = current.where(F.col("month").isin(touched)).select(*CURATED_COLUMNS)
-        merged = latest_per_key(existing.unionByName(incoming.select(*CURATED_COLUMNS)))
-        incoming = cut_lineage(merged.withColumn("month", _month()))
-    (
-        incoming.select(*CURATED_COLUMNS, "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table)
+    incoming = cut_lineage(latest_per_key(curated.where(F.col("date").isNotNull())).select(*CURATED_COLUMNS))
+    # The months a batch touches are bounded by the span of its dates.
+    touched = [r[0] for r in incoming.select(_month()).distinct().collect()]
+    if not touched:
+        return
+    version, folders = _months(spark, table_dir)
+    existing = _read_months(spark, table_dir, [folders[m] for m in touched if m in folders])
+    folder = uuid.uuid4().hex
+    # A month's rows go to a few tasks, and so to a few files.
+    spread = F.pmod(F.xxhash64("stock"), F.lit(FILES_PER_MONTH))
+    merged = latest_per_key(existing.unionByName(incoming)).withColumn("month", _month())
+    merged.repartition("month", spread).write.partitionBy("month").parquet(f"{table_dir}/table/{folder}")
+    switch = [(version + 1, m, f"{folder}/month={m}") for m in touched]
+    spark.createDataFrame(switch, "version BIGINT, month STRING, folder STRING").coalesce(1).write.mode("append").parquet(
+        f"{table_dir}/months"
     )

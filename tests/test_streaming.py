@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from tablelab.streaming import jobs
-from tablelab.streaming.upsert import CURATED_COLUMNS, curate, merge_into
+from tablelab.streaming.upsert import curate, curated_table, merge_into
 
 QUOTE_DDL = ("quarter STRING, stock STRING, date STRING, open STRING, high STRING, low STRING, close STRING, "
              "volume STRING, received_at TIMESTAMP_NTZ")
@@ -28,7 +28,7 @@ ROWS = [
 
 
 def final_table(spark, table_dir):
-    return sorted(tuple(r) for r in spark.read.parquet(f"{table_dir}/table").select(*CURATED_COLUMNS).collect())
+    return sorted(tuple(r) for r in curated_table(spark, table_dir).collect())
 
 
 def test_merge_is_order_free_and_idempotent(spark, scratch):

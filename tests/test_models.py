@@ -96,3 +96,13 @@ def test_converged_kmeans_centres_are_means_and_nearest(spark):
     for x, k in points:
         d = ((centres - x) ** 2).sum(axis=1)
         assert d[keys.index(k)] <= d.min() + 1e-6 * (1 + d.min())
+
+
+def test_training_rows_do_not_depend_on_their_layout(spark, binary_rows):
+    def layout(df):
+        frame = models.training_frame(df)
+        rows = [(r.part, r.line) for r in frame.select(F.spark_partition_id().alias("part"), "line").collect()]
+        frame.unpersist()
+        return rows
+
+    assert layout(binary_rows.repartition(3)) == layout(binary_rows.repartition(11))

@@ -192,3 +192,45 @@ def test_trend_line_of_a_known_line(spark):
     pts = chart_data.trend_lines(panels).orderBy("pt").collect()
     assert len(pts) == 10 and pts[0].x == -0.5 and pts[-1].x == pytest.approx(20.5)
     assert pts[0].slope == pytest.approx(0.5) and pts[0].intercept == pytest.approx(3.0)
+
+
+def test_runs_without_usable_rows_keep_their_row(spark):
+    rows = [("full", 0.9, 1.0), ("full", 0.1, 0.0), ("no_positive", 0.5, 0.0), ("no_label", 0.5, None)]
+    df = spark.createDataFrame(rows, "run STRING, score DOUBLE, label DOUBLE")
+    table = metrics.threshold_table(df, ["run"])
+    want = {"full": 1.0, "no_positive": None, "no_label": None}
+    assert {r.run: r.area for r in metrics.roc_area_from_table(table, ["run"]).collect()} == want
+    assert {r.run: r.area for r in metrics.pr_area_from_table(table, ["run"]).collect()} == want
+    assert metrics.f1_by_threshold(table, ["run"]).where("run = 'no_label'").count() == 0
+
+
+def test_binned_area_of_scores_outside_zero_and_one(spark):
+    df = spark.createDataFrame([("r", s, float(s > 3)) for s in (-5.0, 2.0, 4.0, 9.0)], "run STRING, score DOUBLE, label DOUBLE")
+    assert metrics.binned_roc_area(df, ["run"]).first().area == 1.0
+
+
+def test_confusion_matrix_is_square(spark):
+    df = spark.createDataFrame([("r", 0.0, 0.0), ("r", -0.0, 2.0), ("r", 2.0, 2.0), ("s", 1.0, float("nan"))],
+                               "run STRING, label DOUBLE, prediction DOUBLE")
+    matrix = metrics.confusion_matrix(metrics.confusion_counts(df, ["run"]), ["run"]).collect()
+    assert {(r.run, str(r.label)): (str(r.predictions), r.rows) for r in matrix} == {
+        ("r", "0.0"): ("[0.0, 2.0]", [1, 1]), ("r", "2.0"): ("[0.0, 2.0]", [0, 1]),
+        ("s", "1.0"): ("[1.0, nan]", [0, 1]), ("s", "nan"): ("[1.0, nan]", [0, 0]),
+    }
+
+
+def test_joined_categories_equal_the_indexer(spark):
+    train = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "x STRING")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",), ("z",), (None,)], "x STRING")
+    joined = {r.x: r.x_index for r in features.index_categories(rows, train, ["x"]).collect()}
+    assert joined == {r.x: r.x_index for r in features.fit_category_indexer(train, ["x"]).transform(rows).collect()}
+
+
+def test_profile_of_text_and_numbers(spark):
+    df = spark.createDataFrame([("10", 1), ("9", 3), ("9", None), (None, 5)], "t STRING, n INT")
+    got = {r.summary: (r.t, r.n) for r in profiling.profile_table(df).collect()}
+    assert got == {
+        "count": ("3", 3.0), "mean": (None, 3.0), "stddev": (None, 2.0), "min": ("10", 1.0), "25%": (None, 1.0),
+        "50%": (None, 3.0), "75%": (None, 5.0), "max": ("9", 5.0), "countDistinct": ("2", 3.0),
+        "variance": (None, 4.0), "NullValueCount": ("1", 1.0),
+    }

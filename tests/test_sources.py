@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablelab.sources import readers, sinks, views
+from tablelab.sources import readers, records, sinks, views
 
 
 def write_lines(folder, name, lines):
@@ -69,3 +70,20 @@ def test_view_binds_value_not_sql(spark):
     assert views.select_where_equal(spark, "quotes_t", ["stock", "close"], "stock", "A").count() == 1
     assert views.select_where_equal(spark, "quotes_t", ["stock"], "stock", "x' OR '1'='1").count() == 0
     assert views.select_where_equal(spark, "quotes_t", ["stock"], "stock", "B'; DROP").count() == 1
+
+
+def test_headerless_lines_keep_blank_lines_and_quotes(spark, scratch):
+    spark.createDataFrame([("1.5,NA,3,4,\"rose ",), ("",), ("2",)], "value STRING").coalesce(1).write.text(f"{scratch}/lines")
+    got = {tuple(r) for r in readers.read_csv_headerless(spark, f"{scratch}/lines").collect()}
+    assert got == {(1.5, None, 3.0, 4.0, '"rose '), (None,) * 5, (2.0, None, None, None, None)}
+
+
+@pytest.mark.parametrize(("line", "valid"), [
+    ('{"a": 1}', True), (' {"a": 1, "a": 2} ', True), ('{"b": {"c": 1, "c": 2}}', True), ("{'a': 1}", False),
+    ('{"a": 1,}', False), ('{"a": 1} {"b": 2}', False), ('{"a": 1}, "x"]', False), ("[1]", False), ("null", False), ("", False),
+    ('{"a": NaN}', False), ('{"a": 1', False),
+])
+def test_lines_of_one_json_object(spark, line, valid):
+    # Made-up lines, some of them broken on purpose.
+    df = spark.createDataFrame([(line,)], "line STRING")
+    assert df.select(records.json_object_fields("line", ["a"]).isNotNull()).first()[0] is valid

@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablelab.streaming import jobs
+from tablelab.streaming import jobs, upsert
 from tablelab.streaming.upsert import curate, curated_table, merge_into
 
 QUOTE_DDL = ("quarter STRING, stock STRING, date STRING, open STRING, high STRING, low STRING, close STRING, "
@@ -46,6 +47,26 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     assert spark.read.parquet(f"{scratch}/one/quarantine").count() == 1
 
 
+def test_interrupted_merge_loses_nothing(spark, scratch, monkeypatch):
+    first, second = (curate(spark.createDataFrame(part, QUOTE_DDL)) for part in (ROWS[:3], ROWS[3:]))
+    merge_into(spark, first, scratch, 0)
+    before = final_table(spark, scratch)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the switch")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert.uuid, "uuid4", stop)
+        with pytest.raises(RuntimeError):
+            merge_into(spark, second, scratch, 1)
+    # Months that were written without a switch, as a merge that stops late leaves them.
+    spark.createDataFrame([], upsert.CURATED_DDL).write.parquet(f"{scratch}/table/unfinished/month=2020-01")
+    assert final_table(spark, scratch) == before
+    merge_into(spark, second, scratch, 1)
+    merge_into(spark, curate(spark.createDataFrame(ROWS, QUOTE_DDL)), f"{scratch}/whole", 0)
+    assert final_table(spark, scratch) == final_table(spark, f"{scratch}/whole")
+
+
 def write_parts(spark, folder, rows, ddl, start):
     for i, r in enumerate(rows):
         spark.createDataFrame([r], ddl).coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{start + i:03d}")

@@ -158,7 +158,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     wanted = pairs.select(F.explode(F.array("pivot", "id")).alias("id")).distinct()
     sets = cut_lineage(
-        _likely(texts, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>")
+        _likely(texts, wanted)
+        .mapInArrow(_sets, "id long, shingles array<long>")
+        .join(wanted, "id", "left_semi")
+        .dropDuplicates(["id"])
     )
     left = sets.select(F.col("id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))

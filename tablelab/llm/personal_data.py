@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -183,6 +184,35 @@ _HINTS = {"credential": re.compile(r"[Tt]oken|[Pp]assword|[Ss]ecret|api_key|AKIA
 _DIGITS = re.compile(r"\d[\d .()/-]{5}|[A-Z]\d\d")
 
 
+_NUMBER = re.compile(r"\d+")
+#: Numbers that stand in a row, as a card number does beside its expiry date or security code.
+_NUMBERS = re.compile(r"(?<![\w.+-])\d+(?:[ -]\d+)+(?![\w-])")
+
+
+def _cards_among_numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Where 13 to 19 digits begin and end with a number of a longer row: payment cards' first digits first, then from the left, longest first.
+
+    Their groups have three digits or more, but for the last, and one kind of separator, so that columns of small numbers and
+    neighbouring phone numbers are not taken for cards.
+    """
+    for row in _NUMBERS.finditer(text):
+        groups = [group.span() for group in _NUMBER.finditer(text, *row.span())]
+        found = []
+        for at, (begin, _) in enumerate(groups):
+            ends, size = [], 0
+            for place in range(at, len(groups)):
+                first, end = groups[place]
+                size += end - first
+                if size > 19 or place > at + 1 and text[first - 1] != text[groups[at + 1][0] - 1]:
+                    break
+                if size >= 13:
+                    ends.append(end)
+                if end - first < 3:
+                    break
+            found += [(begin, end) for end in reversed(ends)]
+        yield from sorted(found, key=lambda span: text[span[0]] not in "23456")
+
+
 def hide_personal_data(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values were replaced. A value replaced once is not looked at again."""
     numbers = _DIGITS.search(text)
@@ -191,9 +221,9 @@ def hide_personal_data(text: str, key: bytes) -> tuple[str, int]:
         if not (_HINTS[kind].search(text) if kind in _HINTS else numbers):
             continue
         own = blake2b(kind.encode(), key=key, digest_size=32).digest()
-        for match in pattern.finditer(text):
-            begin, end = match.span()
-            if all(end <= a or begin >= b for a, b, _ in found) and (fresh := _remembered(kind, match[0], own)) is not None:
+        spans = (match.span() for match in pattern.finditer(text))
+        for begin, end in chain(_cards_among_numbers(text), spans) if kind == "card" else spans:
+            if all(end <= a or begin >= b for a, b, _ in found) and (fresh := _remembered(kind, text[begin:end], own)) is not None:
                 found.append((begin, end, fresh))
     if not found:
         return text, 0

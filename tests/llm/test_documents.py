@@ -153,6 +153,20 @@ def test_pseudonyms_are_one_to_one_and_keep_their_format(spark, docs, empty):
     assert pseudonymise(empty, KEY).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "{} 12/27", "{} 123", "12 {}", "1234 {} 1234", "{}-123", "{} 12/27 123", "7 {} 555-123-4567",
+    ],
+)
+@pytest.mark.parametrize("card", ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "3782 822463 10005"])
+def test_cards_beside_other_numbers_are_hidden(text, card):
+    # The card numbers are well-known test numbers, and the texts are made up.
+    hidden, _ = hide_personal_data(text.format(card), KEY)
+    alone, _ = hide_personal_data(card, KEY)
+    assert alone != card and alone in hidden and card not in hidden
+
+
 def test_pieces_decode_to_the_text(docs, rows, empty):
     model = default_model()
     plain = {row.doc_id: row for row in encode_and_decode(docs, model, dropout=0).collect()}

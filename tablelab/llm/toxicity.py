@@ -1,146 +1,176 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine, found with a block-max index.
 
-The vector of a text holds the terms that are markedly more frequent in toxic examples than in others, weighted
-by how rare they are in the whole collection. Examples with equal vectors are one entry of the index with a
-share of toxic votes, so ties cannot favour a label. Entries lie in blocks, and the index knows each term's
-largest weight in each block: the sum of these bounds the cosine to anything in a block. Blocks are
-searched from the highest bound down, until no block can still hold a nearer entry, so the neighbours are exact.
+The vector of a text holds all its words that any example has, weighted by how rare they are in the whole collection and
+by how far toxic texts prevail among the examples with the word. No word is left out, so a rare insult counts as soon as one
+example has it. Examples with equal vectors are one entry of the index with a share of toxic votes, so ties cannot favour
+a label. Each word has a list of the entries that hold it. Entries lie in blocks, and words with long lists also have their largest
+weight in each block: with what the short lists add up to, these bound the cosine to anything in a block. Only blocks
+that can hold one of the nearest entries are worked out in full, so the neighbours are exact.
 """
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.context import read_table
 from tablelab.llm.held_out import held_out
-from tablelab.llm.words import SpanHasher, pieces, split_words
+from tablelab.llm.words import mix, pieces, split_words
 
 TOXIC_EXAMPLES = 3000
 CLEAN_EXAMPLES = 15000
-MAX_TERMS = 512
-MIN_LIFT = 10.0
-MIN_EVIDENCE = 30.0
 NEIGHBOURS = 15
 BLOCK_ENTRIES = 32
+COMMON_SHARE = 1 / 64
+GROUP_TEXTS = 256
+LEAST_WEIGHT = 0.02
+USUAL_VOTES = 2.0
 TOXIC_FROM = 0.3
 
 #: Everything in ASCII but letters separates terms.
 _BREAKS = bytes(code for code in range(128) if not chr(code).isalpha())
 
 
-class Terms(NamedTuple):
-    """Sorted hashes of the index terms and their weights."""
+class Vectors(NamedTuple):
+    """Sparse vectors, one value after another: the text's row in rising order, the term's place among the index terms, and the value."""
 
-    hashes: np.ndarray
-    weights: np.ndarray
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
 
 
 class ExampleIndex(NamedTuple):
-    """Entries by block: unit vectors (term, entry), toxic and total votes, an example's id, and each block's largest weights."""
+    """Sorted hashes of the terms and their weights, each term's list of entries and values, and each entry's toxic and total votes
+    and an example's id; `share` is the toxic share of all labels."""
 
-    terms: Terms
-    vectors: np.ndarray
+    hashes: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    entries: np.ndarray
+    values: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
     examples: np.ndarray
+    share: float
+
+
+class CommonTerms(NamedTuple):
+    """Terms with long lists as a table (term, entry) with each block's largest values; `place` is a term's row in it, or -1."""
+
+    place: np.ndarray
+    table: np.ndarray
     largest: np.ndarray
-    without_terms: float
 
 
-def term_counts(terms: np.ndarray, texts: pa.Array) -> np.ndarray:
+def term_counts(hashes: np.ndarray, texts: pa.Array) -> Vectors:
     """How often each text has each of the terms, given as sorted hashes."""
-    counts = np.zeros(len(texts) * len(terms), np.float32)
     words = split_words(texts, fold_case=True, breaks=_BREAKS)
-    if len(terms) and len(words.row):
-        at = np.minimum(np.searchsorted(terms, words.hashes), len(terms) - 1)
-        hit = terms[at] == words.hashes
-        counts = np.bincount(words.row[hit] * np.int64(len(terms)) + at[hit], minlength=len(counts)).astype(np.float32)
-    return counts.reshape(len(texts), len(terms))
-
-
-def unit_vectors(terms: Terms, texts: pa.Array) -> np.ndarray:
-    """TF-IDF vectors of length 1; a text without any term has a zero vector."""
-    vectors = np.log1p(term_counts(terms.hashes, texts)) * terms.weights
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def nearest(index: ExampleIndex, vectors: np.ndarray, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-    """Cosines and entries of the `count` nearest entries of each vector, nearest first; entry -1 where there are fewer."""
-    cosines = np.zeros((len(vectors), count), np.float32)
-    entries = np.full((len(vectors), count), -1)
-    bounds = vectors @ index.largest
-    order = np.argsort(-bounds, axis=1)
-    for turn in range(bounds.shape[1]):
-        block = order[:, turn]
-        open_ = np.flatnonzero(np.take_along_axis(bounds, block[:, None], 1)[:, 0] > cosines[:, -1])
-        if not len(open_):
-            break
-        for number in np.unique(block[open_]):
-            rows = open_[block[open_] == number]
-            inside = np.arange(number * BLOCK_ENTRIES, min((number + 1) * BLOCK_ENTRIES, len(index.votes)))
-            all_cosines = np.hstack([cosines[rows], vectors[rows] @ index.vectors[:, inside]])
-            all_entries = np.hstack([entries[rows], np.broadcast_to(inside, (len(rows), len(inside)))])
-            best = np.argsort(-all_cosines, axis=1, kind="stable")[:, :count]
-            cosines[rows] = np.take_along_axis(all_cosines, best, 1)
-            entries[rows] = np.take_along_axis(all_entries, best, 1)
-    return cosines, np.where(cosines > 0, entries, -1)
+    if not len(hashes) or not len(words.row):
+        return Vectors(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+    at = np.minimum(np.searchsorted(hashes, words.hashes), len(hashes) - 1)
+    hit = hashes[at] == words.hashes
+    pairs, counts = np.unique(words.row[hit] * np.int64(len(hashes)) + at[hit], return_counts=True)
+    return Vectors(*np.divmod(pairs, len(hashes)), counts)
+
+
+def unit_vectors(counts: Vectors, weights: np.ndarray, texts: int) -> Vectors:
+    """TF-IDF vectors of length 1."""
+    values = np.log1p(counts.value) * weights[counts.term]
+    lengths = np.sqrt(np.bincount(counts.row, values**2, texts))
+    return counts._replace(value=(values / lengths[counts.row]).astype(np.float32))
+
+
+def common_terms(index: ExampleIndex) -> CommonTerms:
+    """Spread the lists of terms that more than `COMMON_SHARE` of the entries hold."""
+    sizes = np.diff(index.starts)
+    common = np.flatnonzero(sizes > len(index.votes) * COMMON_SHARE)
+    place = np.full(len(sizes), -1)
+    place[common] = np.arange(len(common))
+    table = np.zeros((len(common), len(index.votes)), np.float32)
+    listed = np.repeat(place, sizes)
+    table[listed[listed >= 0], index.entries[listed >= 0]] = index.values[listed >= 0]
+    return CommonTerms(place, table, np.maximum.reduceat(table, np.arange(0, len(index.votes), BLOCK_ENTRIES), axis=1))
+
+
+def nearest(index: ExampleIndex, common: CommonTerms, vectors: Vectors, texts: int, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+    """Cosines and entries of the `count` nearest entries of each text, nearest first; entry -1 where there are fewer."""
+    size = len(index.votes)
+    count = min(count, size)
+    place = common.place[vectors.term]
+    row, term, value = (part[place < 0] for part in vectors)
+    lengths = index.starts[term + 1] - index.starts[term]
+    listed = np.arange(lengths.sum()) + np.repeat(index.starts[term] - np.cumsum(lengths) + lengths, lengths)
+    added = np.repeat(value, lengths) * index.values[listed]
+    cosines = np.bincount(np.repeat(row * size, lengths) + index.entries[listed], added, texts * size).reshape(texts, size).astype(np.float32)
+
+    # What the short lists add up to is never more than the cosine, so its `count`-th largest value is a floor for the neighbours.
+    floor = np.partition(cosines, size - count, axis=1)[:, size - count]
+    dense = np.zeros((texts, len(common.table)), np.float32)
+    dense[vectors.row[place >= 0], place[place >= 0]] = vectors.value[place >= 0]
+    begins = np.arange(0, size, BLOCK_ENTRIES)
+    open_ = (dense @ common.largest + np.maximum.reduceat(cosines, begins, axis=1)) * 1.0001 >= floor[:, None]
+    for block in np.flatnonzero(open_.any(axis=0)).tolist():
+        rows, inside = np.flatnonzero(open_[:, block]), slice(begins[block], begins[block] + BLOCK_ENTRIES)
+        cosines[rows, inside] += dense[rows] @ common.table[:, inside]
+    entries = np.sort(np.argpartition(cosines, size - count, axis=1)[:, size - count :], axis=1)
+    found = np.take_along_axis(cosines, entries, 1)
+    order = np.argsort(-found, axis=1, kind="stable")
+    found, entries = np.take_along_axis(found, order, 1), np.take_along_axis(entries, order, 1)
+    return found, np.where(found > 0, entries, -1)
 
 
 def vote(index: ExampleIndex, cosines: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """Share of toxic votes, each weighted by closeness; without a neighbour, the share among examples without terms."""
-    close = np.where(entries >= 0, cosines / (1.1 - cosines), 0)
-    toxic = (close * index.toxic[entries]).sum(axis=1) + index.without_terms * 0.5
-    return toxic / ((close * index.votes[entries]).sum(axis=1) + 0.5)
+    """Share of toxic votes, each weighted by closeness, with `USUAL_VOTES` more at the share of all labels."""
+    close = np.where(entries >= 0, cosines / (1.1 - cosines), 0) ** 2
+    toxic = (close * index.toxic[entries]).sum(axis=1) + index.share * USUAL_VOTES
+    return toxic / ((close * index.votes[entries]).sum(axis=1) + USUAL_VOTES)
 
 
-def _document_frequencies(terms: np.ndarray):
+def _document_frequencies(hashes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(terms), np.int64)
+        total = np.zeros(len(hashes), np.int64)
         for batch in pieces(batches, "text"):
-            total += (term_counts(terms, batch.column(0)) > 0).sum(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(terms))), pa.array(total)], names=["term", "documents"])
+            total += np.bincount(term_counts(hashes, batch.column(0)).term, minlength=len(hashes))
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["term", "documents"])
 
     return run
 
 
 def _score(index: ExampleIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            vectors = unit_vectors(index.terms, batch.column(1))
-            scores = np.full(len(vectors), index.without_terms)
-            evidence: list[list[int]] = [[] for _ in vectors]
-            some = np.flatnonzero(vectors.any(axis=1))
-            if len(some) and len(index.votes):
-                cosines, entries = nearest(index, vectors[some])
-                scores[some] = vote(index, cosines, entries)
-                for row, found in zip(some.tolist(), entries[:, :3], strict=True):
-                    evidence[row] = index.examples[found[found >= 0]].tolist()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.clip(scores, 0, 1), pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
-                names=["doc_id", "score", "evidence"],
-            )
+        common = common_terms(index) if len(index.votes) else None
+        for piece in pieces(batches, "text"):
+            for begin in range(0, piece.num_rows, GROUP_TEXTS):
+                batch = piece.slice(begin, GROUP_TEXTS)
+                scores = np.full(batch.num_rows, index.share)
+                evidence: list[list[int]] = [[] for _ in scores]
+                if common:
+                    vectors = unit_vectors(term_counts(index.hashes, batch.column(1)), index.weights, batch.num_rows)
+                    cosines, entries = nearest(index, common, vectors, batch.num_rows)
+                    scores = vote(index, cosines, entries)
+                    evidence = [index.examples[found[found >= 0]].tolist() for found in entries[:, :3]]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(np.clip(scores, 0, 1), pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
+                    names=["doc_id", "score", "evidence"],
+                )
 
     return run
 
 
-def _telling_terms(examples: DataFrame, toxic: int, clean: int) -> list[str]:
-    """Terms at least `MIN_LIFT` times as frequent in toxic examples, by the likelihood ratio of that difference."""
-    letters = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    found = examples.select("toxic", F.explode(F.array_distinct(F.split(letters, r"[\x00-\x60\x7b-\x7f]+"))).alias("term"))
-    counts = found.where("term <> ''").groupBy("term").agg(F.sum("toxic").alias("yes"), F.sum(1 - F.col("toxic")).alias("no"))
-    expected = (F.col("yes") + F.col("no")) * (toxic / (toxic + clean))
-    evidence = 2 * F.col("yes") * F.log(F.col("yes") / expected)
-    lift = (F.col("yes") / toxic) / ((F.col("no") + 1) / clean)
-    telling = counts.where("yes > 0").where((lift >= MIN_LIFT) & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(MAX_TERMS)
-    return [row["term"] for row in telling.collect()]
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each example's distinct terms and how often it has them."""
+    for batch in pieces(batches, "text"):
+        hashes = np.unique(split_words(batch.column(2), fold_case=True, breaks=_BREAKS).hashes)
+        counts = term_counts(hashes, batch.column(2))
+        offsets = pa.array(np.searchsorted(counts.row, np.arange(batch.num_rows + 1)).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values)) for values in (hashes[counts.term].view(np.int64), counts.value.astype(np.int32))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], names=["doc_id", "toxic", "terms", "counts"])
 
 
 def fit_examples(
@@ -157,62 +187,60 @@ def fit_examples(
         usable.where(F.col("toxic") == label).orderBy(*ticket).limit(size) for label, size in enumerate((clean_examples, toxic_examples))
     )
     sizes = {row["toxic"]: row["count"] for row in usable.groupBy("toxic").count().collect()}
-    examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(clean.union(toxic)), "doc_id").persist()
-    try:
-        held = {row["toxic"]: row["count"] for row in examples.groupBy("toxic").count().collect()}
-        words = sorted(_telling_terms(examples, max(held.get(1, 0), 1), max(held.get(0, 0), 1)))
-        joined = np.frombuffer("".join(words).encode(), np.uint8)
-        ends = np.cumsum([len(word.encode()) for word in words], dtype=np.int64)
-        hashes = np.sort(SpanHasher(joined)(np.append(0, ends[:-1]) if len(ends) else ends, ends))
-        found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_frequencies(hashes), "term long, documents long")
-        frequency = np.ones(len(hashes))
-        for row in found.groupBy("term").agg(F.sum("documents").alias("documents")).collect():
-            frequency[row["term"]] = max(row["documents"], 1)
-        terms = Terms(hashes, np.log1p(docs.count() / frequency).astype(np.float32))
-
-        def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in pieces(batches, "text"):
-                rows = unit_vectors(terms, batch.column(2)).round(6)
-                some = [np.flatnonzero(row) for row in rows]
-                values = [row[at] for row, at in zip(rows, some, strict=True)]
-                columns = [pa.array(some, pa.list_(pa.int64())), pa.array(values, pa.list_(pa.float32()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=["doc_id", "toxic", "terms", "values"])
-
-        sample = (
-            examples.select(F.col("doc_id").cast("long"), "toxic", F.col("text").cast("string"))
-            .mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, values array<float>")
-            .toPandas()
-        )
-    finally:
-        examples.unpersist()
-    return _indexed(terms, sample, {label: sizes[label] / max(held.get(label, 0), 1) for label in sizes})
-
-
-def _indexed(terms: Terms, sample: pd.DataFrame, weights: dict[int, float]) -> ExampleIndex:
-    sample = sample.sort_values("doc_id")
-    votes = sample["toxic"].map(weights).to_numpy(float)
-    toxic = votes * sample["toxic"].to_numpy(float)
-    some = sample["terms"].map(len).to_numpy() > 0
-    vectors = np.zeros((some.sum(), len(terms.hashes)), np.float32)
-    for vector, at, values in zip(vectors, sample["terms"][some], sample["values"][some], strict=True):
-        vector[at] = values
-    share = toxic[~some].sum() / max(votes[~some].sum(), 1e-9)
-    distinct, first, which = np.unique(vectors, axis=0, return_index=True, return_inverse=True)
-    which = which.ravel()
+    examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(clean.union(toxic)), "doc_id")
+    sample = (
+        examples.select(F.col("doc_id").cast("long"), "toxic", F.col("text").cast("string"))
+        .mapInArrow(_example_terms, "doc_id long, toxic int, terms array<long>, counts array<int>")
+        .toArrow()
+        .sort_by("doc_id")
+        .combine_chunks()
+    )
+    labelled = sample["toxic"].to_numpy()
+    held = np.maximum(np.bincount(labelled, minlength=2), 1)
+    votes = np.array([sizes.get(label, 0) / held[label] for label in (0, 1)])[labelled]
+    lists = sample["terms"].combine_chunks()
+    hashes, term = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    row = np.repeat(np.arange(len(sample)), lists.value_lengths().to_numpy())
+    counts = Vectors(row, term, sample["counts"].combine_chunks().flatten().to_numpy())
+
+    found = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_document_frequencies(hashes), "term long, documents long")
+    totals = found.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    frequency = np.ones(len(hashes))
+    frequency[totals["term"].to_numpy()] = totals["documents"].to_numpy()
+    return _indexed(hashes, np.log1p(docs.count() / frequency), counts, labelled * votes, votes, sample["doc_id"].to_numpy())
+
+
+def _indexed(hashes: np.ndarray, rarity: np.ndarray, counts: Vectors, toxic: np.ndarray, votes: np.ndarray, examples: np.ndarray) -> ExampleIndex:
+    share = float(toxic.sum() / max(votes.sum(), 1e-9))
+    yes, every = (np.bincount(counts.term, own[counts.row], len(hashes)) for own in (toxic, votes))
+    # Two more texts with the usual share keep words of few examples from counting as certain.
+    excess = np.maximum((yes + 2 * share) / (every + 2) - share, 0) / max(1 - share, 1e-9)
+    weights = (rarity * (excess**3 + LEAST_WEIGHT)).astype(np.float32)
+    vectors = unit_vectors(counts, weights, len(votes))
+
+    codes = np.zeros(len(votes), np.uint64)
+    np.add.at(codes, counts.row, mix(hashes[counts.term] ^ mix(counts.value.astype(np.uint64))))
+    heaviest = np.zeros(len(votes), np.int64)
+    rising = np.argsort(vectors.value, kind="stable")
+    heaviest[vectors.row[rising]] = vectors.term[rising]
+    _, first, which = np.unique(codes, return_index=True, return_inverse=True)
     # Entries with the same heaviest term share blocks, which keeps a block's bound close to its best cosine.
-    order = np.lexsort((distinct.max(axis=1), distinct.argmax(axis=1))) if len(distinct) else np.zeros(0, np.int64)
-    distinct = distinct[order]
-    starts = np.arange(0, len(distinct), BLOCK_ENTRIES)
-    largest = np.maximum.reduceat(distinct, starts, axis=0).T if len(starts) else np.zeros((len(terms.hashes), 0), np.float32)
-    sums = [np.bincount(which, values[some], len(distinct))[order] for values in (toxic, votes)]
-    return ExampleIndex(terms, distinct.T, *sums, sample["doc_id"].to_numpy()[some][first][order], largest, float(share))
+    order = np.lexsort((first, heaviest[first]))
+    entry = np.full(len(votes), -1)
+    entry[first[order]] = np.arange(len(order))
+    sums = [np.bincount(which, own, len(first))[order] for own in (toxic, votes)]
+    kept = entry[vectors.row] >= 0
+    term, listed, values = vectors.term[kept], entry[vectors.row[kept]].astype(np.int32), vectors.value[kept]
+    by_term = np.argsort(term, kind="stable")
+    starts = np.searchsorted(term[by_term], np.arange(len(hashes) + 1))
+    return ExampleIndex(hashes, weights, starts, listed[by_term], values[by_term], *sums, examples[first][order], share)
 
 
 def score_toxicity(index: ExampleIndex, docs: DataFrame) -> DataFrame:
     """Score every whole text of `docs` (`doc_id` integer, `text`; other columns are ignored) from 0 to 1.
 
     Returns one row per input row: `doc_id`, `score` and `evidence`, the ids of up to three nearest examples. Null and empty
-    texts, and texts without any index term, get the toxic share of such examples. An empty table gives an empty result.
+    texts, and texts without any word of an example, get the toxic share of all labels. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return texts.mapInArrow(_score(index), "doc_id long, score double, evidence array<long>")

@@ -153,6 +153,17 @@ def test_pseudonyms_are_one_to_one_and_keep_their_format(spark, docs, empty):
     assert pseudonymise(empty, KEY).count() == 0
 
 
+def test_a_rare_toxic_word_counts(spark):
+    """`blurgh` and `zonk` stand for insults, and `zonk` is the rare one; both are made up for the test."""
+    words = {at: "zonk" if at % 40 == 0 else "blurgh" for at in range(0, 200, 4)}
+    rows = [(at, " ".join([*invented(at, 60), words.get(at, "fine")]), int(at in words)) for at in range(200)]
+    docs = spark.createDataFrame([*(row[:2] for row in rows), (900, "zonk " + " ".join(invented(900, 20)))], "doc_id long, text string")
+    index = fit_examples(docs, spark.createDataFrame([(row[0], row[2]) for row in rows[:120]], "doc_id long, toxic int"))
+    found = {row.doc_id: row for row in score_toxicity(index, docs).collect()}
+    assert all(found[doc].score >= 0.3 for doc in (120, 160, 900))
+    assert set(found[900].evidence) == {0, 40, 80}
+
+
 @pytest.mark.parametrize(
     "text",
     [

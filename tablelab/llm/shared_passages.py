@@ -1,13 +1,14 @@
 """Passages that several documents share, from a sparse suffix array over the whole collection.
 
 Only suffixes at content-selected places are kept: every run of `length` words has one, where its smallest five-word
-hash stands, so equal passages keep equal suffixes. Suffixes whose first words no other document has are dropped. The
-rest are sorted by their words, and each is compared with its nearest neighbours from other documents: the match is
+hash stands, so equal passages keep equal suffixes. Suffixes whose first five words no other document has are dropped. The
+rest are sorted by their words, and each is compared with its neighbours from other documents: the match is
 extended right along the suffix and left through the words before it. Long repeats are found at
-several places, and their matches join into one passage. Only where three or more different passages cross at the same
-words can a match with a more distant neighbour be longer than those compared.
+several places, and their matches join into one passage.
 
-Sorting splits ties by document, so a passage that stands in a third of all documents spreads over many tasks.
+Where more suffixes begin with the same five words than are compared, the best match may stand further away, as its
+common words can lie before the place. There every run of `length` words around the place is looked up by its hash instead,
+so no passage is missed, however common the words at its place are.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.context import cut_lineage, read_table
-from tablelab.llm.repeated_passages import gram_hashes_at, run_seeds
-from tablelab.llm.words import pieces, split_words
+from tablelab.llm.repeated_passages import SEED_WORDS, gram_hashes_at, run_seeds
+from tablelab.llm.words import gram_hashes, mix, pieces, split_words
 
 LENGTH = 50
 NEIGHBOURS = 3
 
-_FOUND = pa.schema([("doc", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("other", pa.int64()), ("suffix", pa.binary())])
-_FOUND_DDL = "doc long, begin int, end int, other long, suffix binary"
+_FOUND = pa.schema([("doc", pa.int64()), ("begin", pa.int32()), ("end", pa.int32()), ("other", pa.int64())])
+_FOUND_DDL = "doc long, begin int, end int, other long"
 
 
 def _suffix_places(length: int):
@@ -63,6 +64,27 @@ def _suffixes(length: int):
     return run
 
 
+def _runs(length: int):
+    """Each run of `length` words around the places in the last column, with two hashes of its words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = split_words(batch.column(1))
+            starts, seeds = run_seeds(words, length)
+            listed = batch.column(3)
+            row = np.repeat(np.arange(batch.num_rows), listed.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+            chosen = np.zeros(len(words.row) + 1, bool)
+            chosen[words.first[row] + listed.flatten().to_numpy(zero_copy_only=False)] = True
+            wanted = starts[chosen[seeds]]
+            one, at = gram_hashes(words, length)
+            two, _ = gram_hashes(words._replace(hashes=mix(words.hashes)), length)
+            place, row = np.searchsorted(at, wanted), words.row[wanted]
+            columns = [pa.array(one[place].view(np.int64)), pa.array(two[place].view(np.int64)), batch.column(0).take(pa.array(row))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array((wanted - words.first[row]).astype(np.int32))], names=["one", "two", "doc", "begin"])
+
+    return run
+
+
 def _common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """How many leading words two arrays of rows share; 0 marks the end of a text."""
     differ = (one != two) | (one == 0)
@@ -70,7 +92,7 @@ def _common(one: np.ndarray, two: np.ndarray) -> np.ndarray:
 
 
 def _compare(length: int):
-    """Matches of sorted suffixes with their neighbours from other documents; also returns the first and last suffix."""
+    """Matches of sorted suffixes with their neighbours from other documents."""
 
     def matches(keys: np.ndarray, doc: np.ndarray, at: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, ...]:
         right = _common(keys[one, :length], keys[two, :length])
@@ -81,12 +103,9 @@ def _compare(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
-        first = last = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            first = first or batch.slice(0, 1)
-            last = batch.slice(batch.num_rows - 1, 1)
             rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
             rows = rows.combine_chunks()
             keys = np.frombuffer(b"".join(rows["suffix"].to_pylist()), ">u4").astype(np.uint32).reshape(len(rows), 2 * length)
@@ -102,14 +121,10 @@ def _compare(length: int):
                 found.append(matches(keys, doc, at, before, bounds[group[before] - step + 1] - 1))
             columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0]), *(pa.array(x.astype(np.int32)) for x in columns[1:3]), pa.array(columns[3]), pa.nulls(len(columns[0]), pa.binary())],
+                [pa.array(columns[0]), *(pa.array(x.astype(np.int32)) for x in columns[1:3]), pa.array(columns[3])],
                 schema=_FOUND,
             )
             held = rows.slice(int(bounds[max(len(bounds) - 1 - NEIGHBOURS, 0)]))
-        for edge in (first, last):
-            if edge is not None:
-                at = edge.column(2)
-                yield pa.RecordBatch.from_arrays([edge.column(1), at, at, edge.column(1), edge.column(0)], schema=_FOUND)
 
     return run
 
@@ -126,18 +141,24 @@ def shared_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
     texts = rows.groupBy("doc").agg(F.min("text").alias("text"))
     every, places = (table.mapInArrow(_suffix_places(length), "start long, doc long, at int") for table in (rows, texts))
-    starts = cut_lineage(every.groupBy("start").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("start"))
-    listed = places.join(starts, "start").groupBy("doc").agg(F.collect_list("at").alias("places"))
-    suffixes = texts.join(listed, "doc").select("doc", "text", "places").mapInArrow(_suffixes(length), "suffix binary, doc long, at int")
-    order = ["suffix", "doc", "at"]
-    inside = cut_lineage(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_compare(length), _FOUND_DDL))
-    edges = inside.where("suffix IS NOT NULL").select("suffix", "doc", F.col("begin").alias("at"))
-    between = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(_compare(length), _FOUND_DDL)
+    counted = every.groupBy("start").agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("suffixes"))
+    starts = cut_lineage(counted.where("low < high").select("start", (F.col("suffixes") > NEIGHBOURS + 1).alias("crowded")))
+    few, many = (F.collect_list(F.when(F.col("crowded") == crowded, F.col("at"))) for crowded in (False, True))
+    marked = texts.join(places.join(starts, "start").groupBy("doc").agg(few.alias("few"), many.alias("many")), "doc").select("doc", "text", "few", "many")
+
+    # Suffixes with the same first words go to one task, which has all their neighbours.
+    suffixes = marked.mapInArrow(_suffixes(length), "suffix binary, doc long, at int")
+    sorted_ = suffixes.repartitionByRange(F.substring("suffix", 1, 4 * SEED_WORDS)).sortWithinPartitions("suffix", "doc", "at")
+    near = sorted_.mapInArrow(_compare(length), _FOUND_DDL)
+
+    runs = marked.mapInArrow(_runs(length), "one long, two long, doc long, begin int")
+    shared = runs.groupBy("one", "two").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    other = F.when(F.col("doc") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    far = runs.join(shared, ["one", "two"]).select("doc", "begin", (F.col("begin") + length).alias("end"), other.alias("other"))
 
     ordered = Window.partitionBy("doc").orderBy("begin", "end", "other")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    found = inside.union(between).where("suffix IS NULL").select("doc", "begin", "end", "other")
-    parts = found.withColumn("new", F.coalesce((F.col("begin") > reached).cast("int"), F.lit(1))).withColumn("passage", F.sum("new").over(ordered))
+    parts = near.union(far).withColumn("new", F.coalesce((F.col("begin") > reached).cast("int"), F.lit(1))).withColumn("passage", F.sum("new").over(ordered))
     return (
         parts.groupBy("doc", "passage")
         .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("other").alias("other_id"))

@@ -87,6 +87,21 @@ def test_shared_passages_span_documents_only(docs, empty):
     assert shared_passages(empty).count() == 0
 
 
+def test_shared_passages_are_found_among_common_words(spark):
+    """Two texts share the words before a line that many others have too, which sorts the others between them."""
+    line, shared = invented(2149, 12), invented(51, 45)
+    texts = {at: [*invented(100 + at, 60), *line, *invented(1000 + at, 60)] for at in range(300)}
+    for at in range(300, 340):
+        texts[at] = [word for other in range(52, 72) for word in (*invented(other, 12), *invented(100 * at + other, 20))]
+    for at in (20, 250):
+        texts[at] = [*shared, *line[:6], *invented(1000 + at, 1)]
+    runs = {at: {tuple(words[i : i + 50]) for i in range(len(words) - 49)} for at, words in texts.items()}
+    assert runs[20] & runs[250]
+    docs = spark.createDataFrame([(at, " ".join(words)) for at, words in texts.items()], "doc_id long, text string")
+    found = {(row.doc_id, row.begin, row.end, row.other_id) for row in shared_passages(docs).collect()}
+    assert found == {(20, 0, 51, 250), (250, 0, 51, 20)}
+
+
 def test_quality_counts(docs, rows, empty):
     found = {row.doc_id: row for row in judge_quality(docs).collect()}
     for doc, text, *_ in rows:

@@ -21,26 +21,43 @@ from tablelab.llm.personal_data import pseudonymise, session_key
 from tablelab.llm.piece_codec import default_model, encode
 
 
+ROW = "__row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key that only rows with the same `doc_id` and text share, whether or not they have an id."""
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts with their keys as ids, so that each verdict is about one text."""
+    return _keyed(docs).select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the documents whose `doc_id` is in `unwanted`; documents without an id stay."""
-    return docs.join(unwanted.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Drop the rows whose key is among the ids in `unwanted`."""
+    return _keyed(docs).join(unwanted.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*docs.columns)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language no model explains; those without a letter are among them."""
-    found = identify(fit_languages(docs.where(~held_out("doc_id"))), docs)
+    found = identify(fit_languages(docs.where(~held_out("doc_id"))), _by_key(docs))
     return _without(docs, found.where("rejected"))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = near_duplicates(docs)
-    return _without(docs, found.where("NOT kept"))
+    """Keep one row of each group of near duplicates: the smallest id, and a row without an id only if no other has one."""
+    found = near_duplicates(_by_key(docs)).select("doc_id", "component_id").distinct()
+    ids = _keyed(docs).select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("own")).distinct()
+    first = F.min(F.struct(F.col("own").isNull(), "own", "doc_id")).alias("first")
+    kept = found.join(ids, "doc_id").groupBy("component_id").agg(first).select("first.doc_id")
+    unwanted = found.join(kept, "doc_id", "left_anti").select(F.col("doc_id").alias(ROW))
+    return _keyed(docs).join(unwanted, ROW, "left_anti").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def unseen_tests(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the `benchmark` table."""
-    return _without(docs, benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    return _without(docs, benchmark_passages(_by_key(docs), read_table(spark, sf_dir, "benchmark")))
 
 
 def hidden_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 A text is cut before each run of spaces, because no piece reaches from a letter over a space. Each stretch is
 merged as the model prescribes: an agenda holds the neighbouring pairs that form a piece, and the best one is merged until
-none is left. With dropout, a keyed hash of the stretch, the pair's place and the document's variant decides
+none is left. With dropout, a keyed hash of the document, the stretch and its place in the text, and the pair's place decides
 whether a candidate is skipped, so a document always gets the same pieces under one seed, and other pieces under another.
 Whatever is skipped, the pieces spell the text, so decoding returns it exactly.
 
-The agendas of all distinct stretches of a batch advance together, one merge each at a time, in array operations.
+Without dropout, equal stretches of a batch are merged once. The agendas of all stretches advance together, one merge each at a time, in array operations.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from tablelab.llm.words import SpanHasher, mix, pieces, text_buffer
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 4
 BATCH_BYTES = 4 << 20
 LONG = 64
 GROUP = 50_000
@@ -206,9 +205,13 @@ def encode_texts(model: PieceModel, texts: pa.Array, variants: np.ndarray, seed:
         return pa.array([[]] * len(texts), pa.list_(pa.int32()))
     ends = np.append(begins[1:], len(data))
     per_text = np.searchsorted(begins, offsets)
-    variant = np.repeat(mix(variants.astype(np.uint64) + np.uint64(seed) * np.uint64(1 << 32)), np.diff(per_text))
     spans = SpanHasher(data)
-    codes, keys = pd.factorize(spans(begins, ends) ^ variant)
+    keys = spans(begins, ends)
+    if dropout:
+        text = mix(variants.astype(np.uint64) ^ mix(np.array([seed]).astype(np.uint64)))
+        place = np.arange(len(begins)) - np.repeat(per_text[:-1], np.diff(per_text))
+        keys ^= mix(np.repeat(text, np.diff(per_text)) + place.astype(np.uint64))
+    codes, keys = pd.factorize(keys)
     first = np.empty(len(keys), np.int64)
     first[codes[::-1]] = np.arange(len(codes))[::-1]
     groups = [
@@ -269,13 +272,13 @@ def _decoder(model: PieceModel, at: int, column: str):
 def _with_variants(docs: DataFrame) -> DataFrame:
     """All columns but `pieces`, with `text` and each document's variant last."""
     others = [name for name in docs.columns if name not in ("pieces", "text")]
-    return docs.select(*others, F.col("text").cast("string").alias("text"), F.pmod(F.xxhash64("doc_id"), F.lit(VARIANTS)).alias("__variant"))
+    return docs.select(*others, F.col("text").cast("string").alias("text"), F.xxhash64("doc_id").alias("__variant"))
 
 
 def encode(docs: DataFrame, model: PieceModel, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
     """Add `pieces`, the ids that spell `text`, to every row; a column of that name is replaced and all others stay.
 
-    `doc_id` and `seed` choose one of a few variants of each word's pieces; `dropout` is the share of merges skipped, and 0 gives
+    `doc_id`, `seed` and a word's place in the text choose its pieces; `dropout` is the share of merges skipped, and 0 gives
     the model's own encoding. A null text has null pieces, an empty one none. An empty table gives an empty result.
     """
     rows = _with_variants(docs)

@@ -203,6 +203,19 @@ def test_pieces_decode_to_the_text(docs, rows, empty):
     assert encode_and_decode(empty, model).count() == 0
 
 
+def test_equal_words_get_many_segmentations(spark):
+    model = default_model()
+    docs = spark.createDataFrame([(1, " ".join(["international"] * 500))], "doc_id long, text string")
+    row = encode_and_decode(docs, model, dropout=0.3).first()
+    words, ids = set(), []
+    for piece in row.pieces:
+        if ids and model.data[model.offsets[piece]] == 32:
+            words.add(tuple(ids))
+            ids = []
+        ids.append(piece)
+    assert row.decoded == " ".join(["international"] * 500) and len(words) > 4
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"

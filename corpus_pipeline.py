@@ -1,7 +1,7 @@
 """Preparation of training documents: from raw texts to token ids, in five stages.
 
 Each stage takes the documents that the one before it kept, as a table with the columns of `documents`, and
-returns what it keeps; the last adds token ids. Between stages the documents are written as Parquet, so a lost
+returns what it keeps; the last adds token ids and whether they decode to the text. Between stages the documents are written as Parquet, so a lost
 executor or a restart costs one stage at most.
 """
 
@@ -18,7 +18,7 @@ from tablelab.llm.held_out import held_out
 from tablelab.llm.language_id import fit_languages, identify
 from tablelab.llm.near_duplicates import near_duplicates
 from tablelab.llm.personal_data import pseudonymise, session_key
-from tablelab.llm.piece_codec import default_model, encode
+from tablelab.llm.piece_codec import default_model, encode_and_decode
 
 
 ROW = "__row"
@@ -69,8 +69,9 @@ def hidden_persons(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text, with merge-dropout."""
-    return encode(docs, default_model())
+    """Add the SentencePiece ids of each text, with merge-dropout, and as `lossless` whether decoding them returns the text."""
+    decoded = encode_and_decode(docs, default_model())
+    return decoded.withColumn("lossless", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

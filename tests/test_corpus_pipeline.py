@@ -20,3 +20,8 @@ def test_rows_without_ids_and_repeated_rows(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = corpus_pipeline.unseen_tests(spark, docs, str(tmp_path)).collect()
     assert len(clean) == 7 and not any(item in row.text for row in clean)
+
+
+def test_tokens_are_decoded_again(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None), (3, "")], "doc_id long, text string")
+    assert all(row.lossless and "pieces" in row for row in corpus_pipeline.token_ids(spark, docs, "").collect())

@@ -111,27 +111,19 @@ def encode_dictionary(c: ColumnOrName, codes: Mapping[str, int] = SPECIES_CODES)
     return lookup(F.lower(_col(c)), lowered).cast("int")
 
 
-def clean_text(c: ColumnOrName, urls_first: bool = True) -> Column:
+def clean_text(c: ColumnOrName) -> Column:
     """Cleaned copy of free text.
 
     Steps, in order: remove URLs (``http://`` or ``https://`` up to the next
     whitespace); turn every character that is not an ASCII letter or digit
     into a space; remove all-digit words; remove words of one or two
     characters; collapse whitespace runs to one space. No trimming, no case
-    change. With ``urls_first=False`` the URL step runs after punctuation is
-    gone, where it can no longer match.
+    change.
     """
-    def urls(x: Column) -> Column:
-        return F.regexp_replace(x, r"https?://\S*", "")
-
-    x = _col(c)
-    if urls_first:
-        x = urls(x)
+    x = F.regexp_replace(_col(c), r"https?://\S*", "")
     x = F.regexp_replace(x, r"[^A-Za-z0-9]", " ")
     x = F.regexp_replace(x, r"\b[0-9]+\b", "")
     x = F.regexp_replace(x, r"\b[A-Za-z0-9]{1,2}\b", "")
-    if not urls_first:
-        x = urls(x)
     return F.regexp_replace(x, r"\s+", " ")
 
 

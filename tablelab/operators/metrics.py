@@ -6,8 +6,9 @@ Every metric is derived from one of two small reductions of the scored rows:
 - the threshold table: per (run, distinct score), the positives and negatives
   at that score and their running totals in order of falling score.
 
-The running totals are computed by :func:`running_totals` over score ranges,
-so a run with many distinct scores is not ordered in a single task.
+The running totals are computed by :func:`running_totals` over score ranges
+that hold about equally many scores each, so a run with many distinct scores is not
+ordered in a single task, however its scores are distributed.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.context import cut_lineage
-from tablelab.operators.ordering import running_totals
-
-SCORE_RANGES = 1024
+from tablelab.operators.ordering import range_cuts, range_number, running_totals
 
 
 def _c(name: str) -> Column:
@@ -44,7 +43,8 @@ def confusion_matrix(counts: DataFrame, keys: Sequence[str], label: str = "label
     """
     keys = list(keys)
     seen = counts.select(*keys, F.explode(F.array(_c(label), _c(prediction))).alias("class"))
-    classes = seen.groupBy(*keys).agg(F.array_sort(F.collect_set("class")).alias("predictions"))
+    # Grouping takes all NaN for one value; collecting a set does not.
+    classes = seen.distinct().groupBy(*keys).agg(F.array_sort(F.collect_list("class")).alias("predictions"))
     lines = classes.select(*keys, "predictions", F.explode("predictions").alias(label))
     cells = lines.select(*keys, "predictions", label, F.posexplode("predictions").alias("_place", prediction))
     return (
@@ -86,8 +86,7 @@ def binary_cells(df: DataFrame, keys: Sequence[str], label: str = "label", predi
 
 
 def threshold_table(
-    df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", ranges: int = SCORE_RANGES,
-    materialize: bool = True,
+    df: DataFrame, keys: Sequence[str], score: str = "score", label: str = "label", materialize: bool = True
 ) -> DataFrame:
     """Per (keys, distinct score), in order of falling score.
 
@@ -108,16 +107,18 @@ def threshold_table(
         # The per-score table feeds three branches; writing it once to the
         # checkpoint folder keeps the scored rows from being scanned again.
         per_score = cut_lineage(per_score)
-    totals = per_score.groupBy(*[_c(k) for k in keys]).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    coarse = F.floor(-F.col("threshold") * F.lit(ranges))
+    totals = per_score.groupBy(*[_c(k) for k in keys]).agg(
+        F.sum("pos").alias("P"), F.sum("neg").alias("N"), range_cuts(F.col("threshold")).alias("_cuts")
+    )
     running = running_totals(
-        per_score.where(F.col("threshold").isNotNull()),
+        per_score.where(F.col("threshold").isNotNull()).join(totals.select(*keys, "_cuts"), list(keys)),
         keys,
         order=[F.col("threshold").desc()],
-        coarse=coarse,
+        coarse=-range_number(F.col("threshold"), F.col("_cuts")),
         sums={"cum_pos": F.col("pos"), "cum_neg": F.col("neg")},
         row_number="idx",
-    )
+    ).drop("_cuts")
+    totals = totals.drop("_cuts")
     return totals.join(running, list(keys), "left")
 
 

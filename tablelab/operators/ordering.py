@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGES = 256
+
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -31,8 +33,8 @@ def running_totals(
     """Add inclusive running sums (and optionally a row number) within ``keys``.
 
     ``order`` gives the row order within a key; ``coarse`` must never decrease
-    along that order (for example the month of a date, or a score range when
-    ordering by falling score). Each entry of ``sums`` names an output column
+    along that order (for example the month of a date, or the negative of
+    :func:`range_number` when ordering by falling score). Each entry of ``sums`` names an output column
     holding the running sum of its expression. ``row_number`` names a 1-based
     position column. Null keys form their own group.
     """
@@ -72,6 +74,24 @@ def running_totals(
     return out.drop(*drop)
 
 
+def range_cuts(value: Column, ranges: int = RANGES) -> Column:
+    """An aggregate: up to ``ranges - 1`` values, ascending, that cut a group into ranges of about equal row counts.
+
+    They come from a quantile sketch, so their number and the sketch's size do not grow with the group.
+    """
+    return F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 20 * ranges)
+
+
+def range_number(value: Column, cuts: Column, ranges: int = RANGES) -> Column:
+    """How many of the ``cuts`` are at most ``value``, found by halving; it never falls as ``value`` rises."""
+    steps = [1 << i for i in reversed(range((ranges - 1).bit_length()))]
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]),
+        F.lit(0),
+        lambda at, step: F.when(F.get(cuts, at + step - 1) <= value, at + step).otherwise(at),
+    )
+
+
 def competition_rank(df: DataFrame, value: str, name: str = "rank", descending: bool = True) -> DataFrame:
     """Rank rows by ``value``: 1 + the number of rows with a strictly better value.
 

@@ -2,18 +2,22 @@
 
 Exact quantiles here are the smallest value v with at least q of the values
 <= v (``percentile_disc``). Instead of sorting each column in one task, a
-first pass gets approximate bounds with a known rank error, and a second pass
-counts the values below each band and orders only the few values inside it.
+quantile sketch gives a band of values that must hold the wanted one. While a
+band may hold many values, the values below and inside it are counted and a
+sketch of the inside gives a narrower one. Only the last band is put in order.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
+BAND_VALUES = 1_000_000
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs=DEFAULT_PROBS, accuracy: int = 10_000) -> DataFrame:
@@ -43,80 +47,103 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs=DEFAULT_PROBS,
     )
 
 
-def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("v"))
-                    for c in columns
-                ]
-            )
-        )
-    ).where(F.col("v").isNotNull())
+class _Band(NamedTuple):
+    """The values from ``low`` to ``high`` of a column, which include the one of the given rank."""
+
+    column: str
+    place: int
+    rank: int
+    low: float
+    high: float
+
+
+def _ordered(column: str) -> Column:
+    """A column's values as doubles, with NaN, which ranks after every number, as infinity for the sketches."""
+    x = F.col(f"`{column}`").cast("double")
+    return F.when(F.isnan(x), F.lit(math.inf)).otherwise(x)
+
+
+def _inside(band: _Band) -> Column:
+    return _ordered(band.column).between(F.lit(band.low), F.lit(band.high))
+
+
+def _narrowed(df: DataFrame, bands: Sequence[_Band], slack: float, accuracy: int) -> list[_Band]:
+    """Count the values below and inside each band, and let a sketch of the inside give a narrower one."""
+    counts = df.agg(
+        *[F.count_if(_ordered(b.column) < b.low).alias(f"below_{i}") for i, b in enumerate(bands)],
+        *[F.count_if(_inside(b)).alias(f"inside_{i}") for i, b in enumerate(bands)],
+    ).first()
+    shares = [(b.rank - counts[f"below_{i}"]) / counts[f"inside_{i}"] for i, b in enumerate(bands)]
+    ends = df.agg(
+        *[
+            F.percentile_approx(F.when(_inside(b), _ordered(b.column)), [max(0.0, q - slack), min(1.0, q + slack)], accuracy)
+            for b, q in zip(bands, shares, strict=True)
+        ]
+    ).first()
+    return [b._replace(low=low, high=high) for b, (low, high) in zip(bands, ends, strict=True)]
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probs=DEFAULT_PROBS, accuracy: int = 20_000
+    df: DataFrame, columns: Sequence[str], probs=DEFAULT_PROBS, accuracy: int = 20_000, band_values: int = BAND_VALUES
 ) -> DataFrame:
     """Exact lower quantiles (``percentile_disc``) of many columns, distributed.
 
     Returns column_name, n and one DOUBLE per probability named ``p<prob>``
-    (null when a column has no values). The target rank is ``max(1, ceil(q n))``.
-    Pass 1: n and approximate quantiles at q +/- 4/accuracy, which bracket the
-    target rank. Pass 2: per band, count values below it and keep the values
-    inside it; only the band is ordered by a window.
+    (null when a column has no values). The target rank is ``max(1, ceil(q n))``,
+    and NaN ranks after every number. The sketches run when this is called: one,
+    and another each time that the rows exceed ``band_values`` by a factor of
+    ``accuracy / 10``. The driver learns a few numbers for each column and probability.
     """
-    probs = list(probs)
-    eps = 4.0 / accuracy
-    bracket = []
-    for p in probs:
-        bracket += [max(0.0, p - eps), min(1.0, p + eps)]
-    vals = _long_values(df, columns)
-    pass1 = vals.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", bracket, accuracy).alias("b"),
+    probs, columns = list(probs), list(columns)
+    slack = 4.0 / accuracy
+    bracket = [end for p in probs for end in (max(0.0, p - slack), min(1.0, p + slack))]
+    first = df.agg(
+        *[F.count(F.col(f"`{c}`")).alias(f"n_{i}") for i, c in enumerate(columns)],
+        *[F.count_if(~F.isnan(F.col(f"`{c}`").cast("double"))).alias(f"numbers_{i}") for i, c in enumerate(columns)],
+        *[F.percentile_approx(_ordered(c), bracket, accuracy).alias(f"ends_{i}") for i, c in enumerate(columns)],
+    ).first()
+    bands, known = [], []
+    for i, c in enumerate(columns):
+        n, ends = first[f"n_{i}"], first[f"ends_{i}"]
+        for j, p in enumerate(probs):
+            rank = max(1, math.ceil(p * n))
+            if n and rank > first[f"numbers_{i}"]:
+                known.append((c, j, math.nan))
+            elif n:
+                bands.append(_Band(c, j, rank, ends[2 * j], ends[2 * j + 1]))
+    left = max((first[f"n_{i}"] for i in range(len(columns))), default=0) * 2.5 * slack
+    while bands and left > band_values:
+        bands = _narrowed(df, bands, slack, accuracy)
+        left *= 2.5 * slack
+    spark = df.sparkSession
+    values = spark.createDataFrame(known, "column_name STRING, place INT, value DOUBLE")
+    if bands:
+        values = values.unionByName(_ranked(df, bands))
+    wide = values.groupBy("column_name").pivot("place", list(range(len(probs)))).agg(F.first("value"))
+    totals = spark.createDataFrame([(c, first[f"n_{i}"]) for i, c in enumerate(columns)], "column_name STRING, n BIGINT")
+    return totals.join(wide, "column_name", "left").select(
+        "column_name", "n", *[F.col(f"`{j}`").alias(f"p{p}") for j, p in enumerate(probs)]
     )
-    bands = pass1.select(
-        "column_name",
-        "n",
+
+
+def _ranked(df: DataFrame, bands: Sequence[_Band]) -> DataFrame:
+    """The value of each band's rank: column_name, place, value."""
+    below = df.agg(*[F.count_if(_ordered(b.column) < b.low).alias(f"below_{i}") for i, b in enumerate(bands)]).select(
         F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(j).alias("qi"),
-                        F.col("b")[2 * j].alias("lo"),
-                        F.col("b")[2 * j + 1].alias("hi"),
-                        F.greatest(F.lit(1), F.ceil(F.lit(p) * F.col("n"))).cast("bigint").alias("k"),
+                        F.lit(i).alias("band"), F.lit(b.column).alias("column_name"), F.lit(b.place).alias("place"),
+                        (F.lit(b.rank) - F.col(f"below_{i}")).alias("rank"),
                     )
-                    for j, p in enumerate(probs)
+                    for i, b in enumerate(bands)
                 ]
             )
-        ),
-    )
-    # Values strictly below each band, and the values inside it.
-    joined = vals.join(F.broadcast(bands), "column_name")
-    below = joined.groupBy("column_name", "qi").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (
-        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("column_name", "qi", "v")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    w = Window.partitionBy("column_name", "qi").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        inside.join(below, ["column_name", "qi"])
-        .join(F.broadcast(bands.select("column_name", "qi", "k")), ["column_name", "qi"])
-        .withColumn("cum", F.col("below") + F.sum("c").over(w))
-        .where(F.col("cum") >= F.col("k"))
-        .groupBy("column_name", "qi")
-        .agg(F.min("v").alias("value"), F.first("below").alias("below"))
-    )
-    wide = ranked.groupBy("column_name").pivot("qi", list(range(len(probs)))).agg(F.first("value"))
-    names = F.array(*[F.lit(c) for c in columns])
-    all_cols = df.sparkSession.range(1).select(F.explode(names).alias("column_name"))
-    out = all_cols.join(pass1.select("column_name", "n"), "column_name", "left").join(wide, "column_name", "left")
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-        *[F.col(f"`{j}`").alias(f"p{p}") for j, p in enumerate(probs)],
+        )
     )
+    cells = F.array(*[F.when(_inside(b), F.struct(F.lit(i).alias("band"), _ordered(b.column).alias("value"))) for i, b in enumerate(bands)])
+    counts = df.select(F.inline(F.array_compact(cells))).groupBy("band", "value").agg(F.count(F.lit(1)).alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy("band").orderBy("value"))
+    # One row for each column and probability.
+    reached = counts.withColumn("upto", upto).join(F.broadcast(below), "band").where("upto >= rank")
+    return reached.groupBy("column_name", "place").agg(F.min("value").alias("value"))

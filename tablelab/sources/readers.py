@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.functions.scalars import DECIMAL, to_decimal
-from tablelab.sources.records import parse_json_objects
+from tablelab.sources.records import json_object_fields, text_value, whole_value
 
 # Column names of headerless flower measurement files, by position.
 SPECIMEN_COLUMNS = ["sepal_length", "sepal_width", "petal_length", "petal_width", "species"]
@@ -76,16 +76,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     the rest of the record is still read. A line that is not one JSON object
     gives nulls everywhere and its text in ``corrupt``.
     """
-    parsed = parse_json_objects(read_text_lines(spark, path), "value")
-    valid = F.col("_valid")
-    v = F.col("_v")
+    names = ["_id", "age", "gender", "eyeColor", "name", "tags"]
+    parsed = read_text_lines(spark, path).select("value", json_object_fields("value", names).alias("v"))
     return parsed.select(
-        F.when(valid, F.try_variant_get(v, "$._id", "string")).alias("_id"),
-        F.when(valid, F.col("_age")).alias("age"),
-        F.when(valid, F.try_variant_get(v, "$.gender", "string")).alias("gender"),
-        F.when(valid, F.try_variant_get(v, "$.eyeColor", "string")).alias("eyeColor"),
-        F.when(valid, F.try_variant_get(v, "$.name.first", "string")).alias("name_first"),
-        F.when(valid, F.try_variant_get(v, "$.name.last", "string")).alias("name_last"),
-        F.when(valid, F.try_variant_get(v, "$.tags", "array<string>")).alias("tags"),
-        F.when(~valid, F.col("value")).alias("corrupt"),
+        text_value(F.col("v._id")).alias("_id"),
+        whole_value(F.col("v.age")).alias("age"),
+        text_value(F.col("v.gender")).alias("gender"),
+        text_value(F.col("v.eyeColor")).alias("eyeColor"),
+        F.try_variant_get("v.name", "$.first", "string").alias("name_first"),
+        F.try_variant_get("v.name", "$.last", "string").alias("name_last"),
+        F.try_variant_get("v.tags", "$", "array<string>").alias("tags"),
+        F.when(F.col("v").isNull(), F.col("value")).alias("corrupt"),
     )

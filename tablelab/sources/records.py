@@ -116,24 +116,6 @@ def usable_specimens(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return s.where(ok).select(line_col, *SPECIMEN_MEASUREMENTS, F.col("class").cast("double").alias("label"))
 
 
-def parse_json_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse each line once into a VARIANT ``_v``; ``_valid`` marks a single JSON object.
-
-    Also adds ``_age``: the ``age`` field as BIGINT when it is a JSON number
-    without a fraction, else null.
-    """
-    # Inside a list that ends in a mark, text or a second object after the first one shifts the mark or fails to parse.
-    marked = lines.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end"]'))))
-    alone = (F.try_variant_get("_list", "$[1]", "string") == "end") & F.try_variant_get("_list", "$[2]", "variant").isNull()
-    with_v = marked.withColumn("_v", F.when(alone, F.try_variant_get("_list", "$[0]", "variant"))).drop("_list")
-    age_v = F.try_variant_get(F.col("_v"), "$.age", "variant")
-    return with_v.select(
-        "*",
-        (F.col("_v").isNotNull() & F.col(line_col).rlike(r"^\s*\{")).alias("_valid"),
-        F.when(F.schema_of_variant(age_v) == "BIGINT", F.try_variant_get(F.col("_v"), "$.age", "bigint")).alias("_age"),
-    )
-
-
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -158,24 +140,33 @@ def json_object_fields(line: Column | str, fields: Sequence[str] = ()) -> Column
     return F.when(alone, F.try_element_at(items, F.lit(1)))
 
 
+def text_value(value: Column) -> Column:
+    """The text of a VARIANT value; a number or flag gives its own text."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def whole_value(value: Column) -> Column:
+    """A VARIANT value as BIGINT when it is a JSON number without a fraction, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+
+
 def parse_profiles(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Valid profile JSON lines as typed rows; invalid lines are dropped.
 
     ``is_active`` is true only when ``isActive`` is the JSON literal true.
     """
-    p = parse_json_objects(lines, line_col).where("_valid")
-    v = F.col("_v")
-    active = F.try_variant_get(v, "$.isActive", "variant")
-    return p.select(
-        F.try_variant_get(v, "$._id", "string").alias("_id"),
-        F.col("_age").alias("age"),
-        F.try_variant_get(v, "$.gender", "string").alias("gender"),
-        F.try_variant_get(v, "$.eyeColor", "string").alias("eyeColor"),
+    names = ["_id", "age", "gender", "eyeColor", "isActive", "about"]
+    parsed = lines.select(json_object_fields(line_col, names).alias("v")).where(F.col("v").isNotNull())
+    active = F.col("v.isActive")
+    return parsed.select(
+        text_value(F.col("v._id")).alias("_id"),
+        whole_value(F.col("v.age")).alias("age"),
+        text_value(F.col("v.gender")).alias("gender"),
+        text_value(F.col("v.eyeColor")).alias("eyeColor"),
         F.coalesce(
-            (F.schema_of_variant(active) == "BOOLEAN") & F.try_variant_get(v, "$.isActive", "boolean"),
-            F.lit(False),
+            (F.schema_of_variant(active) == "BOOLEAN") & F.try_variant_get(active, "$", "boolean"), F.lit(False)
         ).alias("is_active"),
-        F.try_variant_get(v, "$.about", "string").alias("about"),
+        text_value(F.col("v.about")).alias("about"),
     )
 
 

@@ -17,8 +17,6 @@ def test_clean_text_removes_urls_first(spark):
     text = ["Go to https://example.com/a1 now, 42 times!", None, "Café x1 ab abc"]
     got = column_values(spark, text, "t STRING", scalars.clean_text("t"))
     assert got == [" now times ", None, "Caf abc"]
-    old = column_values(spark, text[:1], "t STRING", scalars.clean_text("t", urls_first=False))
-    assert old == [" https example com now times "]
 
 
 def test_parse_us_date(spark):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -20,7 +21,9 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.storagelevel import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,6 +108,42 @@ def kmeans(k: int = 10, seed: int = 1, max_iter: int = 20, tol: float = 1e-4) ->
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, predictionCol="cluster")
 
 
+def classifier(name: str, n_inputs: int, n_classes: int, seed: int = 5043, reg_param: float = 0.0) -> Estimator:
+    """The classifier of a given name for labels 0 to ``n_classes - 1``.
+
+    Names: ``logistic_regression``, ``naive_bayes``, ``decision_tree``, ``random_forest``, ``boosted_trees``,
+    ``perceptron`` and ``one_vs_rest`` (of logistic regressions). Boosted trees know two classes only, so with more they
+    learn one class against the rest at a time. The perceptron gets standardised features, without which columns of large
+    numbers drown the others.
+    """
+    if name == "boosted_trees" and n_classes > 2:
+        return OneVsRest(classifier=boosted_trees(seed))
+    if name == "perceptron":
+        scaler = StandardScaler(inputCol="features", outputCol="_scaled", withMean=True, withStd=True)
+        network = perceptron(n_inputs, max(n_classes, 2), seed=seed).setFeaturesCol("_scaled")
+        return Pipeline(stages=[scaler, network])
+    makers = {
+        "logistic_regression": lambda: logistic_regression(reg_param=reg_param),
+        "naive_bayes": naive_bayes,
+        "decision_tree": lambda: decision_tree(seed),
+        "random_forest": lambda: random_forest(seed),
+        "boosted_trees": lambda: boosted_trees(seed),
+        "one_vs_rest": lambda: one_vs_rest(reg_param),
+    }
+    if name not in makers:
+        raise ValueError(f"unknown classifier {name!r}; known are perceptron, {', '.join(makers)}")
+    return makers[name]()
+
+
+def least_squares(label: str, max_iter: int = 1000, tol: float = 1e-12) -> LinearRegression:
+    """Unpenalised least squares with intercept, solved from the normal equations.
+
+    Indicator columns that determine one another leave many solutions, which predict the same for rows like the training
+    rows. The solver then descends to one of them on the driver, which holds one number for each pair of columns.
+    """
+    return LinearRegression(labelCol=label, solver="normal", regParam=0.0, maxIter=max_iter, tol=tol, predictionCol="prediction")
+
+
 def probability_of(index: int, probability: str = "probability") -> Column:
     """Probability of class ``index`` from a probability vector."""
     return vector_to_array(F.col(probability))[int(index)]

@@ -10,6 +10,7 @@ from tablelab.context import read_table, scratch_path
 from tablelab.functions.scalars import OUTLET_SIZE_BY_TYPE
 from tablelab.operators import features as feat
 from tablelab.operators import imputation, models, profiling, selection
+from tablelab.operators.evaluation import evaluate_classifier
 
 TRAIN = "retail_train"
 TEST = "retail_test"
@@ -33,6 +34,8 @@ SEGMENT_CATEGORICAL = [
 ]
 SEGMENT_NUMERIC = ["Item_Weight", "Item_Visibility", "Item_MRP", "Outlet_Establishment_Year", "Item_Outlet_Sales"]
 SEGMENT_SEED = 99999999
+CLASSIFIED_CATEGORICAL = ["Item_Fat_Content", "Item_Type", "Outlet_Identifier", "Outlet_Size", "Outlet_Location_Type"]
+CLASSIFIED_NUMERIC = ["Item_Weight", "Item_Visibility", "Item_MRP", "Outlet_Establishment_Year"]
 
 
 def train(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -238,6 +241,55 @@ def segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return result
 
 
+def classification_job(
+    spark: SparkSession,
+    base_dir: str,
+    label: str = "Outlet_Type",
+    categorical=CLASSIFIED_CATEGORICAL,
+    numeric=CLASSIFIED_NUMERIC,
+    classifier: str = "one_vs_rest",
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Learn ``label`` from the listed columns of the training extract and evaluate the classifier on the scoring extract."""
+    tables = [read_table(spark, base_dir, name) for name in (TRAIN, TEST)]
+    out_dir = out_dir or scratch_path(spark, "retail_classification")
+    return evaluate_classifier(*tables, label, categorical, numeric, out_dir, classifier)
+
+
+def _fit_sales(rows: DataFrame, means: dict[str, float]) -> PipelineModel:
+    """Encoding and least squares of sales; a missing category is an indicator of its own."""
+    filled = rows.fillna(means)
+    encoding = feat.fit_encoding(filled, ENCODED, list(means))
+    data = encoding.transform(filled).select("features", "Item_Outlet_Sales")
+    return PipelineModel(stages=[*encoding.stages, models.least_squares("Item_Outlet_Sales").fit(data)])
+
+
+def sales_prediction_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The scoring extract with ``predicted_sales``, by least squares on all columns of the training extract but the item code.
+
+    Missing numbers count as the training mean of their column. The table ``errors`` under ``out_dir`` has the mean squared, root mean squared and mean
+    absolute error on 30% of the training rows, from a fit on the others.
+    """
+    out_dir = out_dir or scratch_path(spark, "retail_sales_prediction")
+    sales = F.col("Item_Outlet_Sales")
+    known = train(spark, base_dir).where(sales.isNotNull() & ~F.isnan(sales))
+    numbers = [F.col(c).cast("double").alias(c) for c in CLASSIFIED_NUMERIC]
+    given = train(spark, base_dir).agg(*[F.avg(F.when(~F.isnan(c), c)).alias(name) for c, name in zip(numbers, CLASSIFIED_NUMERIC, strict=True)])
+    # A column without any number gives no information, whatever stands in it.
+    means = {c: m if m is not None else 0.0 for c, m in given.first().asDict().items()}
+    typed = known.withColumns({c: F.col(c).cast("double") for c in CLASSIFIED_NUMERIC})
+    learnt, held = feat.train_test_split(typed)
+    error = F.col("prediction") - sales
+    scored = _fit_sales(learnt, means).transform(held.fillna(means))
+    errors = scored.agg(F.avg(error * error).alias("mse"), F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(F.abs(error)).alias("mae"))
+    errors.write.mode("overwrite").parquet(f"{out_dir}/errors")
+    rows = read_table(spark, base_dir, TEST)
+    copies = {f"_{c}": F.col(c) for c in CLASSIFIED_NUMERIC}
+    prepared = rows.withColumns(copies).withColumns({c: F.col(c).cast("double") for c in CLASSIFIED_NUMERIC}).fillna(means)
+    predicted = _fit_sales(typed, means).transform(prepared)
+    return predicted.select(*[F.col(f"_{c}" if c in CLASSIFIED_NUMERIC else c).alias(c) for c in rows.columns], F.col("prediction").alias("predicted_sales"))
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, with
 # each table registered as a view under its own name.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tablelab.sources.records import TUMOUR_FEATURES, binarize, parse_tumour_lin
 
 TABLE = "tumour_lines"
 SPLIT_SEED = 5043
+COMPARED = ["logistic_regression", "naive_bayes", "decision_tree", "random_forest", "boosted_trees", "one_vs_rest"]
 
 
 def lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,14 +121,15 @@ def classification_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     test_scores.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
     held = spark.read.parquet(f"{out_dir}/test_predictions")
     test_area = metrics.roc_area_from_table(metrics.threshold_table(held, ["split"]), ["split"]).first()["area"]
-    counts = data.agg(F.count(F.lit(1)).alias("records")).first()["records"]
+    counts = data.count()
+    n_test = held.count()
     n_train = train.count()
     table.unpersist()
     train.unpersist()
     rows = [
         ("records", float(counts)),
         ("train_rows", float(n_train)),
-        ("test_rows", float(counts - n_train)),
+        ("test_rows", float(n_test)),
         ("train_roc_area", train_area),
         ("best_threshold", float(threshold)),
         ("best_f1", best["f1"] if best else None),
@@ -134,6 +138,38 @@ def classification_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "metric STRING, value DOUBLE")
 
 
+def model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every binary classifier, fitted on the same 70% of the records and measured on the same others.
+
+    One row per model: confusion cells, the share of correct predictions and the areas under both curves. Naive Bayes needs
+    non-negative features; where a record has a negative one its row holds nulls.
+    """
+    data = labelled_records(lines(spark, base_dir))
+    train, test = split(data)
+    train = models.training_frame(train.select("features", "label"))
+    smallest = data.agg(F.least(*[F.min(c) for c in TUMOUR_FEATURES]).alias("least")).first()["least"]
+    scores = []
+    for name in COMPARED:
+        if name == "naive_bayes" and smallest is not None and smallest < 0:
+            continue
+        reg_param = 0.01 if name == "one_vs_rest" else 0.0
+        model = models.classifier(name, len(TUMOUR_FEATURES), 2, SPLIT_SEED, reg_param).fit(train)
+        # One-vs-rest has raw scores only; both kinds of score give the same order.
+        score = "rawPrediction" if name == "one_vs_rest" else "probability"
+        scores.append(model.transform(test).select(F.lit(name).alias("model"), "label", "prediction", models.probability_of(1, score).alias("score")))
+    path = scratch_path(spark, "tumour_model_scores")
+    reduce(DataFrame.unionByName, scores).write.parquet(path)
+    train.unpersist()
+    held = spark.read.parquet(path)
+    table = metrics.threshold_table(held, ["model"])
+    areas = metrics.roc_area_from_table(table, ["model"]).withColumnRenamed("area", "roc_area").join(
+        metrics.pr_area_from_table(table, ["model"]).withColumnRenamed("area", "pr_area"), "model"
+    )
+    named = spark.createDataFrame([(name,) for name in COMPARED], "model STRING")
+    cells = metrics.binary_cells(held, ["model"]).select("model", "total", "tp", "fp", "tn", "fn", "correct_ratio")
+    return named.join(cells, "model", "left").join(areas, "model", "left")
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, with
 # each table registered as a view under its own name.
 

@@ -77,6 +77,11 @@ def index_categories(rows: DataFrame, train: DataFrame, columns: Sequence[str],
     return rows
 
 
+def code_count(indexed: DataFrame, column: str) -> int:
+    """How many codes a column of :func:`index_categories` can hold, the one for null and unseen values included."""
+    return indexed.schema[column].metadata["ml_attr"]["num_vals"]
+
+
 def encoding_pipeline(categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> Pipeline:
     """Index and one-hot the categorical columns, then assemble numeric columns followed by the vectors.
 
@@ -98,13 +103,6 @@ def fit_encoding(train: DataFrame, categorical: Sequence[str], numeric: Sequence
     return encoding_pipeline(categorical, numeric, output).fit(train)
 
 
-def one_hot_features(indexed: DataFrame, categorical: Sequence[str], numeric: Sequence[str], output: str = "features") -> DataFrame:
-    """Numeric columns followed by the one-hot vectors of columns that :func:`index_categories` numbered."""
-    inputs = list(numeric) + [f"{c}_vec" for c in categorical]
-    assembler = VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="skip")
-    return Pipeline(stages=[one_hot_encoder(categorical), assembler]).fit(indexed).transform(indexed)
-
-
 def as_array(vec: str) -> Column:
     """A vector column as ARRAY<DOUBLE>."""
     return vector_to_array(_c(vec), "float64")

@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -144,6 +145,18 @@ def least_squares(label: str, max_iter: int = 1000, tol: float = 1e-12) -> Linea
     return LinearRegression(labelCol=label, solver="normal", regParam=0.0, maxIter=max_iter, tol=tol, predictionCol="prediction")
 
 
+class SummedLogLoss(Evaluator):
+    """The sum of -ln(probability given to the true class) over all rows; folds of any size add up to the whole."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        given = F.get(vector_to_array(F.col("probability")), F.col("label").cast("int"))
+        # ln(0) would be null and vanish from the sum.
+        return dataset.agg(F.coalesce(F.sum(-F.ln(F.greatest(given, F.lit(1e-300)))), F.lit(0.0))).first()[0]
+
+    def isLargerBetter(self) -> bool:
+        return False
+
+
 def probability_of(index: int, probability: str = "probability") -> Column:
     """Probability of class ``index`` from a probability vector."""
     return vector_to_array(F.col(probability))[int(index)]

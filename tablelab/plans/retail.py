@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +12,8 @@ from pyspark.sql import functions as F
 from tablelab.context import read_table, scratch_path
 from tablelab.functions.scalars import OUTLET_SIZE_BY_TYPE
 from tablelab.operators import features as feat
-from tablelab.operators import imputation, models, profiling, selection
+from tablelab.operators import clusters, imputation, models, profiling, selection
+from tablelab.operators.drift import column_drift
 from tablelab.operators.evaluation import evaluate_classifier
 
 TRAIN = "retail_train"
@@ -33,6 +37,8 @@ SEGMENT_CATEGORICAL = [
     "Outlet_Size1", "Outlet_Location_Type", "Outlet_Type",
 ]
 SEGMENT_NUMERIC = ["Item_Weight", "Item_Visibility", "Item_MRP", "Outlet_Establishment_Year", "Item_Outlet_Sales"]
+# The item catalogue grows with the data; all other categories have few values.
+SEGMENT_GROWING = ["Item_Identifier"]
 SEGMENT_SEED = 99999999
 CLASSIFIED_CATEGORICAL = ["Item_Fat_Content", "Item_Type", "Outlet_Identifier", "Outlet_Size", "Outlet_Location_Type"]
 CLASSIFIED_NUMERIC = ["Item_Weight", "Item_Visibility", "Item_MRP", "Outlet_Establishment_Year"]
@@ -222,13 +228,14 @@ def segmentation_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     cleaned = filled.withColumn("Item_Weight", F.col("_weight")).drop("_weight")
     cleaned = imputation.fill_from_lookup(cleaned, "Outlet_Size", "Outlet_Type", OUTLET_SIZE_BY_TYPE, "Outlet_Size1")
     training = cleaned.where(F.col("_split") == "train").drop("_split")
-    indexed = feat.index_categories(training, training, SEGMENT_CATEGORICAL)
-    encoded = feat.one_hot_features(indexed, SEGMENT_CATEGORICAL, SEGMENT_NUMERIC)
-    encoded = models.training_frame(encoded.select(
-        "Item_Identifier", "Outlet_Identifier", "Item_Weight", "Outlet_Size1", "Item_Outlet_Sales", "features"
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in SEGMENT_NUMERIC]
+    indexed = feat.index_categories(training.where(reduce(and_, known)), training, SEGMENT_CATEGORICAL)
+    fixed = {f"{c}_index": feat.code_count(indexed, f"{c}_index") for c in SEGMENT_CATEGORICAL if c not in SEGMENT_GROWING}
+    encoded = models.training_frame(indexed.select(
+        "Item_Identifier", "Outlet_Identifier", *SEGMENT_NUMERIC, "Outlet_Size1", *[f"{c}_index" for c in SEGMENT_CATEGORICAL]
     ))
-    clusters = models.kmeans(k=k, seed=1).fit(encoded).transform(encoded)
-    assigned = clusters.select(
+    clustered = clusters.cluster_rows(encoded, SEGMENT_NUMERIC, fixed, [f"{c}_index" for c in SEGMENT_GROWING], k)
+    assigned = clustered.select(
         "Item_Identifier", "Outlet_Identifier", "Item_Weight", "Outlet_Size1", "Item_Outlet_Sales",
         F.col("cluster").cast("int").alias("cluster"),
     )
@@ -290,6 +297,46 @@ def sales_prediction_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return predicted.select(*[F.col(f"_{c}" if c in CLASSIFIED_NUMERIC else c).alias(c) for c in rows.columns], F.col("prediction").alias("predicted_sales"))
 
 
+def extract_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each column of the scoring extract has moved from the training extract."""
+    found = column_drift(*[read_table(spark, base_dir, name) for name in (TRAIN, TEST)])
+    return found.withColumnsRenamed({"first_nulls": "train_nulls", "second_nulls": "test_nulls"})
+
+
+def item_catalogue_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One record per product of both extracts, each field the value on most of its rows, the smallest among equals.
+
+    Fat content is spelled in one way first. ``conflicts`` counts the fields with more than one value. ``out_dir`` gets both
+    extracts as ``train`` and ``test`` with missing weights filled from the catalogue, else with the training mean.
+    """
+    out_dir = out_dir or scratch_path(spark, "retail_item_catalogue")
+    extracts = {"train": train(spark, base_dir), "test": read_table(spark, base_dir, TEST)}
+    fat = F.trim("Item_Fat_Content")
+    spelled = F.when(F.lower(fat).isin("low fat", "lf"), "Low Fat").when(F.lower(fat).isin("regular", "reg"), "Regular").otherwise(fat)
+    weight = F.col("Item_Weight").cast("double")
+    fields = {
+        "Item_Weight": F.when(~F.isnan(weight), weight + F.lit(0.0)),
+        "Item_Type": F.trim("Item_Type"),
+        "Item_Fat_Content": spelled,
+    }
+    sides = [df.select("Item_Identifier", *[v.alias(c) for c, v in fields.items()], F.lit(n).alias("source")) for n, df in extracts.items()]
+    conflicts = [F.coalesce((F.min(c) != F.max(c)).cast("int"), F.lit(0)) for c in fields]
+    path = f"{out_dir}/catalogue"
+    sides[0].unionByName(sides[1]).groupBy("Item_Identifier").agg(
+        *[F.mode(c, True).alias(c) for c in fields],
+        *[F.count_if(F.col("source") == n).alias(f"{n}_rows") for n in extracts],
+        sum(conflicts, F.lit(0)).alias("conflicts"),
+    ).write.mode("overwrite").parquet(path)
+    catalogue = spark.read.parquet(path)
+    mean = extracts["train"].agg(F.avg(fields["Item_Weight"]).alias("mean")).first()["mean"]
+    known = catalogue.select(F.col("Item_Identifier").alias("_item"), F.col("Item_Weight").alias("_weight"))
+    for name, df in extracts.items():
+        filled = F.coalesce(fields["Item_Weight"], "_weight", F.lit(mean).cast("double"))
+        joined = df.join(known, F.col("Item_Identifier").eqNullSafe(F.col("_item")), "left")
+        joined.withColumn("Item_Weight", filled).select(*df.columns).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return catalogue
+
+
 # Reference SQL (DuckDB dialect) stating what the queries above return, with
 # each table registered as a view under its own name.
 
@@ -454,3 +501,46 @@ SELECT Item_Identifier, Outlet_Identifier,
         CASE WHEN sm > 0 THEN (Item_MRP - mm) / sm ELSE 0.0 END] AS scaled
 FROM kept, s
 """
+
+_DRIFT_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS c, {number} AS n, {text} AS t, {source} AS b FROM {table}"
+    for c in RETAIL_COLUMNS[:-1]
+    for number, text in [(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} + 0.0::DOUBLE END", "NULL") if c in NUMERIC else ("NULL::DOUBLE", c)]
+    for source, table in enumerate(["retail_train", "retail_test"])
+)
+
+EXTRACT_DRIFT_SQL = f"""
+WITH v AS ({_DRIFT_VALUES}),
+r AS (SELECT c, count(*) FILTER (b = 0) AS ra, count(*) FILTER (b = 1) AS rb,
+             count(coalesce(t, n::VARCHAR)) FILTER (b = 0) AS a, count(coalesce(t, n::VARCHAR)) FILTER (b = 1) AS b FROM v GROUP BY c),
+k AS (SELECT c, n, t, count(*) FILTER (b = 0) AS ka, count(*) FILTER (b = 1) AS kb FROM v
+      WHERE n IS NOT NULL OR t IS NOT NULL GROUP BY c, n, t),
+s AS (SELECT *, sum(ka) OVER w AS sa, sum(kb) OVER w AS sb FROM k WINDOW w AS (PARTITION BY c ORDER BY n RANGE UNBOUNDED PRECEDING))
+SELECT c AS column_name, 1 - any_value(a) / any_value(ra) AS train_nulls, 1 - any_value(b) / any_value(rb) AS test_nulls,
+       sum(CASE WHEN ka = 0 THEN kb ELSE 0 END) / any_value(b) AS unseen,
+       CASE WHEN any_value(t) IS NULL THEN max(abs(sa / a - sb / b)) ELSE sum(abs(ka / a - kb / b)) / 2 END AS distance
+FROM s JOIN r USING (c) GROUP BY c
+"""
+
+_ITEM_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT Item_Identifier, {source} AS test, CASE WHEN isnan(Item_Weight) THEN NULL ELSE Item_Weight END AS w, trim(Item_Type, ' ') AS k,
+       CASE WHEN lower(trim(Item_Fat_Content, ' ')) IN ('low fat', 'lf') THEN 'Low Fat'
+            WHEN lower(trim(Item_Fat_Content, ' ')) IN ('regular', 'reg') THEN 'Regular' ELSE trim(Item_Fat_Content, ' ') END AS f FROM {table}"""
+    for source, table in enumerate(["retail_train", "retail_test"])
+)
+
+
+def _usual(c: str) -> str:
+    return f"""{c}_v AS (SELECT Item_Identifier, {c}, row_number() OVER (PARTITION BY Item_Identifier ORDER BY count(*) DESC, {c}) AS place
+      FROM r WHERE {c} IS NOT NULL GROUP BY Item_Identifier, {c})"""
+
+
+ITEM_CATALOGUE_SQL = f"""
+WITH r AS ({_ITEM_ROWS}), {_usual("w")}, {_usual("k")}, {_usual("f")},
+g AS (SELECT Item_Identifier, count(*) FILTER (test = 0) AS train_rows, count(*) FILTER (test = 1) AS test_rows,
+             (count(DISTINCT w) > 1)::INT + (count(DISTINCT k) > 1)::INT + (count(DISTINCT f) > 1)::INT AS conflicts FROM r GROUP BY Item_Identifier)
+SELECT g.Item_Identifier, w AS Item_Weight, k AS Item_Type, f AS Item_Fat_Content, train_rows, test_rows, conflicts
+FROM g LEFT JOIN w_v ON g.Item_Identifier = w_v.Item_Identifier AND w_v.place = 1
+       LEFT JOIN k_v ON g.Item_Identifier = k_v.Item_Identifier AND k_v.place = 1
+       LEFT JOIN f_v ON g.Item_Identifier = f_v.Item_Identifier AND f_v.place = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablelab.context import read_table, scratch_path
 from tablelab.operators import features as feat
 from tablelab.operators import metrics
+from tablelab.operators.calibration import calibrate
 from tablelab.sources.sinks import read_csv_typed, write_csv
 
 TABLE = "scored_rows"
@@ -103,6 +104,18 @@ def csv_round_trip(spark: SparkSession, base_dir: str, target: str | None = None
     return read_csv_typed(spark, target, df.schema)
 
 
+def calibration_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Calibrated probability of every score of each binary run; ``out_dir`` gets the binary rows with theirs as ``scored``."""
+    out_dir = out_dir or scratch_path(spark, "score_calibration")
+    rows = _binary(spark, base_dir)
+    calibrate(rows, RUN).write.mode("overwrite").parquet(f"{out_dir}/calibrated")
+    found = spark.read.parquet(f"{out_dir}/calibrated")
+    lookup = found.select(F.col("run_id").alias("_run"), F.col("score").alias("_score"), "calibrated")
+    joined = rows.join(lookup, (F.col("run_id") == F.col("_run")) & (F.col("score") == F.col("_score")), "left").drop("_run", "_score")
+    joined.write.mode("overwrite").parquet(f"{out_dir}/scored")
+    return found
+
+
 def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every run's metrics in one long table (run_id, task, metric, value).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.context import read_table, scratch_path
@@ -37,6 +37,25 @@ def ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     return chart_data.axis_ranges(_five_field(spark, base_dir), "class", {"x": "petal_length", "y": "petal_width"})
 
 
+def zoom_chart_job(spark: SparkSession, base_dir: str, deepest: int = 6) -> DataFrame:
+    """Specimens counted by class on grids of petal length and width, with cells of 1 / 2^zoom cm from zoom 0 to ``deepest``.
+
+    Lines are counted once, in the finest cells; the coarser grids add those up.
+    """
+    rows = _five_field(spark, base_dir).where("petal_length IS NOT NULL AND petal_width IS NOT NULL")
+
+    def cell(size: Column) -> Column:
+        # From 2^52 on a double is whole anyway.
+        return F.when(F.abs(size) < 2.0**52, F.floor(size).cast("double")).otherwise(size)
+
+    places = {"x": "petal_length", "y": "petal_width"}
+    finest = rows.groupBy("class", *[cell(F.col(c) * 2.0**deepest).alias(name) for name, c in places.items()]).agg(F.count(F.lit(1)).alias("specimens"))
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest))))
+    side = F.pow(F.lit(2.0), deepest - F.col("zoom"))
+    snapped = [(cell(F.col(name) / side) * side / 2.0**deepest).alias(name) for name in places]
+    return levels.groupBy("zoom", *snapped, "class").agg(F.sum("specimens").alias("specimens"))
+
+
 def _split(spark: SparkSession, base_dir: str, data: DataFrame | None = None):
     data = data if data is not None else usable_specimens(lines(spark, base_dir), "line")
     # Usable specimens have all four measurements by construction.
@@ -165,3 +184,13 @@ SELECT {_num(1)} AS sepal_length, {_num(2)} AS sepal_width, {_num(3)} AS petal_l
        CASE WHEN len(f) >= 5 AND f[5] <> '' THEN f[5] END AS species
 FROM ({_FIELDS})
 """
+
+ZOOM_CHART_SQL = """
+WITH f AS (SELECT string_split(line, ',') AS f FROM specimen_lines),
+p AS (SELECT f[3]::DOUBLE AS a, f[4]::DOUBLE AS b,
+             CASE lower(f[5]) WHEN 'iris-setosa' THEN 0 WHEN 'iris-versicolor' THEN 1 WHEN 'iris-virginica' THEN 2 END AS class FROM f
+      WHERE len(f) = 5 AND regexp_full_match(f[3], '[+-]?[0-9]+([.][0-9]+)?') AND regexp_full_match(f[4], '[+-]?[0-9]+([.][0-9]+)?')),
+z AS (SELECT unnest(range(7))::INT AS zoom)
+SELECT zoom, floor(a * 2 ** zoom) / 2 ** zoom AS x, floor(b * 2 ** zoom) / 2 ** zoom AS y, class, count(*) AS specimens
+FROM p, z GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelab.context import scratch_path, table_path
+from tablelab.operators.history import profile_history
 from tablelab.streaming import jobs
 from tablelab.streaming.upsert import curated_table
 
@@ -40,3 +41,12 @@ def hourly_confusion(spark: SparkSession, base_dir: str, work_dir: str | None =
     )
     q.awaitTermination()
     return jobs.hourly_confusion(spark, f"{work_dir}/partials")
+
+
+def scoring_history(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Profile of the scored rows as they stood at the end of each day. With the same ``work_dir``, later runs read only new files."""
+    work_dir = work_dir or scratch_path(spark, "scoring_history")
+    columns, measured = ["row_id", "run_id", "label", "prediction", "score"], ["label", "prediction", "score"]
+    rows = table_stream(spark, base_dir, "scored_rows")
+    jobs.column_summaries(rows, f"{work_dir}/summaries", f"{work_dir}/checkpoint", "scored_at", columns, measured).awaitTermination()
+    return profile_history(spark.read.parquet(f"{work_dir}/summaries"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,6 +139,38 @@ def classification_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "metric STRING, value DOUBLE")
 
 
+def penalty_search_job(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    regularisations=(0.3, 0.1, 0.01, 0.001),
+    mixings=(0.8, 0.0),
+    folds: int = 5,
+) -> DataFrame:
+    """Mean log loss of each penalty of the logistic regression on held-out records; a patient's records share a fold.
+
+    Among equals the penalty that is listed first is best. The classifier with it, fitted on all records, is saved as
+    ``model`` under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "tumour_penalties")
+    patient = F.trim(F.split_part("line", F.lit(","), F.lit(1)))
+    data = labelled_records(lines(spark, base_dir)).select("features", "label", F.pmod(F.xxhash64(patient), F.lit(folds)).cast("int").alias("fold"))
+    data = models.training_frame(data)
+    records = data.count()
+    estimator = models.logistic_regression()
+    pairs = [(r, m) for r in regularisations for m in mixings]
+    grid = [{estimator.regParam: r, estimator.elasticNetParam: m} for r, m in pairs]
+    search = CrossValidator(
+        estimator=estimator, estimatorParamMaps=grid, evaluator=models.SummedLogLoss(), numFolds=folds, foldCol="fold", parallelism=len(grid)
+    ).fit(data)
+    data.unpersist()
+    search.bestModel.write().overwrite().save(f"{out_dir}/model")
+    losses = [float(mean) * folds / records for mean in search.avgMetrics]
+    best = losses.index(min(losses))
+    rows = [(r, m, records, loss, at == best) for at, ((r, m), loss) in enumerate(zip(pairs, losses, strict=True))]
+    return spark.createDataFrame(rows, "regularisation DOUBLE, mixing DOUBLE, records BIGINT, log_loss DOUBLE, best BOOLEAN")
+
+
 def model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every binary classifier, fitted on the same 70% of the records and measured on the same others.
 

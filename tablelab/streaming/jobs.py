@@ -1,12 +1,15 @@
-"""Streaming jobs: profile histogram, quote ingest and hourly confusion counts."""
+"""Streaming jobs: profile histogram, quote ingest, hourly confusion counts and daily column summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelab.functions.scalars import age_bucket, age_group_label, hour_start
+from tablelab.operators.history import daily_summaries
 from tablelab.sources.records import parse_profiles
 from tablelab.streaming.upsert import curate, merge_into
 
@@ -75,3 +78,17 @@ def hourly_confusion(spark: SparkSession, out_dir: str) -> DataFrame:
     return parts.groupBy("run_id", "window_start").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "tp", "fp", "tn", "fn")]
     )
+
+
+def column_summaries(rows: DataFrame, out_dir: str, checkpoint: str, time: str, columns: Sequence[str], measured: Sequence[str],
+                     once: bool = True) -> StreamingQuery:
+    """Summarise new rows by the date of ``time`` and column, one folder per micro-batch, replaced on replay.
+
+    The checkpoint remembers which files were read, so each run reads only those delivered since.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = daily_summaries(batch, F.to_date(time), columns, measured)
+        found.write.mode("overwrite").parquet(f"{out_dir}/batch_id={int(batch_id)}")
+
+    return _start(rows, checkpoint, once, write)

@@ -6,7 +6,7 @@ late rows belong to. A merge writes new copies of those months in a folder of
 its own and then adds one small file that names every month's current folder.
 That file is the switch: a merge stopped before it leaves the table as it was,
 and running the batch again finishes the work. Nothing is overwritten, so
-readers keep a whole table, and older copies stay until they are cleared away.
+readers keep a whole table, and older copies stay; :func:`outdated_folders` lists those that the store may expire.
 
 For each (stock, date) the version with the latest ``received_at`` is kept.
 Taking a maximum is order-free and idempotent, so merging batches in any
@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.context import cut_lineage
@@ -29,7 +29,7 @@ CURATED_COLUMNS = ["stock", "date", "open", "high", "low", "close", "volume", "r
 CURATED_DDL = (
     "stock STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume BIGINT, received_at TIMESTAMP_NTZ"
 )
-FILES_PER_MONTH = 4
+SWITCH_DDL = "version BIGINT, month STRING, folder STRING"
 VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
@@ -64,7 +64,7 @@ def _month():
 def _months(spark: SparkSession, table_dir: str) -> tuple[int, dict[str, str]]:
     """Number of the latest finished merge and the folder of each month after it; (0, {}) for a new table."""
     try:
-        switches = spark.read.schema("version BIGINT, month STRING, folder STRING").parquet(f"{table_dir}/months")
+        switches = spark.read.schema(SWITCH_DDL).parquet(f"{table_dir}/months")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -101,11 +101,21 @@ def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id
     version, folders = _months(spark, table_dir)
     existing = _read_months(spark, table_dir, [folders[m] for m in touched if m in folders])
     folder = uuid.uuid4().hex
-    # A month's rows go to a few tasks, and so to a few files.
-    spread = F.pmod(F.xxhash64("stock"), F.lit(FILES_PER_MONTH))
     merged = latest_per_key(existing.unionByName(incoming)).withColumn("month", _month())
-    merged.repartition("month", spread).write.partitionBy("month").parquet(f"{table_dir}/table/{folder}")
+    # Rebalancing packs small months together and splits large ones into files of the session's advisory partition size.
+    merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{table_dir}/table/{folder}")
     switch = [(version + 1, m, f"{folder}/month={m}") for m in touched]
-    spark.createDataFrame(switch, "version BIGINT, month STRING, folder STRING").coalesce(1).write.mode("append").parquet(
+    spark.createDataFrame(switch, SWITCH_DDL).withColumn("merged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
         f"{table_dir}/months"
     )
+
+
+def outdated_folders(spark: SparkSession, table_dir: str, hours: float) -> DataFrame:
+    """(folder, replaced_at) of every copy of a month that a later merge replaced at least ``hours`` ago.
+
+    No reader that started since then uses them. Nothing is deleted here: hand the list to the store's expiry.
+    """
+    switches = spark.read.schema(f"{SWITCH_DDL}, merged_at TIMESTAMP").parquet(f"{table_dir}/months")
+    later = F.lead("merged_at").over(Window.partitionBy("month").orderBy("version"))
+    replaced = switches.select(F.concat(F.lit(f"{table_dir}/table/"), "folder").alias("folder"), later.alias("replaced_at"))
+    return replaced.where(F.col("replaced_at") <= F.current_timestamp() - F.make_dt_interval(secs=F.lit(hours * 3600)))

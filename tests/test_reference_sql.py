@@ -70,6 +70,9 @@ CASES = [
     (readings.profile, readings.PROFILE_TABLE_SQL),
     (scored.score_thresholds, scored.SCORE_THRESHOLDS_SQL),
     (tumour.quarantine, tumour.QUARANTINE_SQL),
+    (retail.extract_drift_job, retail.EXTRACT_DRIFT_SQL),
+    (retail.item_catalogue_job, retail.ITEM_CATALOGUE_SQL),
+    (specimens.zoom_chart_job, specimens.ZOOM_CHART_SQL),
 ]
 
 

@@ -3,8 +3,8 @@
 A model predicts each letter of a word, and the word's end, from up to four characters before it in the
 word. Its character runs are kept as one sorted array of hashes with a column of log-probabilities for
 each language, so one binary search serves all languages. A text gets the language with the lowest
-cross-entropy per character. Texts that no model explains, judged by how far texts of the calibration part
-lie from their own language's mean, are marked as rejected.
+cross-entropy per character. Texts that no model explains are marked as rejected. The limit lies midway between what
+calibration texts score under their own language's model and what they score when that model is left out.
 
 Scores are computed once for each distinct word of a batch, then summed over the words of each text.
 """
@@ -30,14 +30,16 @@ ORDER = 5
 SAMPLE_TEXTS = 800
 UNKNOWN = "und"
 BATCH_BYTES = 4 << 20
-SLACK = 3.0
+#: Shares of calibration texts that should stay under their own model, and be rejected without it.
+KEPT, REJECTED = 0.99, 0.95
 
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
 class LanguageModels(NamedTuple):
-    """Sorted run hashes with log-probabilities and log back-off weights by language, and what texts of each language score."""
+    """Sorted run hashes with log-probabilities and log back-off weights by language, each language's mean
+    cross-entropy, and by how much a text may exceed it."""
 
     languages: list[str]
     hashes: np.ndarray
@@ -45,7 +47,7 @@ class LanguageModels(NamedTuple):
     backoffs: np.ndarray
     unseen: np.ndarray
     mean: np.ndarray
-    spread: np.ndarray
+    limit: float
 
 
 def kneser_ney(counts: dict[str, int], order: int = ORDER) -> tuple[dict[str, float], dict[str, float], float]:
@@ -128,31 +130,41 @@ def word_scores(models: LanguageModels, words: list[bytes]) -> tuple[np.ndarray,
     return np.add.reduceat(logs, begins, axis=0), np.where(sizes > 1, sizes, 0)
 
 
+def cross_entropies(models: LanguageModels, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Nats per character of each text under every model, and how many characters were predicted."""
+    words = split_words(texts)
+    rows, kinds = len(texts), len(models.languages)
+    total, sizes = np.zeros((rows, kinds)), np.zeros(rows)
+    if len(words.row):
+        codes, distinct = pd.factorize(words.hashes)
+        first = np.empty(len(distinct), np.int64)
+        first[codes[::-1]] = np.arange(len(codes))[::-1]
+        data = words.data.tobytes()
+        logs, letters = word_scores(models, [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)])
+        logs[letters == 0] = 0
+        sizes = np.bincount(words.row, letters[codes], rows)
+        for kind in range(kinds):
+            total[:, kind] = np.bincount(words.row, logs[:, kind][codes], rows)
+    return -total / np.maximum(sizes, 1)[:, None], sizes
+
+
+def _excess(cross: np.ndarray, sizes: np.ndarray, mean: np.ndarray) -> np.ndarray:
+    """How far the best model's cross-entropy lies above its mean, less what chance adds in a text of few characters."""
+    best = cross.argmin(axis=1)
+    return cross[np.arange(len(cross)), best] - mean[best] - 1 / np.sqrt(np.maximum(sizes, 1))
+
+
 def _judge(models: LanguageModels):
     names = np.array(models.languages + [UNKNOWN], dtype=object)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", BATCH_BYTES):
-            words = split_words(batch.column(1))
-            rows, kinds = batch.num_rows, len(models.languages)
-            total, sizes = np.zeros((rows, kinds)), np.zeros(rows)
-            if len(words.row):
-                codes, distinct = pd.factorize(words.hashes)
-                first = np.empty(len(distinct), np.int64)
-                first[codes[::-1]] = np.arange(len(codes))[::-1]
-                data = words.data.tobytes()
-                logs, letters = word_scores(
-                    models, [data[a:b] for a, b in zip(words.start[first].tolist(), words.end[first].tolist(), strict=True)]
-                )
-                logs[letters == 0] = 0
-                sizes = np.bincount(words.row, letters[codes], rows)
-                for kind in range(kinds):
-                    total[:, kind] = np.bincount(words.row, logs[:, kind][codes], rows)
-            cross = -total / np.maximum(sizes, 1)[:, None]
+            cross, sizes = cross_entropies(models, batch.column(1))
+            kinds = len(models.languages)
             best = cross.argmin(axis=1)
             lowest = cross.min(axis=1)
             others = np.exp(-np.minimum((cross - lowest[:, None]) * np.sqrt(np.maximum(sizes, 1))[:, None], 50)).sum(axis=1)
-            stray = (lowest - models.mean[best]) * np.sqrt(np.maximum(sizes, 1))
+            stray = _excess(cross, sizes, models.mean)
             none = sizes == 0
             yield pa.RecordBatch.from_arrays(
                 [
@@ -161,7 +173,7 @@ def _judge(models: LanguageModels):
                     pa.array(np.where(none, 0.0, 1 / others)),
                     pa.array(np.where(none, 0.0, lowest)),
                     pa.array(np.where(none, 0.0, stray)),
-                    pa.array(none | (stray > models.spread[best])),
+                    pa.array(none | (stray > models.limit)),
                 ],
                 names=["doc_id", "lang_pred", "score", "cross_entropy", "stray", "rejected"],
             )
@@ -173,8 +185,8 @@ def identify(models: LanguageModels, docs: DataFrame) -> DataFrame:
     """Predict the language of every whole text.
 
     `docs` needs `doc_id` (integer) and `text`; other columns are ignored. Returns one row per input row: `doc_id`, `lang_pred`,
-    `score` (0 to 1: how clearly the language beats the others), `cross_entropy` in nats per character, `stray` (distance from the
-    language's mean, scaled by the root of the length) and `rejected`. A text that is null or has no letter
+    `score` (0 to 1: how clearly the language beats the others), `cross_entropy` in nats per character, `stray` (by how much it
+    exceeds the language's mean) and `rejected`. Languages that score the same rank by name. A text that is null or has no letter
     gets `und`, score 0 and is rejected. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -191,8 +203,8 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
         none = np.zeros((2, 1), np.float32)
-        return LanguageModels([UNKNOWN], np.zeros(1, np.uint64), none[:1], none, none[0], none[0] - np.inf, none[0])
-    share = F.element_at(F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, sample_texts / size))), F.col("lang"))
+        return LanguageModels([UNKNOWN], np.zeros(1, np.uint64), none[:1], none, none[0], none[0] - np.inf, 0.0)
+    share = F.element_at(F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, min(1.0, sample_texts / size)))), F.col("lang"))
     ticket = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.withColumn("part", ticket / share).where("part < 1").persist()
     try:
@@ -219,19 +231,37 @@ def _sorted_models(counts: dict[str, dict[str, int]]) -> LanguageModels:
     for kind, (chances, weights, _) in enumerate(estimates):
         logs[:, kind] = np.log([chances.get(run, np.nan) for run in known])
         backoffs[:-1, kind] = np.log([weights.get(run, 1.0) for run in known])
-    far = np.full(len(languages), np.inf)
     return LanguageModels(
         languages, np.array([run_hash(run) for run in known], np.uint64), logs, backoffs,
-        np.log([new for *_, new in estimates]).astype(np.float32), np.zeros(len(languages)), far,
+        np.log([new for *_, new in estimates]).astype(np.float32), np.zeros(len(languages)), np.inf,
     )
 
 
 def _calibrated(models: LanguageModels, texts: DataFrame) -> LanguageModels:
-    """Set each language's mean cross-entropy, and reject only what strays `SLACK` times as far as any calibration text."""
-    means = {row["lang_pred"]: row["mean"] for row in identify(models, texts).groupBy("lang_pred").agg(F.avg("cross_entropy").alias("mean")).collect()}
-    models = models._replace(mean=np.array([means.get(lang, np.inf) for lang in models.languages]))
-    strays = {row["lang_pred"]: row["far"] for row in identify(models, texts).groupBy("lang_pred").agg(F.max("stray").alias("far")).collect()}
-    return models._replace(spread=np.array([SLACK * max(strays.get(lang, np.inf), 1.0) for lang in models.languages]))
+    """Set each language's mean cross-entropy and the limit, from (lang, text) rows that no model has counted.
+
+    With a single language nothing tells how foreign texts score, and only texts without a letter are rejected.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text", BATCH_BYTES):
+            cross, sizes = cross_entropies(models, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(list(cross), pa.list_(pa.float64()))], names=["lang", "size", "cross"])
+
+    # The sample bounds these rows.
+    scored = texts.select("lang", "text").mapInArrow(run, "lang string, size double, cross array<double>").where("size > 0").toPandas()
+    if scored.empty:
+        return models
+    cross, sizes = np.stack(scored["cross"]), scored["size"].to_numpy()
+    own = np.searchsorted(models.languages, scored["lang"])
+    of_own = cross[np.arange(len(cross)), own]
+    mean = np.array([of_own[own == kind].mean() if (own == kind).any() else np.inf for kind in range(len(models.languages))])
+    if len(models.languages) == 1:
+        return models._replace(mean=mean)
+    near = np.quantile(_excess(cross, sizes, mean), KEPT)
+    cross[np.arange(len(cross)), own] = np.inf
+    far = np.quantile(_excess(cross, sizes, mean), 1 - REJECTED)
+    return models._replace(mean=mean, limit=float(max(near, (near + far) / 2)))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:

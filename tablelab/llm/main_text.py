@@ -40,7 +40,7 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements that a page never shows as text, or shows only as controls.
-HIDDEN = "script|style|noscript|template|textarea|select|button|svg|math|iframe|object|title"
+HIDDEN = "script|style|noscript|template|textarea|select|button|svg|iframe|object|title"
 #: Open elements that a new element of the same group ends.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Names of elements, classes and roles that hold the article, and of those that never do.
@@ -52,12 +52,32 @@ OTHER_NAMES = frozenset(
 )
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN})\b[^>]*+(?<!/)>.*?(?:</(?:{HIDDEN})\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
+    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+(?<!/)>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"""|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<names>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_PARTS = re.compile(r"[a-z]+")
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Last parts of a name that only say what kind of holder a block is, and first parts of names that tell what a page has.
+_HOLDERS = frozenset("area bar block body box buttons container content group inner item items link links list outer panel section slot unit wrap wrapper".split())
+_STATES = frozenset("has is no with without".split())
+
+
+def attribute_names(value: str) -> set[str]:
+    """What the names in an attribute call their block.
+
+    A compound name is about its last part: `site-footer` is a footer and `comment-list` holds comments, but `comments-open`
+    or `has-sidebar` only describe a block. Their parts count as names without a meaning of their own.
+    """
+    found = set()
+    for name in value.split():
+        parts = [part.lower() for part in _PARTS.findall(name)]
+        found.update(part for part in parts if part not in OTHER_NAMES | CONTENT_NAMES)
+        while len(parts) > 1 and parts[-1] in _HOLDERS:
+            parts.pop()
+        if parts and parts[0] not in _STATES:
+            found.add(parts[-1])
+    return found
 
 
 class Block(NamedTuple):
@@ -103,18 +123,18 @@ def read_page(page: str) -> tuple[list[Block], list[tuple[int, str, int]]]:
             held.append(page[last : token.start()])
             linked += in_link * (token.start() - last)
         last = token.end()
-        tag = (token[2] or "").lower()
+        tag = (token["tag"] or "").lower()
         if tag == "a":
-            in_link = not token[1]
+            in_link = not token["end"]
         elif tag == "br":
             held.append(" ")
         elif tag in BLOCKS:
             end_text()
-            if not token[1]:
+            if not token["end"]:
                 ended = SIBLINGS.get(tag, {"p"})
                 while blocks[open_[-1]].tag in ended:
                     open_.pop()
-                names = {part for found in _NAMES.findall(token[3]) for part in _PARTS.findall("".join(found).lower())} if token[3] else ()
+                names = set().union(*(attribute_names("".join(found)) for found in _NAMES.findall(token["names"])))
                 blocks.append(Block(open_[-1], tag, frozenset(names)))
                 if tag != "hr":
                     open_.append(len(blocks) - 1)

@@ -127,12 +127,10 @@ def _date(found: str, key: bytes) -> str | None:
         return None
     if not FIRST_DAY <= day <= LAST_DAY:
         return None
-    fresh = FIRST_DAY + timedelta(
-        pseudonym(
-            (day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key,
-            lambda x: not day_first or (FIRST_DAY + timedelta(x)).day > 12,
-        )
-    )
+    # Days after the 12th stay so: they alone can stand first, and a date has one pseudonym however it is written.
+    late = day.day > 12
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    fresh = FIRST_DAY + timedelta(pseudonym((day - FIRST_DAY).days, days, key, lambda x: ((FIRST_DAY + timedelta(x)).day > 12) == late))
     if iso:
         return fresh.isoformat()
     parts, mark = (fresh.day, fresh.month) if day_first else (fresh.month, fresh.day), re.search(r"[/.]", found)[0]

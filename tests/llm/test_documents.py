@@ -3,14 +3,16 @@
 import random
 import re
 import zlib
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablelab.llm.decontamination import benchmark_passages
 from tablelab.llm.language_id import fit_languages, identify
 from tablelab.llm.line_quality import judge_quality
-from tablelab.llm.main_text import extract_main_text, fit_pages
+from tablelab.llm.main_text import ARTICLE, CONTENT_NAMES, NEVER, OTHER_NAMES, PageModel, extract_main_text, fit_pages, main_text
 from tablelab.llm.near_duplicates import near_duplicates
 from tablelab.llm.personal_data import hide_personal_data, pseudonym, pseudonymise
 from tablelab.llm.piece_codec import default_model, encode_and_decode
@@ -144,6 +146,15 @@ def test_languages_are_told_apart(spark, empty):
     assert {row.lang_pred for row in identify(fit_languages(docs.limit(0)), docs).collect()} == {"und"}
 
 
+def test_texts_in_an_unlearned_language_are_rejected(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("length(text) > 50").repartition(4).persist()
+    for left_out in ("de", "fr"):
+        models = fit_languages(docs.where(F.col("lang") != left_out))
+        shares = dict(identify(models, docs).join(docs, "doc_id").groupBy(F.col("lang") == left_out).agg(F.avg(F.col("rejected").cast("int"))).collect())
+        assert shares[True] >= 0.9 and shares[False] <= 0.01
+    docs.unpersist()
+
+
 def test_toxic_words_decide(spark, empty):
     """The words `blurgh` and `zonk` stand for insults; they are made up for the test."""
     rows = [(at, " ".join(invented(at, 60) + (["blurgh", "Zonk!"] if at % 4 == 0 else [])), int(at % 4 == 0)) for at in range(200)]
@@ -168,6 +179,19 @@ def test_pseudonyms_are_one_to_one_and_keep_their_format(spark, docs, empty):
     assert pseudonymise(empty, KEY).count() == 0
 
 
+def test_a_date_has_one_pseudonym_however_it_is_written():
+    seen = set()
+    for number in range(0, 1_500, 7):
+        day = date(1989, 11, 3) + timedelta(number)
+        forms = [f"{day:%Y-%m-%d}", f"{day:%m/%d/%Y}", f"{day.month}.{day.day}.{day.year}"] + [f"{day:%d/%m/%Y}"] * (day.day > 12)
+        hidden = [hide_personal_data(f"on {form}.", b"k" * 32)[0][3:-1] for form in forms]
+        fresh = date.fromisoformat(hidden[0])
+        assert [int(part) for part in hidden[2].split(".")] == [fresh.month, fresh.day, fresh.year]
+        assert hidden[1] == f"{fresh:%m/%d/%Y}" and hidden[3:] == [f"{fresh:%d/%m/%Y}"] * (day.day > 12) and fresh != day
+        seen.add(fresh)
+    assert len(seen) == len(range(0, 1_500, 7))
+
+
 def test_a_rare_toxic_word_counts(spark):
     """`blurgh` and `zonk` stand for insults, and `zonk` is the rare one; both are made up for the test."""
     words = {at: "zonk" if at % 40 == 0 else "blurgh" for at in range(0, 200, 4)}
@@ -228,6 +252,22 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert extract_main_text(fit_pages(pages.limit(0)), pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><script>var s='<style>a{}</style>'; track();</script><p>Kept text</article>", "Kept text"),
+        ("<article><svg><title>icon</title><text>drawn</text></svg><p>Kept text</article>", "Kept text"),
+        ("<article><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math> be</article>", "Let x=1 be"),
+        ("<article class='post comments-open has-sidebar'><h1>Head</h1><p>Kept text</article>", "Head Kept text"),
+        ("<article><p>Kept text</p><div class='comment-list'><p>Nice</p></div></article><div class='siteFooter'>Legal</div>", "Kept text"),
+    ],
+)
+def test_main_text_of_odd_markup(page, text):
+    """With the prior counts alone; the pages are made up for the test."""
+    content = {name: NEVER for name in OTHER_NAMES} | {name: ARTICLE for name in CONTENT_NAMES}
+    assert main_text(PageModel({}, content), page) == text
+
+
 def test_held_out_quarter(spark):
     from tablelab.llm.held_out import held_out
 

@@ -6,9 +6,9 @@ places, and coordinate k is the lowest rank after turning the ring by k places.
 a band of coordinates are compared on their full sets.
 
 Documents with equal sets are one class and only one of them is compared, so copies cost nothing. In
-each bucket of a band, every class is compared with the bucket's smallest id. Classes that this leaves in
-different components are then compared with each other in blocks, so that no link is lost in a large group
-of near copies and no group has to fit in one task.
+each bucket of a band, every class is compared with the bucket's smallest id. Classes that this leaves outside
+their group's largest component are then compared with the whole group, in blocks, so that no link is lost in a large
+group of near copies, a few looser copies cost little, and no group has to fit in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.context import cut_lineage, read_table
@@ -85,12 +85,13 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _block_links(percent: int):
-    """Links between components inside one pair of blocks, as few as join what can be joined."""
+    """Links from the rows that ask to those that are asked, in one pair of blocks, as few as join what can be joined."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         found: list[tuple[int, int]] = []
-        rows = rows.sort_values("id", ignore_index=True)
+        rows = rows.sort_values(["id", "asks"], ignore_index=True)
         groups = pd.factorize(rows["component"])[0]
+        asks = rows["asks"].to_numpy(bool)
         sizes = rows["shingles"].map(len).to_numpy()
         flat = pd.factorize(np.concatenate(rows["shingles"].to_numpy()))[0]
         owner = np.repeat(np.arange(len(rows)), sizes)
@@ -100,16 +101,12 @@ def _block_links(percent: int):
         own = np.concatenate([[0], np.cumsum(sizes)])
         shingle_at = np.empty(len(order), np.int64)
         shingle_at[order] = flat
-        crossing = rows["block"].nunique() > 1
-        block = rows["block"].to_numpy()
-        for row in range(len(rows)):
+        for row in np.flatnonzero(asks).tolist():
             mine = shingle_at[own[row] : own[row + 1]]
             lengths = first[mine + 1] - first[mine]
             at = np.arange(lengths.sum()) + np.repeat(first[mine] - np.concatenate([[0], np.cumsum(lengths)[:-1]]), lengths)
             common = np.bincount(owner[at], minlength=len(rows))
-            linked = 100 * common >= percent * (sizes + sizes[row] - common)
-            if crossing:
-                linked &= block != block[row]
+            linked = ~asks & (100 * common >= percent * (sizes + sizes[row] - common))
             for other in np.flatnonzero(linked & (groups != groups[row])).tolist():
                 if groups[other] != groups[row]:
                     found.append((int(rows["id"][row]), int(rows["id"][other])))
@@ -175,16 +172,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     apart = cut_lineage(
         pairs.join(found, F.col("id") == F.col("node"), "left").select("pivot", "id", F.coalesce("component", "id").alias("component"))
     )
-    counted = apart.groupBy("pivot").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    groups = cut_lineage(counted.where("low < high").select("pivot", "members"))
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = (
-        apart.join(groups, "pivot")
-        .withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("pivot", "id", "component", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    counted = apart.groupBy("pivot", "component").agg(F.count("*").alias("size"))
+    main = F.max(F.struct("size", F.col("component").alias("main")))
+    groups = cut_lineage(counted.groupBy("pivot").agg(F.sum("size").alias("members"), main.alias("largest")).where("largest.size < members"))
+    spread = apart.join(groups, "pivot").select(
+        "pivot", "id", "component", (F.col("component") != F.col("largest.main")).alias("outside"),
+        F.ceil((F.col("members") - F.col("largest.size")) / BLOCK).alias("askers"), F.ceil(F.col("members") / BLOCK).alias("asked"),
     )
+    place = F.xxhash64("id")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    own = ["pivot", "id", "component"]
+    asking = spread.where("outside").select(*own, F.lit(True).alias("asks"), F.pmod(place, "askers").alias("one"), every("asked").alias("two"))
+    asked = spread.select(*own, F.lit(False).alias("asks"), every("askers").alias("one"), F.pmod(place, "asked").alias("two"))
+    members = asking.unionAll(asked)
     more = members.join(sets, "id").groupBy("pivot", "one", "two").applyInPandas(_block_links(percent), "a long, b long")
     found = connected_components(links.union(more))
 

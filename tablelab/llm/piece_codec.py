@@ -28,7 +28,8 @@ from tablelab.llm.words import SpanHasher, mix, pieces, text_buffer
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
 BATCH_BYTES = 4 << 20
-LONG = 64
+#: Characters of a stretch from which on an agenda of its own costs less than the shared one, whose cost a character grows with length.
+LONG = 2048
 GROUP = 50_000
 NEVER = np.int64(1 << 62)
 CELL_SHIFT = np.uint64(44)

@@ -6,6 +6,7 @@ import zlib
 from datetime import date, timedelta
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,12 +14,14 @@ from tablelab.llm.decontamination import benchmark_passages
 from tablelab.llm.language_id import fit_languages, identify
 from tablelab.llm.line_quality import judge_quality
 from tablelab.llm.main_text import ARTICLE, CONTENT_NAMES, NEVER, OTHER_NAMES, PageModel, extract_main_text, fit_pages, main_text
+from tablelab.llm import near_duplicates as near_duplicates_module
 from tablelab.llm.near_duplicates import near_duplicates
 from tablelab.llm.personal_data import hide_personal_data, pseudonym, pseudonymise
-from tablelab.llm.piece_codec import default_model, encode_and_decode
+from tablelab.llm.piece_codec import cut_stretches, default_model, encode_and_decode
 from tablelab.llm.repeated_passages import remove_repeats
 from tablelab.llm.shared_passages import shared_passages
 from tablelab.llm.toxicity import fit_examples, score_toxicity
+from tablelab.llm.words import SpanHasher, text_buffer
 
 SCHEMA = "doc_id long, text string, lang string, source string, pieces string, n_hidden string, suffix string, bands string"
 KEY = bytes(range(32))
@@ -68,6 +71,26 @@ def test_near_duplicates_match_all_pairs(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_looser_copies_of_a_large_group_are_linked(spark, monkeypatch):
+    """Each text differs from its neighbours in one more place; small blocks make many pairs of blocks. Made up for the test."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 3)
+    base, texts = invented(7, 200), []
+    for at in range(40):
+        words = base.copy()
+        for place in range(0, 5 * at, 5):
+            words[place % 200] = f"w{place}"
+        texts.append(words)
+    texts += [[*base[:190], *invented(at, 10)] for at in range(50, 70)]
+    sets = [{tuple(words[at : at + 5]) for at in range(len(words) - 4)} for words in texts]
+    component = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if own == high else own for own in component]
+    docs = spark.createDataFrame([(at, " ".join(words)) for at, words in enumerate(texts)], "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicates(docs).collect()} == dict(enumerate(component))
+
+
 def test_repeats_are_removed_word_by_word(docs, rows, empty):
     seen, want = set(), {}
     for doc, text, *_ in rows:
@@ -227,6 +250,17 @@ def test_pieces_decode_to_the_text(docs, rows, empty):
     assert encode_and_decode(empty, model).count() == 0
 
 
+def test_long_words_have_the_same_pieces_either_way():
+    model, chance = default_model(), random.Random(8)
+    texts = pa.array([" " + "".join(chance.choice("aeinrst日é") for _ in range(size)) for size in (60, 70, 300, 2_100)])
+    data, offsets = text_buffer(texts)
+    spans = SpanHasher(data)
+    keys = spans(offsets[:-1], offsets[1:])
+    for dropout in (0.0, 0.2):
+        ways = [cut_stretches(model, data, spans, keys, offsets[:-1], offsets[1:], dropout, long) for long in (10, 5_000)]
+        assert all((a == b).all() for a, b in zip(*ways, strict=True))
+
+
 def test_equal_words_get_many_segmentations(spark):
     model = default_model()
     docs = spark.createDataFrame([(1, " ".join(["international"] * 500))], "doc_id long, text string")

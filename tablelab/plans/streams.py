@@ -10,12 +10,19 @@ from tablelab.streaming import jobs
 from tablelab.streaming.upsert import curated_table
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over ``<base_dir>/<name>.parquet`` (one file or a folder of part files)."""
+BATCH_BYTES = 512 << 20
+
+
+def table_stream(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A file stream over ``<base_dir>/<name>.parquet`` (one file or a folder of part files).
+
+    A micro-batch takes new files up to ``batch_bytes``, and one at least. Each batch has a fixed cost, so many small files
+    share one.
+    """
     schema = spark.read.parquet(table_path(base_dir, name)).schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{base_dir}/{name}.parque[t]")
     )
 

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablelab.plans import streams
 from tablelab.streaming import jobs, upsert
 from tablelab.streaming.upsert import curate, curated_table, merge_into
 
@@ -124,3 +125,12 @@ def test_profile_histogram_stream_restarts(spark, scratch):
     jobs.profile_histogram(stream_of(spark, src, "line STRING"), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
     got = {(r.gender, r.bucket): (r.age_group, r.total) for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert got == {("male", 2): ("21-30", 2), ("x", 10): (">100", 1), ("male", None): (None, 1)}
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    # Invented profile lines for the test.
+    line = ('{"age": 25, "gender": "male"}',)
+    spark.createDataFrame([line] * 6, "line STRING").repartition(6).write.parquet(f"{scratch}/profile_json.parquet")
+    found = streams.profile_histogram(spark, scratch, f"{scratch}/work").collect()
+    assert [tuple(row) for row in found] == [("male", 2, "21-30", 6)]
+    assert [name for name in os.listdir(f"{scratch}/work/checkpoint/commits") if name.isdigit()] == ["0"]

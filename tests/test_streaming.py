@@ -134,3 +134,12 @@ def test_small_files_share_a_batch(spark, scratch):
     found = streams.profile_histogram(spark, scratch, f"{scratch}/work").collect()
     assert [tuple(row) for row in found] == [("male", 2, "21-30", 6)]
     assert [name for name in os.listdir(f"{scratch}/work/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_quotes_of_small_files_are_merged_at_once(spark, scratch):
+    spark.createDataFrame(ROWS, QUOTE_DDL).repartition(4).write.parquet(f"{scratch}/stock_quotes.parquet")
+    found = streams.quote_ingest(spark, scratch, f"{scratch}/work")
+    assert sorted((r.stock, r.date.isoformat(), r.close) for r in found.collect()) == [
+        ("AA", "2020-01-03", 11.0), ("AA", "2020-01-10", None), ("BB", "2020-01-10", 1200.5)
+    ]
+    assert {row.version for row in spark.read.parquet(f"{scratch}/work/curated/months").collect()} == {1}

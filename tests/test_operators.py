@@ -33,6 +33,13 @@ def test_exact_quantiles_with_many_ties(spark):
     assert [row["q25"], row["median"], row["q75"]] == want
 
 
+def test_distinct_counts_take_one_column_at_a_time(spark):
+    df = spark.createDataFrame([(0.0, "a", None), (-0.0, "a ", None), (float("nan"), "A", None), (float("nan"), None, None)], "x DOUBLE, `y.z` STRING, n INT")
+    found = profiling.distinct_counts(df)
+    assert {row.column_name: row.distinct_count for row in found.collect()} == {"x": 2, "y.z": 3, "n": 0}
+    assert "Expand" not in found._jdf.queryExecution().toString()
+
+
 def test_complete_rows_drops_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x DOUBLE")
     assert profiling.null_audit(df).first().asDict() == {"total_rows": 3, "rows_with_missing": 2, "complete_rows": 1}

@@ -40,6 +40,12 @@ def test_distinct_counts_take_one_column_at_a_time(spark):
     assert "Expand" not in found._jdf.queryExecution().toString()
 
 
+def test_profile_rows_are_not_widened_for_distinct_counts(spark):
+    found = profiling.profile_table(spark.createDataFrame([(1.0, "a"), (1.0, "b"), (2.0, None)], "x DOUBLE, y STRING"))
+    assert {row.summary: (row.x, row.y) for row in found.collect()}["countDistinct"] == (2.0, "2")
+    assert "Expand" not in found._jdf.queryExecution().toString()
+
+
 def test_complete_rows_drops_nan_and_null(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,)], "x DOUBLE")
     assert profiling.null_audit(df).first().asDict() == {"total_rows": 3, "rows_with_missing": 2, "complete_rows": 1}

@@ -7,19 +7,111 @@ shares of the other columns, whose width the caller vouches for, so its memory d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tablelab.context import scratch_path
 from tablelab.operators import features as feat
 from tablelab.operators import models
 
 
+BLOCK_ROWS = 20_000
+REACH = 10.0
+CLOSE_POINTS = 200_000
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([batch.column(0).flatten().to_numpy().tobytes()], pa.binary())], names=["block"])
+
+
+def _nearest_sums(centres: np.ndarray, margin: float, blocks: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """First the count and sums by centre of the points nearer to it by more than ``margin``, then the other points."""
+    k, width = centres.shape
+    sums, close = np.zeros((k, width + 1)), []
+    for block in blocks:
+        for begin in range(0, len(block), BLOCK_ROWS):
+            points = block[begin : begin + BLOCK_ROWS]
+            distances = np.zeros((k, len(points)))
+            for at in range(width):
+                distances += (points[:, at] - centres[:, at, None]) ** 2
+            nearest = distances.argmin(axis=0)
+            if margin >= 0:
+                least = np.sqrt(distances[nearest, np.arange(len(points))])
+                distances[nearest, np.arange(len(points))] = np.inf
+                open_ = np.sqrt(distances.min(axis=0)) - least <= margin
+                close.append(points[open_])
+                points, nearest = points[~open_], nearest[~open_]
+            sums[:, 0] += np.bincount(nearest, minlength=k)
+            for at in range(width):
+                sums[:, at + 1] += np.bincount(nearest, points[:, at], k)
+    yield sums
+    if close:
+        yield np.concatenate(close)
+
+
+def settled_centres(points: DataFrame, features: str, start: np.ndarray, tol: float = 1e-6) -> np.ndarray:
+    """Repeat the k-means step from the centres ``start`` until none moves by more than ``tol``.
+
+    Late steps move centres very little, and then only points about as near to a second centre can change sides. So a pass
+    over all points sums up those that stay with their centre while no centre moves farther than a given reach, and the
+    steps within that reach read only the other points, on the driver once they are at most ``CLOSE_POINTS``. The outcome is
+    that of reading every point in every step.
+    """
+    spark = points.sparkSession
+    width = start.shape[1]
+    arrays = points.select(vector_to_array(F.col(features)).alias("point")).mapInArrow(_blocks, "block binary")
+    blocks = arrays.rdd.map(lambda row: np.frombuffer(row[0]).reshape(-1, width)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, float]:
+        means = np.where(sums[:, :1] > 0, sums[:, 1:] / np.maximum(sums[:, :1], 1), centres)
+        return means, float(np.sqrt(((means - centres) ** 2).sum(axis=1)).max())
+
+    def total(rows: RDD, centres: np.ndarray) -> np.ndarray:
+        return sum(rows.mapPartitions(lambda own: _nearest_sums(centres, -1.0, own)).collect())
+
+    centres, moved = step(start, total(blocks, start))
+    while moved > tol:
+        origin, first, reach = centres, moved, REACH * moved
+        parts = blocks.mapPartitions(lambda own: [list(_nearest_sums(origin, 2.0 * reach, own))]).persist(StorageLevel.MEMORY_AND_DISK)
+        found = parts.map(lambda part: (part[0], sum(map(len, part[1:])))).collect()
+        settled = sum(sums for sums, _ in found)
+        close = parts.flatMap(lambda part: part[1:])
+        few = sum(size for _, size in found) <= CLOSE_POINTS
+        points_left = close.collect() if few else None
+        # A little less than the reach, so that rounding cannot matter. Smaller steps leave fewer close points to read.
+        while moved > tol and (few or moved > first / 4) and np.sqrt(((centres - origin) ** 2).sum(axis=1)).max() < 0.999 * reach:
+            sums = next(_nearest_sums(centres, -1.0, iter(points_left))) if few else total(close, centres)
+            centres, moved = step(centres, settled + sums)
+        parts.unpersist()
+    blocks.unpersist()
+    return centres
+
+
+def nearest_centre(features: str, centres: np.ndarray) -> Column:
+    """The number of the nearest centre, the smallest among equals, and the centre, as a struct (cluster, centre)."""
+    point = vector_to_array(F.col(features))
+    distances = [
+        F.struct(
+            reduce(add, [(F.get(point, F.lit(at)) - x) * (F.get(point, F.lit(at)) - x) for at, x in enumerate(centre)]).alias("distance"),
+            F.lit(number).alias("cluster"),
+            F.array(*[F.lit(x) for x in centre]).alias("centre"),
+        )
+        for number, centre in enumerate(centres.tolist())
+    ]
+    return F.least(*distances)
+
+
 class Centres(NamedTuple):
     """By cluster: squared length (infinite without rows) and numeric means. By column: shares of each value code by cluster."""
 

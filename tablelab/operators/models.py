@@ -34,18 +34,20 @@ PARTITION_ROWS = 250_000
 UNTIL_STILL = 2**31 - 1
 
 
-def training_frame(df: DataFrame) -> DataFrame:
+def training_frame(df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Persist a training table for an iterative fit, in an order that the rows alone decide.
 
     Iterative fits read their input once per iteration. Persisting (memory,
     spilling to disk) avoids re-reading and re-parsing the source each time.
     Seeded fits sample by partition and position, so rows are dealt out and
     sorted by their hash, into a number of partitions that follows from the
-    number of rows: the same rows give the same model on any cluster.
+    number of rows: the same rows give the same model on any cluster. Only the
+    columns in ``keep`` (default: all) are persisted.
     """
     row = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     partitions = LEAST_PARTITIONS + df.count() // PARTITION_ROWS
-    return df.repartition(partitions, row).sortWithinPartitions(row).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.select(*[F.col(f"`{c}`") for c in keep or df.columns], row.alias("_row"))
+    return kept.repartition(partitions, "_row").sortWithinPartitions("_row").drop("_row").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def fit_persisted(estimator, train: DataFrame):

@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablelab.operators import clusters
+from tablelab.operators import features as feat
 from tablelab.operators.clusters import cluster_rows
 from tablelab.operators.history import daily_summaries, profile_history
 from tablelab.plans import streams
@@ -29,6 +31,18 @@ def test_clusters_are_those_of_the_nearest_means(spark):
     assert cluster_rows(table.limit(0), ["x"], {"kind": 3}, ["item"]).count() == 0
 
 
+@pytest.mark.parametrize("close_points", [0, 200_000])
+def test_centres_settle_as_if_every_point_were_read(spark, monkeypatch, close_points):
+    monkeypatch.setattr(clusters, "CLOSE_POINTS", close_points)
+    points = np.random.default_rng(5).gamma(2.0, 100.0, (3000, 2))
+    table = feat.assemble(["x", "y"]).transform(spark.createDataFrame(points.tolist(), "x DOUBLE, y DOUBLE"))
+    start = wanted = points[:4]
+    for _ in range(500):
+        nearest = ((points[:, None] - wanted[None]) ** 2).sum(axis=2).argmin(axis=1)
+        wanted = np.stack([points[nearest == at].mean(axis=0) for at in range(4)])
+    assert np.allclose(clusters.settled_centres(table, "features", start), wanted, atol=1e-6)
+
+
 def plain_history(rows, columns, measured):
     """The same profile from pandas, over all rows up to each day anew."""
     wanted = {}

@@ -3,6 +3,10 @@
 A one-hot code has a single 1, so the distance from a row to a centre needs only the centre's share of that one value. The
 shares of a growing column form a table that is joined to the rows by value. The driver holds the numeric means and the
 shares of the other columns, whose width the caller vouches for, so its memory does not depend on the growing columns.
+
+With one growing column, as usual, the rows are laid out by its values once. Then each task counts the values of its own
+rows, and no round shuffles or joins anything. Only a value at the edge of a partition can have rows in others too; the
+driver adds up the counts of those, so a value with very many rows is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -18,9 +22,10 @@ from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from tablelab.context import scratch_path
+from tablelab.context import cut_lineage, scratch_path
 from tablelab.operators import features as feat
 from tablelab.operators import models
 
@@ -121,20 +126,36 @@ class Centres(NamedTuple):
     growing: dict[str, DataFrame]
 
 
+def _nearest(numeric: Sequence[str], centres: Centres, growing: Sequence[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = {c: np.array(own).T for c, own in centres.shares.items()}
+        for batch in batches:
+            numbers = np.stack([batch[c].cast(pa.float64()).to_numpy(zero_copy_only=False) for c in numeric], axis=1)
+            along = numbers @ np.array(centres.means).T
+            for c, table in tables.items():
+                along += table[batch[c].to_numpy(zero_copy_only=False).astype(np.int64)]
+            for c in growing:
+                own = batch[f"_shares_{c}"]
+                along[own.is_valid().to_numpy(zero_copy_only=False)] += own.flatten().to_numpy().reshape(-1, len(centres.lengths))
+            distances = np.array(centres.lengths) - 2 * along
+            cluster = distances.argmin(axis=1)
+            cost = (numbers**2).sum(axis=1) + len(tables) + len(growing) + distances[np.arange(len(cluster)), cluster]
+            held = batch.select([c for c in batch.schema.names if c not in {f"_shares_{c}" for c in growing}])
+            yield pa.RecordBatch.from_arrays(
+                [*held.columns, pa.array(cluster, pa.int32()), pa.array(cost)], names=[*held.schema.names, "cluster", "cost"]
+            )
+
+    return run
+
+
 def _assign(rows: DataFrame, numeric: Sequence[str], centres: Centres) -> DataFrame:
     """Add the nearest centre's number as `cluster`, the smallest among equals, and the squared distance as `cost`."""
-    columns = rows.columns
+    schema = T.StructType([*rows.schema.fields, T.StructField("cluster", T.IntegerType()), T.StructField("cost", T.DoubleType())])
+    joined, columns = rows, rows.columns
     for c, table in centres.growing.items():
-        rows = rows.join(table, c, "left")
-    distances = []
-    for at, (length, means) in enumerate(zip(centres.lengths, centres.means, strict=True)):
-        along = [F.col(c) * mean for c, mean in zip(numeric, means, strict=True)]
-        along += [F.get(F.lit(shares[at]), F.col(c).cast("int")) for c, shares in centres.shares.items()]
-        along += [F.coalesce(F.get(f"_shares_{c}", F.lit(at)), F.lit(0.0)) for c in centres.growing]
-        distances.append(F.struct((F.lit(length) - 2 * reduce(add, along)).alias("distance"), F.lit(at).alias("cluster")))
-    own: Column = reduce(add, [F.col(c) * F.col(c) for c in numeric]) + len(centres.shares) + len(centres.growing)
-    nearest = rows.withColumn("_nearest", F.array_min(F.array(*distances)))
-    return nearest.select(*columns, F.col("_nearest.cluster").alias("cluster"), (own + F.col("_nearest.distance")).alias("cost"))
+        joined = joined.join(table, c, "left")
+    joined = joined.select(*columns, *[f"_shares_{c}" for c in centres.growing])
+    return joined.mapInArrow(_nearest(numeric, centres._replace(growing={}), list(centres.growing)), schema)
 
 
 def _centres(assigned: DataFrame, numeric: Sequence[str], sizes: dict[str, int], growing: Sequence[str], k: int) -> tuple[Centres, float]:
@@ -171,6 +192,141 @@ def _centres(assigned: DataFrame, numeric: Sequence[str], sizes: dict[str, int],
     return Centres(lengths, means, shares, tables), cost
 
 
+class Part(NamedTuple):
+    """One partition's rows in the order of the growing column: numbers, places of the fixed codes, growing codes, clusters and summed cost."""
+
+    numbers: np.ndarray
+    codes: np.ndarray
+    values: np.ndarray
+    cluster: np.ndarray
+    cost: float
+
+
+class Totals(NamedTuple):
+    """By cluster: rows, sums of the numbers, rows of each fixed code, and squared counts of the growing values that lie in one
+    partition. ``edges`` has the counts of the others."""
+
+    rows: np.ndarray
+    sums: np.ndarray
+    codes: np.ndarray
+    squares: np.ndarray
+    edges: dict[int, np.ndarray]
+    cost: float
+
+
+def _buffers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = [c.flatten() if pa.types.is_list(c.type) else c for c in batch.columns]
+        yield pa.RecordBatch.from_arrays([pa.array([c.to_numpy().tobytes()], pa.binary()) for c in columns], names=batch.schema.names)
+
+
+def _part(width: int, fixed: int):
+    def run(buffers: Iterator[Sequence[bytes]]) -> Iterator[Part]:
+        held = list(buffers)
+        if held:
+            numbers, codes, values, cluster = (
+                np.frombuffer(b"".join(own), kind) for own, kind in zip(zip(*held, strict=True), (np.float64, np.int32, np.int64, np.int32), strict=True)
+            )
+            yield Part(numbers.reshape(-1, width), codes.reshape(len(values), fixed), values, cluster, 0.0)
+
+    return run
+
+
+def _value_counts(part: Part, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct growing values, their rows by cluster, and each row's place among them."""
+    new = np.append(True, part.values[1:] != part.values[:-1])
+    place = np.cumsum(new) - 1
+    return part.values[new], np.bincount(place * k + part.cluster, minlength=(place[-1] + 1) * k).reshape(-1, k), place
+
+
+def _part_totals(part: Part, k: int, codes: int) -> Totals:
+    values, counts, _ = _value_counts(part, k)
+    sums = np.stack([np.bincount(part.cluster, own, k) for own in part.numbers.T], axis=1)
+    held = sum((np.bincount(part.cluster * codes + own, minlength=k * codes) for own in part.codes.T), np.zeros(k * codes, np.int64))
+    edges = {int(values[at]): counts[at] for at in (0, -1)}
+    squares = (counts[1:-1].astype(float) ** 2).sum(axis=0)
+    return Totals(np.bincount(part.cluster, minlength=k), sums, held.reshape(k, codes), squares, edges, part.cost)
+
+
+def _all_totals(parts: RDD, k: int, codes: int) -> Totals:
+    found = parts.map(lambda part: _part_totals(part, k, codes)).collect()
+    edges: dict[int, np.ndarray] = {}
+    for own in found:
+        for value, counts in own.edges.items():
+            edges[value] = edges.get(value, 0) + counts
+    rows, sums, held, squares = (sum(getattr(own, field) for own in found) for field in Totals._fields[:4])
+    squares = squares + sum(counts.astype(float) ** 2 for counts in edges.values())
+    return Totals(rows, sums, held, squares, edges, sum(own.cost for own in found))
+
+
+def _value_shares(part: Part, totals: Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct growing values, their share of each cluster's rows, and each row's place among them."""
+    values, counts, place = _value_counts(part, len(totals.rows))
+    for at in (0, -1):
+        counts[at] = totals.edges[int(values[at])]
+    return values, counts / np.maximum(totals.rows, 1), place
+
+
+def _lengths(totals: Totals) -> np.ndarray:
+    """Squared lengths of the centres, infinite without rows."""
+    rows = np.maximum(totals.rows, 1)
+    squares = (totals.sums**2).sum(axis=1) + (totals.codes.astype(float) ** 2).sum(axis=1) + totals.squares
+    return np.where(totals.rows > 0, squares / rows.astype(float) ** 2, np.inf)
+
+
+def _moved(part: Part, totals: Totals) -> Part:
+    """The part with every row in the cluster of the nearest mean."""
+    _, shares, place = _value_shares(part, totals)
+    rows = np.maximum(totals.rows, 1)
+    along = part.numbers @ (totals.sums / rows[:, None]).T + shares[place]
+    for own in part.codes.T:
+        along += (totals.codes / rows[:, None]).T[own]
+    distances = _lengths(totals) - 2 * along
+    cluster = distances.argmin(axis=1).astype(np.int32)
+    own = (part.numbers**2).sum(axis=1) + part.codes.shape[1] + 1
+    return part._replace(cluster=cluster, cost=float((own + distances[np.arange(len(cluster)), cluster]).sum()))
+
+
+def _settled_by_value(
+    assigned: DataFrame, numeric: Sequence[str], fixed: dict[str, int], growing: str, k: int, max_iter: int, tol: float
+) -> Centres:
+    """The centres after the last round, from rows with first clusters and one growing column."""
+    spark = assigned.sparkSession
+    starts = np.cumsum([0, *fixed.values()]).tolist()
+    codes = [(F.col(c) + start).cast("int") for c, start in zip(fixed, starts[:-1], strict=True)]
+    laid_out = assigned.select(
+        F.array(*[F.col(c).cast("double") for c in numeric]).alias("numbers"), F.array(*codes).cast("array<int>").alias("codes"),
+        F.col(growing).cast("long").alias("value"), F.col("cluster").cast("int").alias("cluster"),
+    )
+    # The hash lets the rows of one value fill several partitions.
+    partitions = models.LEAST_PARTITIONS + assigned.count() // models.PARTITION_ROWS
+    laid_out = laid_out.repartitionByRange(partitions, "value", F.xxhash64("numbers", "codes")).sortWithinPartitions("value")
+    buffers = laid_out.mapInArrow(_buffers, "numbers binary, codes binary, value binary, cluster binary")
+    parts = buffers.rdd.mapPartitions(_part(len(numeric), len(fixed))).persist(StorageLevel.MEMORY_AND_DISK)
+    totals, before = _all_totals(parts, k, starts[-1]), None
+    for _ in range(max_iter):
+        moved = parts.map(lambda part, means=totals: _moved(part, means)).persist(StorageLevel.MEMORY_AND_DISK)
+        totals = _all_totals(moved, k, starts[-1])
+        parts.unpersist()
+        parts = moved
+        if before and before - totals.cost <= tol * before:
+            break
+        before = totals.cost
+
+    def inner_shares(part: Part) -> Iterator[tuple[int, list[float]]]:
+        values, shares, _ = _value_shares(part, totals)
+        return zip(values[1:-1].tolist(), shares[1:-1].tolist(), strict=True)
+
+    rows = np.maximum(totals.rows, 1)
+    ddl = f"`{growing}` LONG, `_shares_{growing}` ARRAY<DOUBLE>"
+    edges = spark.createDataFrame([(value, (counts / rows).tolist()) for value, counts in totals.edges.items()], ddl)
+    table = cut_lineage(spark.createDataFrame(parts.flatMap(inner_shares), ddl, verifySchema=False).unionByName(edges))
+    parts.unpersist()
+    shares = totals.codes / rows[:, None]
+    by_column = {c: shares[:, start : start + size].tolist() for (c, size), start in zip(fixed.items(), starts[:-1], strict=True)}
+    return Centres(_lengths(totals).tolist(), (totals.sums / rows[:, None]).tolist(), by_column, {growing: table})
+
+
 def cluster_rows(
     rows: DataFrame,
     numeric: Sequence[str],
@@ -194,6 +350,8 @@ def cluster_rows(
     start = feat.assemble(numeric, "_numbers", "keep").transform(rows)
     model = models.kmeans(k, seed, max_iter, tol).setFeaturesCol("_numbers").fit(start)
     assigned = model.transform(start).drop("_numbers").withColumn("cost", F.lit(0.0))
+    if len(growing) == 1:
+        return _assign(rows, numeric, _settled_by_value(assigned, numeric, fixed, growing[0], k, max_iter, tol)).drop("cost")
     before = None
     for _ in range(max_iter + 1):
         centres, cost = _centres(assigned, numeric, fixed, growing, k)

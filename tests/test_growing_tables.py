@@ -31,6 +31,18 @@ def test_clusters_are_those_of_the_nearest_means(spark):
     assert cluster_rows(table.limit(0), ["x"], {"kind": 3}, ["item"]).count() == 0
 
 
+def test_values_laid_out_together_give_the_clusters_of_joined_rounds(spark, monkeypatch):
+    """One value has half of the rows, so it lies in several partitions; a constant second column makes every round join."""
+    monkeypatch.setattr(clusters.models, "PARTITION_ROWS", 100)
+    chance = random.Random(4)
+    rows = [(chance.gauss(2 * (at % 4), 1), at % 3, chance.choice([0, chance.randint(1, 80)]), 0, at) for at in range(900)]
+    table = spark.createDataFrame(rows, "x DOUBLE, kind INT, item INT, same INT, id INT").persist()
+    found = {row.id: row.cluster for row in cluster_rows(table, ["x"], {"kind": 3}, ["item"], k=4).collect()}
+    assert found == {row.id: row.cluster for row in cluster_rows(table, ["x"], {"kind": 3}, ["item", "same"], k=4, max_iter=20).collect()}
+    monkeypatch.setattr(clusters, "_centres", None)
+    assert cluster_rows(table, ["x"], {"kind": 3}, ["item"], k=4).count() == 900
+
+
 @pytest.mark.parametrize("close_points", [0, 200_000])
 def test_centres_settle_as_if_every_point_were_read(spark, monkeypatch, close_points):
     monkeypatch.setattr(clusters, "CLOSE_POINTS", close_points)

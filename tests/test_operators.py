@@ -40,6 +40,15 @@ def test_distinct_counts_take_one_column_at_a_time(spark):
     assert "Expand" not in found._jdf.queryExecution().toString()
 
 
+def test_distinct_values_are_spread_by_the_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "TASK_VALUES", 10)
+    rows = [(x, str(x), [x]) for x in (0.0, -0.0, float("nan"), float("nan"), *map(float, range(1, 200)))] + [(None, None, None)]
+    found = profiling.distinct_counts(spark.createDataFrame(rows, "x DOUBLE, y STRING, z ARRAY<DOUBLE>"))
+    assert {row.column_name: row.distinct_count for row in found.collect()} == {"x": 201, "y": 202, "z": 201}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(value" in plan and ", 21), REPARTITION_BY_NUM" in plan
+
+
 def test_profile_rows_are_not_widened_for_distinct_counts(spark):
     found = profiling.profile_table(spark.createDataFrame([(1.0, "a"), (1.0, "b"), (2.0, None)], "x DOUBLE, y STRING"))
     assert {row.summary: (row.x, row.y) for row in found.collect()}["countDistinct"] == (2.0, "2")

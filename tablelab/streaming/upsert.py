@@ -21,6 +21,7 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tablelab.context import cut_lineage
 from tablelab.sources.records import parse_quotes
@@ -34,8 +35,11 @@ VALUE_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
 def curate(raw: DataFrame) -> DataFrame:
-    """Typed quote rows; ``date`` is null where the text is not a real month/day/year date."""
-    q = parse_quotes(raw)
+    """Typed quote rows; ``date`` is null where the text is not a real month/day/year date.
+
+    Parsing costs far more than reading, so the raw rows are dealt out first: a large file may come as a single task.
+    """
+    q = parse_quotes(raw.repartition("stock", "received_at"))
     return q.select(
         "stock",
         F.col("parsed_date").alias("date"),
@@ -89,11 +93,16 @@ def merge_into(spark: SparkSession, curated: DataFrame, table_dir: str, batch_id
     Rows with a null date are written to ``table_dir/quarantine/batch_id=N``
     (replaced if the batch is replayed).
     """
-    bad = curated.where(F.col("date").isNull())
-    bad.select("stock", "received_at", *[c for c in curated.columns if c.startswith("raw_")]).write.mode(
-        "overwrite"
-    ).parquet(f"{table_dir}/quarantine/batch_id={int(batch_id)}")
-    incoming = cut_lineage(latest_per_key(curated.where(F.col("date").isNotNull())).select(*CURATED_COLUMNS))
+    # Both sides read the parsed rows, which are parsed once.
+    parsed = curated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = parsed.where(F.col("date").isNull())
+        bad.select("stock", "received_at", *[c for c in curated.columns if c.startswith("raw_")]).write.mode(
+            "overwrite"
+        ).parquet(f"{table_dir}/quarantine/batch_id={int(batch_id)}")
+        incoming = cut_lineage(latest_per_key(parsed.where(F.col("date").isNotNull())).select(*CURATED_COLUMNS))
+    finally:
+        parsed.unpersist()
     # The months a batch touches are bounded by the span of its dates.
     touched = [r[0] for r in incoming.select(_month()).distinct().collect()]
     if not touched:

@@ -139,3 +139,8 @@ def test_a_large_month_has_many_files_and_old_copies_are_listed(spark, scratch):
     assert [row.folder for row in outdated_folders(spark, scratch, 0).collect()] == [folders["2020-04"]]
     assert outdated_folders(spark, scratch, 1).count() == 0
     assert curated_table(spark, scratch).count() == 8_030
+
+
+def test_quotes_of_one_task_are_parsed_by_many(spark, small_dir):
+    curated = curate(spark.read.parquet(f"{small_dir}/stock_quotes.parquet").coalesce(1))
+    assert "REPARTITION_BY_COL" in curated._jdf.queryExecution().executedPlan().toString()

@@ -26,7 +26,7 @@ TOXIC_EXAMPLES = 3000
 CLEAN_EXAMPLES = 15000
 NEIGHBOURS = 15
 BLOCK_ENTRIES = 32
-COMMON_SHARE = 1 / 64
+COMMON_SHARE = 1 / 16
 GROUP_TEXTS = 256
 LEAST_WEIGHT = 0.02
 USUAL_VOTES = 2.0
@@ -86,7 +86,10 @@ def unit_vectors(counts: Vectors, weights: np.ndarray, texts: int) -> Vectors:
 
 
 def common_terms(index: ExampleIndex) -> CommonTerms:
-    """Spread the lists of terms that more than `COMMON_SHARE` of the entries hold."""
+    """Spread the lists of terms that more than `COMMON_SHARE` of the entries hold.
+
+    A text meets every row of the table but only the lists of its own terms, so a row pays off only for a term that many entries hold.
+    """
     sizes = np.diff(index.starts)
     common = np.flatnonzero(sizes > len(index.votes) * COMMON_SHARE)
     place = np.full(len(sizes), -1)
@@ -97,31 +100,55 @@ def common_terms(index: ExampleIndex) -> CommonTerms:
     return CommonTerms(place, table, np.maximum.reduceat(table, np.arange(0, len(index.votes), BLOCK_ENTRIES), axis=1))
 
 
+def add_short_lists(index: ExampleIndex, vectors: Vectors, texts: int) -> np.ndarray:
+    """What the given terms add to the cosine of each text and entry, one text at a time so that little memory is needed."""
+    cosines = np.zeros((texts, len(index.votes)), np.float32)
+    begins, lengths = index.starts[vectors.term], np.diff(index.starts)[vectors.term]
+    cuts = np.searchsorted(vectors.row, np.arange(texts + 1)).tolist()
+    for row, own in enumerate(map(slice, cuts, cuts[1:])):
+        sizes = lengths[own]
+        listed = np.arange(sizes.sum()) + np.repeat(begins[own] - np.cumsum(sizes) + sizes, sizes)
+        added = np.repeat(vectors.value[own], sizes) * index.values[listed]
+        cosines[row] = np.bincount(index.entries[listed], added, len(index.votes))
+    return cosines
+
+
+def block_floor(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The largest cosine in each block, and for each text a value that at least `count` entries reach: 0 with fewer blocks."""
+    largest = np.maximum.reduceat(cosines, np.arange(0, cosines.shape[1], BLOCK_ENTRIES), axis=1)
+    if largest.shape[1] < count:
+        return largest, np.zeros(len(cosines), np.float32)
+    return largest, np.partition(largest, -count, axis=1)[:, -count]
+
+
 def nearest(index: ExampleIndex, common: CommonTerms, vectors: Vectors, texts: int, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-    """Cosines and entries of the `count` nearest entries of each text, nearest first; entry -1 where there are fewer."""
+    """Cosines and entries of the `count` nearest entries of each text, nearest first; entry -1 where there are fewer.
+
+    Of equally near entries the first in the index come first.
+    """
     size = len(index.votes)
     count = min(count, size)
     place = common.place[vectors.term]
-    row, term, value = (part[place < 0] for part in vectors)
-    lengths = index.starts[term + 1] - index.starts[term]
-    listed = np.arange(lengths.sum()) + np.repeat(index.starts[term] - np.cumsum(lengths) + lengths, lengths)
-    added = np.repeat(value, lengths) * index.values[listed]
-    cosines = np.bincount(np.repeat(row * size, lengths) + index.entries[listed], added, texts * size).reshape(texts, size).astype(np.float32)
-
-    # What the short lists add up to is never more than the cosine, so its `count`-th largest value is a floor for the neighbours.
-    floor = np.partition(cosines, size - count, axis=1)[:, size - count]
+    cosines = add_short_lists(index, Vectors(*(part[place < 0] for part in vectors)), texts)
+
+    # What the short lists add up to is never more than the cosine, so their floor holds for the neighbours too.
+    largest, floor = block_floor(cosines, count)
     dense = np.zeros((texts, len(common.table)), np.float32)
     dense[vectors.row[place >= 0], place[place >= 0]] = vectors.value[place >= 0]
-    begins = np.arange(0, size, BLOCK_ENTRIES)
-    open_ = (dense @ common.largest + np.maximum.reduceat(cosines, begins, axis=1)) * 1.0001 >= floor[:, None]
+    open_ = (dense @ common.largest + largest) * 1.0001 >= floor[:, None]
     for block in np.flatnonzero(open_.any(axis=0)).tolist():
-        rows, inside = np.flatnonzero(open_[:, block]), slice(begins[block], begins[block] + BLOCK_ENTRIES)
+        rows, inside = np.flatnonzero(open_[:, block]), slice(block * BLOCK_ENTRIES, (block + 1) * BLOCK_ENTRIES)
         cosines[rows, inside] += dense[rows] @ common.table[:, inside]
-    entries = np.sort(np.argpartition(cosines, size - count, axis=1)[:, size - count :], axis=1)
-    found = np.take_along_axis(cosines, entries, 1)
-    order = np.argsort(-found, axis=1, kind="stable")
-    found, entries = np.take_along_axis(found, order, 1), np.take_along_axis(entries, order, 1)
-    return found, np.where(found > 0, entries, -1)
+
+    _, floor = block_floor(cosines, count)
+    row, entry = np.divmod(np.flatnonzero((cosines >= floor[:, None]) & (cosines > 0)), size)
+    order = np.lexsort((entry, -cosines[row, entry], row))
+    row, entry = row[order], entry[order]
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    row, entry, rank = (part[rank < count] for part in (row, entry, rank))
+    found, entries = np.zeros((texts, count), np.float32), np.full((texts, count), -1)
+    found[row, rank], entries[row, rank] = cosines[row, entry], entry
+    return found, entries
 
 
 def vote(index: ExampleIndex, cosines: np.ndarray, entries: np.ndarray) -> np.ndarray:

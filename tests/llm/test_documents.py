@@ -6,6 +6,7 @@ import zlib
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tablelab.llm.personal_data import hide_personal_data, pseudonym, pseudonymi
 from tablelab.llm.piece_codec import cut_stretches, default_model, encode_and_decode
 from tablelab.llm.repeated_passages import remove_repeats
 from tablelab.llm.shared_passages import shared_passages
-from tablelab.llm.toxicity import fit_examples, score_toxicity
+from tablelab.llm.toxicity import common_terms, fit_examples, nearest, score_toxicity, term_counts, unit_vectors
 from tablelab.llm.words import SpanHasher, text_buffer
 
 SCHEMA = "doc_id long, text string, lang string, source string, pieces string, n_hidden string, suffix string, bands string"
@@ -226,6 +227,28 @@ def test_a_rare_toxic_word_counts(spark):
     assert set(found[900].evidence) == {0, 40, 80}
 
 
+def test_nearest_examples_match_a_full_comparison(spark):
+    """`blurgh` stands for an insult and is made up for the test, like all other words."""
+    texts = [" ".join([*invented(at, at % 80), *["the"] * (at % 3), *["blurgh"] * (at % 7 == 0)]) for at in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = fit_examples(docs, spark.createDataFrame([(at, int(at % 7 == 0)) for at in range(600)], "doc_id long, toxic int"))
+    common = common_terms(index)
+    filled = (common.table > 0).mean(axis=1)
+    assert len(filled) and filled.min() > 1 / 16, "a term of few entries is read from its list, not compared with every text"
+
+    vectors = unit_vectors(term_counts(index.hashes, pa.array(texts)), index.weights, len(texts))
+    ours, theirs = np.zeros((len(texts), len(index.hashes))), np.zeros((len(index.hashes), len(index.votes)))
+    ours[vectors.row, vectors.term] = vectors.value
+    theirs[np.repeat(np.arange(len(index.hashes)), np.diff(index.starts)), index.entries] = index.values
+    cosines = ours @ theirs
+    for count in (1, 15, 2_000):
+        found, entries = nearest(index, common, vectors, len(texts), count)
+        assert np.allclose(found, -np.sort(-cosines, axis=1)[:, :count], atol=1e-5)
+        row, rank = np.nonzero(entries >= 0)
+        assert np.allclose(cosines[row, entries[row, rank]], found[row, rank], atol=1e-5)
+        assert all(len(set(own[own >= 0])) == (own >= 0).sum() for own in entries)
+
+
 @pytest.mark.parametrize(
     "text",
     [
